@@ -1,0 +1,103 @@
+"""Moving vectors and neighbour lists between Arrow and NumPy inside a task, and distances between them."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+Batch = pa.Table | pa.RecordBatch
+ArrowColumn = pa.Array | pa.ChunkedArray
+
+# Sorting such a list orders neighbours by distance, then by id.
+NEIGHBOR_LIST = "array<struct<distance: double, id: bigint>>"
+# Distance matrices are built this many entries at a time, so that they stay in the processor's cache.
+_MATRIX_ENTRIES = 1 << 18
+
+
+def schema_with(frame: DataFrame, added: str) -> StructType:
+    """A frame's schema followed by the columns declared in ``added``."""
+    return StructType([*frame.schema, *StructType.fromDDL(added)])
+
+
+def with_columns(batch: Batch, **columns: np.ndarray | pa.Array) -> Batch:
+    """An Arrow table or batch with more columns."""
+    for name, values in columns.items():
+        batch = batch.append_column(name, pa.array(values))
+    return batch
+
+
+def numbers(batch: Batch, *names: str) -> list[np.ndarray]:
+    """Scalar columns as NumPy arrays."""
+    return [batch[name].to_numpy(zero_copy_only=False) for name in names]
+
+
+def to_matrix(vectors: ArrowColumn, dtype: type = np.float64) -> np.ndarray:
+    """A non-empty column of equally long lists as a matrix."""
+    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    return values.reshape(len(vectors), -1).astype(dtype)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def to_entries(lists: ArrowColumn, *fields: str) -> list[np.ndarray]:
+    """Lists of structs, flattened: the row of every entry, followed by the wanted fields."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+    entries = pc.list_flatten(lists)
+    values = (pc.struct_field(entries, name).to_numpy(zero_copy_only=False) for name in fields)
+    return [np.repeat(np.arange(len(lists)), lengths), *values]
+
+
+def to_lists(row_count: int, rows: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+    """One list per row, from values that are sorted by their row."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32), values)
+
+
+def to_neighbor_lists(row_count: int, rows: np.ndarray, distances: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """One ``NEIGHBOR_LIST`` per row, from entries that are sorted by their row."""
+    return to_lists(row_count, rows, pa.StructArray.from_arrays([distances, ids], ["distance", "id"]))
+
+
+def locate(sorted_ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The position of each wanted id, and whether it is really there."""
+    positions = np.minimum(np.searchsorted(sorted_ids, wanted), len(sorted_ids) - 1)
+    return positions, sorted_ids[positions] == wanted
+
+
+def paired_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Euclidean distances row by row. A pair gives the same bits in every task and in both directions."""
+    return np.sqrt(np.square(left - right).sum(axis=-1))
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray, float]]:
+    """Squared distances from a few ``left`` rows at a time to all ``right`` rows, by matrix product.
+
+    Yields the rows, their matrix, and a bound on its floating-point error. The matrix is good for ruling
+    pairs out; distances that are reported come from :func:`paired_distances`.
+    """
+    centre = right.mean(axis=0)
+    left, right = left - centre, right - centre
+    left_norms, right_norms = np.square(left).sum(axis=1), np.square(right).sum(axis=1)
+    error = 1e-12 * (left_norms.max() + right_norms.max())
+    left = np.column_stack([left, left_norms, np.ones(len(left))])
+    right = np.vstack([-2 * right.T, np.ones(len(right)), right_norms])
+    step = max(32, _MATRIX_ENTRIES // right.shape[1])
+    for start in range(0, len(left), step):
+        rows = slice(start, start + step)
+        yield rows, left[rows] @ right, error
+
+
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each vector, the index of the centre closest to it."""
+    return np.concatenate([matrix.argmin(axis=1) for _, matrix, _ in squared_distances(vectors, centres)])
+
+
+def group_sums(groups: np.ndarray, vectors: np.ndarray, group_count: int) -> np.ndarray:
+    """The sum of the vectors in each group."""
+    return np.column_stack([np.bincount(groups, column, group_count) for column in vectors.T])
