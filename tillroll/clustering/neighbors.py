@@ -16,6 +16,7 @@ from tillroll.clustering import arrays
 from tillroll.clustering.arrays import NEIGHBOR_LIST
 from tillroll.clustering.cells import CellIndex, Cells, block_counts, choose_pivots
 from tillroll.clustering.centres import assign_cells
+from tillroll.functions.vectors import fingerprint
 from tillroll.operators.ordering import top_rows
 from tillroll.operators.skew import use_all_cores
 from tillroll.sources.scratch import checkpoint
@@ -55,7 +56,8 @@ def nearest_neighbors(
         return Neighborhoods(points.withColumns(alone), Cells(np.zeros((0, 0)), np.zeros(0), np.zeros(0, int)))
 
     # Of any number of equal vectors, only the k + 1 smallest ids can be anybody's neighbour.
-    eligible = top_rows(candidates, ["vector"], ["id"], k + 1, "copy").drop("copy")
+    marked = candidates.withColumn("_equal", fingerprint("vector"))
+    eligible = top_rows(marked, ["_equal"], ["id"], k + 1, "_copy").drop("_equal", "_copy")
     index = CellIndex.build(eligible, choose_pivots(candidates, total))
     if among is None and index.cells.sizes.sum() == total:
         seekers, seeker_counts = index.residents, index.cells.sizes

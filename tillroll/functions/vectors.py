@@ -10,6 +10,11 @@ def euclidean_distance(left: str, right: str) -> Column:
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
 
 
+def fingerprint(*columns: str) -> Column:
+    """A 128-bit hash that stands for equal values. Grouping by a vector itself is many times slower."""
+    return F.struct(F.xxhash64(F.lit(1), *columns), F.xxhash64(F.lit(2), *columns))
+
+
 def checked_width(column: str, width: int) -> Column:
     """The vector itself. One that is null or of another width fails the job."""
     failure = F.raise_error(F.lit(f"{column} must hold vectors of width {width}"))

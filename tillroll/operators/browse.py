@@ -24,7 +24,7 @@ from tillroll.operators.receipts import (
     latest_bodies,
     latest_listings,
 )
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import lookup_join, use_all_cores
 from tillroll.sources.scratch import checkpoint
 
 LIST_PAGE_SIZE = 10
@@ -32,6 +32,7 @@ SEARCH_PAGE_SIZE = 50
 # A longer table of saved requests is answered in several scans.
 REQUESTS_PER_SCAN = 256
 
+_SEPARATOR = "\x1f"
 _LISTING_FIELDS = ("brand_id", "created_date", "inn", "kkt_owner")
 
 
@@ -42,15 +43,15 @@ def browsable_receipts(pages: DataFrame) -> DataFrame:
 
 
 def searchable_receipts(pages: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Each receipt once, with ``created_at`` and ``texts``: its brand and product names in lower case."""
-    names = F.array_distinct(F.transform("line_items.name", lambda name: F.lower(name)))
-    contents = latest_bodies(bodies.select("receipt_key", *BODY_RECENCY, names.alias("names")))
+    """Each receipt once, with ``created_at``, its brand and product ``names``, and those as one ``text``."""
+    contents = latest_bodies(bodies.select("receipt_key", *BODY_RECENCY, F.col("line_items.name").alias("items")))
     branded = join_brands(current_receipts(pages, "brand_id", "created_date"), brand_dimension(pages), "left")
-    return branded.join(contents, "receipt_key", "left").select(
+    named = branded.join(contents, "receipt_key", "left").select(
         "receipt_key",
         parse_time("created_date").alias("created_at"),
-        F.array_append(F.coalesce("names", F.array()), F.lower("brand_name")).alias("texts"),
+        F.concat(F.array("brand_name"), F.coalesce("items", F.array())).alias("names"),
     )
+    return use_all_cores(named).withColumn("text", F.lower(F.concat_ws(_SEPARATOR, "names")))
 
 
 def filter_receipts(
@@ -137,7 +138,13 @@ def _meets(date_from: date | None, date_to: date | None, inn: str | None, kkt_ow
 
 
 def _mentions(text: str | None) -> Column:
-    return F.exists("texts", lambda name: name.contains(F.lower(F.lit(text)))) if text else F.lit(False)
+    """One search of the joined names does, unless the text could match across two of them."""
+    if not text:
+        return F.lit(False)
+    wanted = F.lower(F.lit(text))
+    if _SEPARATOR in text:
+        return F.exists("names", lambda name: F.lower(name).contains(wanted))
+    return F.col("text").contains(wanted)
 
 
 def _list_matches(receipts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -165,8 +172,8 @@ def _matches(receipts: DataFrame, requests: DataFrame, selects: Callable[[Row],
     def scan(group: Sequence[Row]) -> DataFrame:
         tags = [F.when(selects(row), _request(row.request_id, row.start, row.size)) for row in group]
         no_tag = F.when(F.lit(False), _request(0, 0, 0))
-        tagged = receipts.withColumn("request", F.explode(F.array_compact(F.array(no_tag, *tags))))
-        return tagged.select("request.*", "receipt_key", "created_at")
+        tagged = receipts.withColumn("request", F.explode_outer(F.array(no_tag, *tags)))
+        return tagged.where("request IS NOT NULL").select("request.*", "receipt_key", "created_at")
 
     scans, remaining = [], requests
     while True:

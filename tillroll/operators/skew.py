@@ -4,7 +4,8 @@ Adaptive execution cannot split the right side of a left join, nor a join that d
 aggregation on its key. Most joins here are one or the other, so hot keys are salted explicitly.
 """
 
-from collections.abc import Collection
+import math
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tillroll.sources import files
 
+# For each hot key, the number of lanes that its rows are dealt out over.
+Lanes = Mapping[Any, int]
+
 # Inputs below this size are not searched for hot keys: one task gets through all of them in moments.
 SMALL_INPUT_BYTES = 8 << 20
 SMALL_INPUT_FILES = 64
@@ -20,6 +24,9 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.002
 
+# Lanes are hashed to partitions, so it takes several per partition to fill those evenly.
+_LANES_PER_PARTITION = 16
+_ROW_GROUP_BYTES = 128 << 20
 _LANE = "_lane"
 _MATCHED = "_matched"
 
@@ -31,54 +38,67 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether a DataFrame is read from a few small files. Checkpoints and streams count as large."""
-    uris = frame.inputFiles()
-    if not 0 < len(uris) <= SMALL_INPUT_FILES:
-        return False
-    return sum(files.file_size(frame.sparkSession, uri) for uri in uris) < SMALL_INPUT_BYTES
+    return _input_bytes(frame, SMALL_INPUT_FILES) < SMALL_INPUT_BYTES
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread a small input, which would be read by one task, before expensive per-row work."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if is_small(frame) else frame
+    """Before expensive per-row work, spread an input whose few files would leave most cores idle."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_narrow = _input_bytes(frame, min(cores // 2, SMALL_INPUT_FILES)) < cores // 2 * _ROW_GROUP_BYTES
+    return frame.repartition(cores) if is_narrow else frame
 
 
-def hot_keys(frame: DataFrame, key: str) -> dict[Any, float]:
-    """Estimated row counts of the keys that are too heavy for one task, at most ``MAX_HOT_KEYS`` of them.
+def hot_keys(frame: DataFrame, key: str) -> Lanes:
+    """The keys that are too heavy for one task, at most ``MAX_HOT_KEYS``, with the lanes that each needs.
 
-    The estimate only steers how work is split. A key that it misses is still joined in full.
+    They are estimated from a sample, which only steers how work is split: a key that it misses is still
+    joined in full.
     """
     if is_small(frame):
         return {}
-    probe = frame.select(key).where(F.col(key).isNotNull()).sample(PROBE_FRACTION, seed=0)
-    counts = probe.rollup(key).agg((F.count("*") / PROBE_FRACTION).alias("_rows"))
-    heavy = counts.where(F.col("_rows") >= HOT_KEY_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS + 1)
-    estimates = dict(heavy.collect())
-    fair_share = estimates.pop(None, 0) / shuffle_width(frame.sparkSession)
-    return {value: rows for value, rows in estimates.items() if rows >= fair_share / 2}
+    probe = frame.select(key).sample(PROBE_FRACTION, seed=0)
+    counts = probe.rollup(key).agg(F.expr(f"count(*) / {PROBE_FRACTION}D AS _rows"))
+    heavy = counts.where(f"_rows >= {HOT_KEY_ROWS}").orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()
+    # The largest count is the total that the rollup adds.
+    fair_share = heavy[0]["_rows"] / shuffle_width(frame.sparkSession) if heavy else math.inf
+    return {
+        value: 2 ** math.ceil(math.log2(_LANES_PER_PARTITION * rows / fair_share))
+        for value, rows in heavy
+        if value is not None and rows >= fair_share / 2
+    }
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Collection[Any] | None = None
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Lanes | None = None
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to ``lookup``, which has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot`` where the hot keys are
     known already, or can be found in something cheaper to scan than ``facts``.
     """
-    return _salted_join(facts, lookup, key, how, hot_keys(facts, key) if hot is None else hot, ())
+    return _salted_join(facts, lookup, key, how, hot_keys(facts, key) if hot is None else hot, {})
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left`` join in which a key may be hot on either side; its heavier side is split."""
+    """An ``inner`` or ``left`` join in which a key may be hot on either side; its hotter side is split."""
     if how not in ("inner", "left"):
         raise ValueError(f"cannot split both sides of a {how} join")
-    left_rows, right_rows = hot_keys(left, key), hot_keys(right, key)
-    split_left = {value for value, rows in left_rows.items() if rows >= right_rows.get(value, 0)}
-    return _salted_join(left, right, key, how, split_left, right_rows.keys() - split_left)
+    left_hot, right_hot = hot_keys(left, key), hot_keys(right, key)
+    split_left = {value: lanes for value, lanes in left_hot.items() if lanes >= right_hot.get(value, 0)}
+    split_right = {value: lanes for value, lanes in right_hot.items() if value not in split_left}
+    return _salted_join(left, right, key, how, split_left, split_right)
+
+
+def _input_bytes(frame: DataFrame, max_files: int) -> float:
+    """The size of the files behind a DataFrame; infinite if there are none or more than ``max_files``."""
+    uris = frame.inputFiles()
+    if not 0 < len(uris) <= max_files:
+        return math.inf
+    return sum(files.file_size(frame.sparkSession, uri) for uri in uris)
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, split_left: Collection, split_right: Collection
+    left: DataFrame, right: DataFrame, key: str, how: str, split_left: Lanes, split_right: Lanes
 ) -> DataFrame:
     """Deal the rows of a split key out over lanes, and copy their partners into every lane."""
     right = right.where(F.col(key).isNotNull())
@@ -96,19 +116,26 @@ def _salted_join(
     return joined.drop(_LANE, _MATCHED)
 
 
-def _own_lane(frame: DataFrame, key: str, split: Collection) -> Column:
+def _own_lane(frame: DataFrame, key: str, split: Lanes) -> Column:
     """Lane 0 for ordinary keys; any lane for split keys and for null, which matches nothing anyway.
 
     The lane depends on a row's values and input partition but not on row order, so a retried task deals
     the same lanes, and identical rows from different partitions still part ways.
     """
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), F.lit(shuffle_width(frame.sparkSession)))
-    return F.when(F.col(key).isNull() | F.col(key).isin(*split), dealt).otherwise(0)
+    draw = F.hash(F.spark_partition_id(), *frame.columns)
+    return F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, _lane_count(key, split)))
 
 
-def _in_every_lane(frame: DataFrame, key: str, copied: Collection) -> DataFrame:
+def _in_every_lane(frame: DataFrame, key: str, copied: Lanes) -> DataFrame:
     if not copied:
         return frame
-    every_lane = F.sequence(F.lit(0), F.lit(shuffle_width(frame.sparkSession) - 1))
-    lanes = F.when(F.col(key).isin(*copied), every_lane).otherwise(F.array(_LANE))
-    return frame.withColumn(_LANE, F.explode(lanes))
+    return frame.withColumn(_LANE, F.explode(F.sequence(_LANE, F.col(_LANE) + _lane_count(key, copied) - 1)))
+
+
+def _lane_count(key: str, lanes: Lanes) -> Column:
+    """Counts are powers of two, so a few set lookups cover any number of keys."""
+    tiers = (
+        F.when(F.col(key).isin(*(value for value in lanes if lanes[value] == count)), count)
+        for count in sorted(set(lanes.values()))
+    )
+    return F.coalesce(*tiers, F.lit(1)).cast("bigint")

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 # Results never depend on these settings; any session will do.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even if that costs a shuffle, and keep skew visible beyond 2,000 partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",

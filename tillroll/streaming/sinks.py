@@ -23,6 +23,9 @@ def drain(
     def write_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.note().get("batch_id", -1):
             write(batch, {"batch_id": batch_id})
+        else:
+            # A stateful stream stores its state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{table.path}/_stream").awaitTermination()
