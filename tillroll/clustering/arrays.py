@@ -75,7 +75,9 @@ def paired_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(left - right).sum(axis=-1))
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray, float]]:
+def squared_distances(
+    left: np.ndarray, right: np.ndarray, dtype: type = np.float64
+) -> Iterator[tuple[slice, np.ndarray, float]]:
     """Squared distances from a few ``left`` rows at a time to all ``right`` rows, by matrix product.
 
     Yields the rows, their matrix, and a bound on its floating-point error. The matrix is good for ruling
@@ -84,9 +86,9 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[sli
     centre = right.mean(axis=0)
     left, right = left - centre, right - centre
     left_norms, right_norms = np.square(left).sum(axis=1), np.square(right).sum(axis=1)
-    error = 1e-12 * (left_norms.max() + right_norms.max())
-    left = np.column_stack([left, left_norms, np.ones(len(left))])
-    right = np.vstack([-2 * right.T, np.ones(len(right)), right_norms])
+    error = float(2 * (len(centre) + 8) * np.finfo(dtype).eps * (left_norms.max() + right_norms.max()))
+    left = np.column_stack([left, left_norms, np.ones(len(left))]).astype(dtype)
+    right = np.vstack([-2 * right.T, np.ones(len(right)), right_norms]).astype(dtype, order="C")
     step = max(32, _MATRIX_ENTRIES // right.shape[1])
     for start in range(0, len(left), step):
         rows = slice(start, start + step)

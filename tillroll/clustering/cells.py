@@ -33,12 +33,18 @@ _MARGIN = 1e-6
 
 @dataclass(frozen=True)
 class Cells:
-    """Per cell: its pivot, the distance of its farthest resident, and its number of residents."""
+    """Per cell: its pivot, how far its nearest and farthest residents are from it, and their number."""
 
     pivots: np.ndarray
+    inner_radii: np.ndarray
     radii: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def vacant(cls, pivots: np.ndarray) -> Self:
+        """Cells without any residents."""
+        return cls(pivots, np.zeros(len(pivots)), np.zeros(len(pivots)), np.zeros(len(pivots), np.int64))
+
     def separations(self, vectors: np.ndarray, home: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For vectors of cell ``home``, a few rows at a time: their distance to every pivot and every wall.
 
@@ -63,11 +69,11 @@ class CellIndex:
     @classmethod
     def build(cls, points: DataFrame, pivots: np.ndarray) -> Self:
         """Place every point in the cell of its nearest pivot."""
-        residents = checkpoint(assign_cells(points, pivots))
-        radii, sizes = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
-        for cell, radius, size in residents.groupBy("cell").agg(F.max("offset"), F.count("*")).collect():
-            radii[cell], sizes[cell] = radius, size
-        return cls(Cells(pivots, radii, sizes), residents)
+        residents, cells = checkpoint(assign_cells(points, pivots)), Cells.vacant(pivots)
+        extents = residents.groupBy("cell").agg(F.min("offset"), F.max("offset"), F.count("*"))
+        for cell, *extent in extents.collect():
+            cells.inner_radii[cell], cells.radii[cell], cells.sizes[cell] = extent
+        return cls(cells, residents)
 
     def select(self, *columns: str) -> Self:
         """The same index with only these further columns, so that joins shuffle no others."""
@@ -115,11 +121,11 @@ def choose_pivots(points: DataFrame, total: int, count: int | None = None) -> np
     """Pivots for ``total`` points, fitted to a bounded sample. They steer the work and never the result.
 
     By default their number grows with the square root of ``total``, which balances finding a point's cell
-    against searching that cell.
+    against searching that cell. Most are placed where the points are, which keeps cells of similar size.
     """
     count = min(count or math.ceil(math.sqrt(total) / 4), MAX_CELLS)
     sample = sample_points(points.select("id", "vector"), total, count * _SAMPLE_PER_CELL)
-    return seed_centres(arrays.to_matrix(sample["vector"]), count, refinements=5)
+    return seed_centres(arrays.to_matrix(sample["vector"]), count, refinements=5, by_mass=count * 2 // 3)
 
 
 def per_cell(values: np.ndarray) -> Column:

@@ -25,10 +25,14 @@ def sample_points(points: DataFrame, total: int, size: int, seed: int = SEED) ->
     return points.where(drawn).orderBy("id").limit(2 * size).toArrow()
 
 
-def seed_centres(sample: np.ndarray, count: int, refinements: int, seed: int = SEED) -> np.ndarray:
-    """Up to ``count`` distinct, well-spread centres for a sample: greedy k-means++, then Lloyd's steps."""
+def seed_centres(sample: np.ndarray, count: int, refinements: int, by_mass: int = 1, seed: int = SEED) -> np.ndarray:
+    """Up to ``count`` distinct centres for a sample, refined by Lloyd's steps.
+
+    The first ``by_mass`` start on random points; greedy k-means++ adds the rest where nothing is near yet.
+    """
     random = np.random.default_rng(seed)
-    chosen, gaps = [0], np.square(sample - sample[0]).sum(axis=1)
+    chosen = list(random.permutation(len(sample))[: max(by_mass, 1)])
+    gaps = np.square(sample - sample[chosen][arrays.nearest_centres(sample, sample[chosen])]).sum(axis=1)
     while len(chosen) < count and gaps.any():
         trials = random.choice(len(sample), 4, p=gaps / gaps.sum())
         remaining = sum(

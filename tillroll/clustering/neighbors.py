@@ -53,7 +53,7 @@ def nearest_neighbors(
     total = candidates.count()
     if total == 0:
         alone = {"cell": F.lit(0), "offset": F.lit(0.0), "neighbors": F.array().cast(NEIGHBOR_LIST)}
-        return Neighborhoods(points.withColumns(alone), Cells(np.zeros((0, 0)), np.zeros(0), np.zeros(0, int)))
+        return Neighborhoods(points.withColumns(alone), Cells.vacant(np.zeros((0, 0))))
 
     # Of any number of equal vectors, only the k + 1 smallest ids can be anybody's neighbour.
     marked = candidates.withColumn("_equal", fingerprint("vector"))
@@ -86,11 +86,10 @@ class _Search:
         residents = residents.sort_by("id")
         ids, vectors = seekers["id"].to_numpy(), arrays.to_matrix(seekers["vector"])
         other_ids, others = residents["id"].to_numpy(), arrays.to_matrix(residents["vector"])
-        needed, found = self.k + self.skip_self, []
-        for chunk, squares, error in arrays.squared_distances(vectors, others):
-            near = squares <= np.square(bounds[chunk, None]) + error
-            if np.count_nonzero(near) > 2 * needed * len(near):
-                near &= squares <= np.partition(squares, needed - 1, axis=1)[:, [needed - 1]] + 2 * error
+        found = []
+        for chunk, squares, error in arrays.squared_distances(vectors, others, np.float32):
+            limits = np.minimum(np.square(bounds[chunk]), _kth_at_most(squares, self.k + self.skip_self) + error)
+            near = squares <= (limits + error).astype(np.float32)[:, None]
             rows, columns = np.divmod(np.flatnonzero(near), len(others))
             rows += chunk.start
             if self.skip_self:
@@ -135,6 +134,15 @@ class _Search:
         return pa.table({"id": visitors["id"].take(finders), "found": found})
 
 
+def _kth_at_most(matrix: np.ndarray, k: int) -> np.ndarray:
+    """A close upper bound on each row's k-th smallest entry: that among the minima of groups of columns."""
+    if matrix.shape[1] < k:
+        return np.full(len(matrix), np.inf)
+    groups = min(matrix.shape[1], 8 * k)
+    minima = matrix[:, : matrix.shape[1] // groups * groups].reshape(len(matrix), -1, groups).min(axis=1)
+    return np.partition(minima, k - 1, axis=1)[:, k - 1]
+
+
 def _search_home(index: CellIndex, seekers: DataFrame, counts: np.ndarray | None, search: _Search) -> DataFrame:
     cells = index.cells
 

@@ -265,7 +265,7 @@ def _plan_visits(seekers: pa.RecordBatch, home: int, cells: Cells, cell_tree: _C
         floor = np.maximum(to_walls, cores[rows])
         nearby = np.maximum(floor, to_pivots - cells.radii) <= to_anchor[rows]
         across = np.maximum(floor, to_pivots - np.minimum(cells.radii, offsets[rows])) <= bottlenecks
-        wanted = (nearby | across) & (cells.sizes > 0)
+        wanted = (nearby | across & (cells.inner_radii <= offsets[rows])) & (cells.sizes > 0)
         bounds.append(np.where(wanted, np.maximum(bottlenecks, to_anchor[rows]), 0).max(axis=1))
         visits.append(arrays.to_lists(len(wanted), *np.nonzero(wanted)))
     return arrays.with_columns(seekers, bound=np.concatenate(bounds), visits=pa.concat_arrays(visits))

@@ -10,9 +10,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.skew import hot_keys, is_small
 from tillroll.sources.scratch import checkpoint
 
 Order = Sequence[str | Column]
+# New columns by name, each as its kind (``sum``, ``min`` or ``max``) and the column that it aggregates.
+Aggregates = Mapping[str, tuple[str, str]]
 
 # Offsets of up to this many files are broadcast; beyond it Spark chooses the join.
 MAX_BROADCAST_FILES = 1_000_000
@@ -20,11 +23,8 @@ MAX_BROADCAST_FILES = 1_000_000
 _SLICE = "_slice"
 _ORIGIN = "_origin"
 # For each kind of running aggregate: how rows are aggregated, and how two partial results are combined.
-_AGGREGATES = {
-    "sum": (F.sum, lambda a, b: F.coalesce(a + b, a, b)),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-}
+_AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
+_COMBINE = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max": F.greatest}
 
 
 def nulls_last(*columns: str) -> Column:
@@ -90,45 +90,57 @@ def stored_row_index(scans: Sequence[DataFrame], name: str = "basket_id") -> lis
 
 
 def running(
-    frame: DataFrame,
-    by: Sequence[str],
-    order: Order,
-    so_far: Mapping[str, tuple[str, str]],
-    overall: Mapping[str, tuple[str, str]] | None = None,
+    frame: DataFrame, by: Sequence[str], order: Order, so_far: Aggregates, overall: Aggregates | None = None
 ) -> DataFrame:
     """Add aggregates over each group of ``by``, however large the group is.
 
-    ``so_far`` and ``overall`` map a new column to ``(kind, input column)``, where kind is ``sum``, ``min``
-    or ``max``. The former cover the group's rows in ``order`` up to and including the current one, the
-    latter the whole group.
+    Those in ``so_far`` cover the group's rows in ``order`` up to and including the current one, those in
+    ``overall`` the whole group. Ordinary groups take a plain window, and hot groups are sliced.
     """
-    wanted = {**so_far, **(overall or {})}
+    overall = overall or {}
+    if is_small(frame):
+        return _in_windows(frame, by, order, so_far, overall)
+    stored, group = checkpoint(frame), F.xxhash64(*by)
+    hot = hot_keys(stored.select(group.alias("group")), "group")
+    ordinary = _in_windows(stored.where(~group.isin(*hot)), by, order, so_far, overall)
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(_in_slices(stored.where(group.isin(*hot)), by, order, so_far, overall))
+
+
+def _in_windows(
+    frame: DataFrame, by: Sequence[str], order: Order, so_far: Aggregates, overall: Aggregates, until: int = 0
+) -> DataFrame:
+    """``until`` is the last row that ``so_far`` covers, counted from the current one."""
+    window, columns = Window.partitionBy(*by).orderBy(*order), {}
+    for wanted, last_row in ((so_far, until), (overall, Window.unboundedFollowing)):
+        covered = window.rowsBetween(Window.unboundedPreceding, last_row)
+        columns |= {name: _AGGREGATE[kind](source).over(covered) for name, (kind, source) in wanted.items()}
+    return frame.withColumns(columns)
+
+
+def _in_slices(
+    frame: DataFrame, by: Sequence[str], order: Order, so_far: Aggregates, overall: Aggregates
+) -> DataFrame:
     slices = checkpoint(_range_partitioned(frame, [*by, *order]).withColumn(_SLICE, F.spark_partition_id()))
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    in_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
-    across_slices = Window.partitionBy(*by).orderBy(_SLICE)
-
-    partial, local, carried, results = [], {}, [], []
-    for name, (kind, source) in wanted.items():
-        aggregate, combine = _AGGREGATES[kind]
-        own_end, carried_end = (0, -1) if name in so_far else (last, last)
-        partial.append(aggregate(source).alias(name))
-        local[name] = aggregate(source).over(in_slice.rowsBetween(first, own_end))
-        carried.append(aggregate(name).over(across_slices.rowsBetween(first, carried_end)).alias(name))
-        merge = combine if name in so_far else F.coalesce
-        results.append(merge(F.col("_carry")[name], F.col(name)).alias(name))
-
-    piece = F.struct(_SLICE, *by)
-    pieces = slices.groupBy(_SLICE, *by).agg(*partial)
-    carries = pieces.select(
-        piece.alias("_piece"),
-        F.struct(*carried).alias("_carry"),
-        F.count("*").over(across_slices.rowsBetween(first, last)).alias("_pieces"),
+    wanted = {**so_far, **overall}
+    pieces = slices.groupBy(_SLICE, *by).agg(
+        *(_AGGREGATE[kind](source).alias(name) for name, (kind, source) in wanted.items())
+    )
+    of_pieces = ({name: (kind, name) for name, (kind, _) in part.items()} for part in (so_far, overall))
+    piece, carry = F.struct(_SLICE, *by), F.col("_carry")
+    carries = _in_windows(pieces, by, [_SLICE], *of_pieces, until=-1).select(
+        piece.alias("_piece"), F.struct(*wanted).alias("_carry")
+    )
+    # There are no more pieces than slices and hot groups together.
+    joined = _in_windows(slices, [_SLICE, *by], order, so_far, {}).join(
+        F.broadcast(carries), piece == F.col("_piece")
+    )
+    return joined.select(
+        *frame.columns,
+        *(_COMBINE[kind](carry[name], F.col(name)).alias(name) for name, (kind, _) in so_far.items()),
+        *(carry[name].alias(name) for name in overall),
     )
-    # Only a slice's first and last group can continue elsewhere, so at most two rows per slice remain.
-    straddling = F.broadcast(carries.where(F.col("_pieces") > 1))
-    joined = slices.withColumns(local).join(straddling, piece == F.col("_piece"), "left")
-    return joined.select(*frame.columns, *results)
 
 
 def _range_partitioned(frame: DataFrame, order: Order) -> DataFrame:

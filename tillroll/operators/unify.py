@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.checks import normalize_checks
-from tillroll.operators.ordering import row_index
+from tillroll.operators.ordering import row_index, stored_row_index
 from tillroll.operators.receipts import normalize_scraped
 from tillroll.operators.relational import drop_incomplete, union_sources
 from tillroll.schemas import LINEAGE_COLUMNS, PURCHASE_COLUMNS
@@ -33,6 +33,12 @@ def unified_lines(pages: DataFrame, bodies: DataFrame, headers: DataFrame, lines
     return row_index(purchase_lines(pages, bodies, headers, lines), order)
 
 
+def unify_stages(scraped: DataFrame, checks: DataFrame) -> DataFrame:
+    """Like :func:`unified_lines` for two stage tables as read, numbered in stored order without a shuffle."""
+    lines = both_sources(*stored_row_index([scraped, checks]))
+    return lines.select("basket_id", *(name for name in lines.columns if name != "basket_id"))
+
+
 def sold_names(lines: DataFrame, bodies: DataFrame) -> DataFrame:
     """The ``source``, ``name`` and ``category`` of every named check line and body item, repeats kept."""
     scraped = bodies.select(F.explode("line_items.name").alias("name"))

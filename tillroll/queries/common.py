@@ -53,14 +53,18 @@ def all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_lines(*raw_tables(spark, data_dir))
 
 
-def unified_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored, numbered table of purchase lines, built through the stage table of each source."""
-    scraped, checks = side_by_side(
+def source_stages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The stored purchase lines of the scraped source and of the checks."""
+    return side_by_side(
         spark,
-        lambda: stage_scraped(*scraped_logs(spark, data_dir), new_table(spark, "scraped")),
-        lambda: stage_checks(*check_tables(spark, data_dir), new_table(spark, "checks")),
+        lambda: stage_scraped(*scraped_logs(spark, data_dir), new_table(spark, "scraped")).rows,
+        lambda: stage_checks(*check_tables(spark, data_dir), new_table(spark, "checks")).rows,
     )
-    return stage_unified(scraped.rows, checks.rows, new_table(spark, "unified")).rows
+
+
+def unified_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored, numbered table of all purchase lines."""
+    return stage_unified(*source_stages(spark, data_dir), new_table(spark, "unified")).rows
 
 
 def trigram_encoder(spark: SparkSession, data_dir: str) -> TrigramEncoder:

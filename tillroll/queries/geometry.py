@@ -30,7 +30,7 @@ def name_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the weighted similarity graph of the names, with links across categories weakened."""
     points = name_points(spark, data_dir).selectExpr("id", "vector", "item_type AS label")
-    return fuzzy_graph(nearest_neighbors(points, N_NEIGHBORS - 1).points)
+    return fuzzy_graph(nearest_neighbors(points, N_NEIGHBORS - 1).points).pairs
 
 
 def principal_name_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import collection, profiling, receipts, validation
-from tillroll.operators.skew import use_all_cores
+from tillroll.operators.skew import lookup_join, use_all_cores
 from tillroll.plans import collecting, loading
 from tillroll.queries.common import delivery, new_table, scraped_logs
 from tillroll.sources import extracts, logs
@@ -70,6 +70,7 @@ def parse_receipt_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage_feed(spark: SparkSession, data_dir: str, feed: str, layout: extracts.Layout) -> DataFrame:
     folder = scratch_folder(spark, "delivery")
-    extracts.write_delivery(use_all_cores(delivery(spark, data_dir, "csv_drops", feed)), folder)
+    file_ids = extracts.write_delivery(use_all_cores(delivery(spark, data_dir, "csv_drops", feed)), folder)
     staged = loading.stage_delivery(folder, layout, new_table(spark, feed), new_table(spark, "quarantine"))
-    return extracts.with_file_id(staged.rows).select("file_id", *(column.name for column in layout))
+    records = lookup_join(staged.rows.withColumn("file_no", extracts.file_number()), file_ids, "file_no")
+    return records.select("file_id", *(column.name for column in layout))

@@ -7,6 +7,7 @@ from tillroll.functions.products import basket_amount, list_length
 from tillroll.operators import brands, receipts
 from tillroll.operators.ordering import row_index
 from tillroll.operators.skew import use_all_cores
+from tillroll.operators.unify import unify_stages
 from tillroll.plans import merging, unifying
 from tillroll.plans.refreshing import ScrapedLines
 from tillroll.queries import common
@@ -101,7 +102,8 @@ def refresh_scraped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the unified lines in monthly folders, republish the latest month, and count what is there."""
-    lines, table = common.unified_stage(spark, data_dir), common.new_monthly_table(spark, "published", "timestamp")
+    lines = unify_stages(*common.source_stages(spark, data_dir))
+    table = common.new_monthly_table(spark, "published", "timestamp")
     table.replace(lines)
     if month := unifying.latest_month(table):
         unifying.publish_month(lines, table, month)

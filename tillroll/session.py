@@ -13,6 +13,8 @@ SETTINGS = {
     # Split a skewed join even if that costs a shuffle, and keep skew visible beyond 2,000 partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting wherever every partition is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs build many similar plans: keep their generated code and skip call-site capture.
