@@ -14,6 +14,7 @@ from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.tables import frame, read_rows
 from tillroll.encoders import trigrams
 from tillroll.encoders.models import ModelEncoder
+from tillroll.functions.products import UNDETERMINED
 from tillroll.operators.embedding import embed_texts
 from tillroll.plans import encoding
 from tillroll.queries import enrich
@@ -59,6 +60,8 @@ def test_first_lines_come_from_the_scraped_source_where_it_has_the_name(spark, a
     firsts = run_sql(awkward_dir, f"SELECT item, max(source) FROM ({NAMED_LINES}) GROUP BY item")
     assert_rows(table.select(["item", "source"]), rows_of(firsts))
     assert_encoded(table, weights)
+    labelled = [line.values() for line in table.to_pylist() if line["item_type"] not in (None, UNDETERMINED)]
+    assert_rows(enrich.clean_first_lines(spark, awkward_dir), labelled)
 
 
 def test_the_catalog_has_one_labelled_line_per_name(spark, awkward_dir, weights):
@@ -81,8 +84,10 @@ def test_a_vector_table_gains_nothing_twice_and_refuses_another_encoder(spark, a
 
 def test_names_without_a_stored_vector_are_listed_once(spark, tmp_path):
     lines = frame(spark, "name string", [("a",), ("A",), ("A",), (None,)])
-    vectors, missing = frame(spark, "name_vectors", [(1, "a", None, [1.0])]), Table(spark, tmp_path / "missing")
-    encoding.attach_stored_vectors(lines, vectors, Table(spark, tmp_path / "lines"), missing)
+    vectors = frame(spark, "name_vectors", [(2, "a", None, [2.0]), (1, "a", None, [1.0])])
+    missing = Table(spark, tmp_path / "missing")
+    attached = encoding.attach_stored_vectors(lines, vectors, Table(spark, tmp_path / "lines"), missing)
+    assert_rows(attached, [("a", 1, [1.0])])
     assert_rows(missing.read(), [("A",)])
 
 

@@ -25,6 +25,7 @@ from tillroll.clustering.cells import CellIndex, Cells, block_counts, block_numb
 from tillroll.clustering.neighbors import Neighborhoods, nearest_neighbors
 from tillroll.clustering.spanning import CHAIN, EDGE, SpanningTree, forest_edges, local_roots, spanning_tree
 from tillroll.operators.ordering import top_rows
+from tillroll.operators.skew import lookup_join
 from tillroll.sources.scratch import checkpoint
 
 MIN_SAMPLES = 30
@@ -226,7 +227,7 @@ def _listed_bridges(basins: DataFrame) -> DataFrame:
         F.greatest("id", "other").alias("high_id"),
     )
     lightest = (
-        links.join(ends, "other")
+        lookup_join(links, ends, "other")
         .groupBy(F.col("basin").alias("a"), "b", "cell", "other_cell")
         .agg(F.min(edge).alias("edge"), F.min(F.greatest("to_anchor", "other_to_anchor")).alias("approach"))
     )

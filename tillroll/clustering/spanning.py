@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.clustering import arrays
 from tillroll.operators.skew import hot_keys, lookup_join
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import as_parquet, checkpoint
 
 # Steps run as Spark joins until the contracted graph has at most this many edges; one task finishes those.
 LOCAL_EDGES = 500_000
@@ -45,7 +45,8 @@ def spanning_tree(edges: DataFrame) -> SpanningTree:
     edges = checkpoint(_lightest_per_pair(edges))
     while edges.count() > LOCAL_EDGES:
         steps.append(_contract(edges))
-        edges = checkpoint(_lightest_per_pair(_relabel(edges, steps[-1])))
+        # A checkpoint would hand on a size estimate that every self-join squares, until planning stalls.
+        edges = as_parquet(_lightest_per_pair(_relabel(edges, steps[-1])))
     summit = checkpoint(_finish(edges, len(steps)))
 
     chains = summit.select("vertex", "chain")
@@ -127,7 +128,8 @@ def _contract(edges: DataFrame) -> DataFrame:
         jumped = lookup_join(step, step.selectExpr("vertex AS root", "root AS next"), "root")
         # Two vertices that took the same edge point at each other; the smaller becomes the root of both.
         root = F.when(F.col("next") == F.col("vertex"), F.least("vertex", "root")).otherwise(F.col("next"))
-        step = checkpoint(jumped.select("vertex", *EDGE, root.alias("root"), (root != F.col("root")).alias("moved")))
+        moved = (root != F.col("root")).alias("moved")
+        step = as_parquet(jumped.select("vertex", *EDGE, root.alias("root"), moved))
         if step.where("moved").isEmpty():
             return step
 

@@ -1,5 +1,7 @@
 """Profiles of the purchase lines: missing values, coverage and the size of the name catalogue."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,14 +95,15 @@ def frequent_names(names: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame
     in two levels, so neither the long tail of rare names nor all sketches pass through one task.
     """
     tracked, reported = int(12 / share), int(2 / share)
-    lane = F.pmod(F.spark_partition_id(), F.lit(int(shuffle_width(names.sparkSession) ** 0.5) + 1))
-    partial = names.withColumn("lane", lane).groupBy("lane").agg(
-        F.expr(f"approx_top_k_accumulate(name, {tracked})").alias("sketch"), F.count("name").alias("lines")
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("lines").alias("total_lines")
-    )
-    top = merged.select("total_lines", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-    return top.where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("total_lines"))).select(
-        F.col("item").alias("name"), F.col("count").alias("line_estimate"), "total_lines"
+    lanes = math.isqrt(shuffle_width(names.sparkSession)) + 1
+    return (
+        drop_incomplete(names, ["name"])
+        .withColumn("lane", F.spark_partition_id() % lanes)
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(name, {tracked}) AS sketch"), F.count("*").alias("lines"))
+        # Sketches cannot be combined from nothing; with a constant key an empty input has no group.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("lines").alias("total_lines"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (name, line_estimate)", "total_lines")
+        .where(F.col("line_estimate") >= 0.75 * share * F.col("total_lines"))
     )

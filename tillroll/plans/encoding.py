@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.encoders import Encoder
 from tillroll.operators import embedding
 from tillroll.operators.labels import labelled_lines
+from tillroll.operators.ordering import top_rows
 from tillroll.plans.outcome import Outcome, finished
 from tillroll.session import side_by_side
 from tillroll.sources.scratch import checkpoint
@@ -54,11 +55,14 @@ def require_same_encoder(table: Table, encoder: Encoder) -> None:
 
 
 def attach_stored_vectors(lines: DataFrame, vectors: DataFrame, table: Table, missing: Table) -> DataFrame:
-    """Replace ``table`` with the lines whose ``name`` has a stored vector, and ``missing`` with other names."""
-    stored = vectors.select("name", "name_id", "embedding")
+    """Replace ``table`` with the lines whose ``name`` has a stored vector, and ``missing`` with other names.
+
+    Should a name be stored twice, its smallest ``name_id`` is used, so that no line is doubled.
+    """
+    stored = top_rows(vectors, ["name"], ["name_id"], 1, "rank").select("name", "name_id", "embedding")
     rows, _ = side_by_side(
         table.spark,
         lambda: table.replace(embedding.attach_embeddings(lines, stored, "name")),
-        lambda: missing.replace(embedding.names_without_vectors(lines, stored, "name")),
+        lambda: missing.replace(embedding.names_without_vectors(lines, vectors, "name")),
     )
     return rows

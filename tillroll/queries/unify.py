@@ -41,8 +41,7 @@ def normalize_scraped_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: logs.append_pages(pages, page_log),
         lambda: logs.append_bodies(use_all_cores(bodies), body_log),
     )
-    scanned = logs.scan_receipt_pages(spark, page_log), logs.scan_fiscal_documents(spark, body_log)
-    return unifying.stage_scraped(*scanned, new_table(spark, "scraped")).rows
+    return unifying.stage_logs(page_log, body_log, new_table(spark, "scraped")).rows
 
 
 def normalize_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest path that matches a glob pattern, found without fetching the others."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a file that fits in memory."""
     system, location = _locate(spark, path)

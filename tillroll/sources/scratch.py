@@ -14,6 +14,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_parquet(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: later scans can skip columns, and Spark learns the true size."""
+    path = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

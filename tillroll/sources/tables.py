@@ -41,9 +41,8 @@ class Table:
 
     def last_commit(self) -> Commit | None:
         """The current state, or ``None`` if no write has finished yet."""
-        folder = f"{self.path}/_commits"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        return Commit(**json.loads(files.read_bytes(self.spark, f"{folder}/{names[-1]}"))) if names else None
+        path = files.last_match(self.spark, f"{self.path}/_commits/*.json")
+        return Commit(**json.loads(files.read_bytes(self.spark, path))) if path else None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
