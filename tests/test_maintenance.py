@@ -74,7 +74,8 @@ def test_body_delivery_on_the_given_tables(spark, medium_dir):
 
 def test_body_delivery_survives_a_stop_and_a_repeat(spark, tmp_path):
     table, quarantine = PartitionedTable.by_key(spark, tmp_path / "t", "receipt_key"), Table(spark, tmp_path / "q")
-    before = rows_of(merging.store_current_bodies(frame(spark, "fiscal_docs", [body(1, "a", "x"), body(2, "b")]), table))
+    logged = frame(spark, "fiscal_docs", [body(1, "a", "x"), body(2, "b")])
+    before = rows_of(merging.store_current_bodies(logged, table))
     # A made-up delivery; its last two lines are unusable on purpose.
     texts = ['{"key": "a", "items": [{}]}', '{"key": "a"}', '{"key": "c", "items": []}', '{"items": []}', "{"]
     lines = frame(spark, "line_id bigint, raw_text string", enumerate(texts))
@@ -103,7 +104,10 @@ def test_check_delivery_replaces_whole_checks_and_can_be_repeated(spark, tmp_pat
     headers = frame(spark, "check_headers", [(check, "А", None, 1.0) for check in (1, 2, None)])
     lines = frame(spark, "check_lines", [(check, "old", None, 1.0, 1.0) for check in [*[1] * 20, 2]])
     merging.store_checks(headers, lines, table)
-    texts = "check_id,shop_name,datetime,sum\n1,Б,,\n3,Б,,\n,Б,,", "check_id,name,category,price,count\n1,new,,,\n2,x,,,"
+    texts = [
+        "check_id,shop_name,datetime,sum\n1,Б,,\n3,Б,,\n,Б,,",
+        "check_id,name,category,price,count\n1,new,,,\n2,x,,,",
+    ]
     files = [frame(spark, "file_id bigint, raw_text string", [(0, text)]) for text in texts]
     for _ in range(2):
         merged = merging.merge_check_delivery(*files, table, f"{tmp_path}/quarantine")

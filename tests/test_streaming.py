@@ -6,7 +6,7 @@ from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import frame, listing, page
 from tillroll.queries.expected import expected_sql
-from tillroll.sources.inputs import read_input, stream_input
+from tillroll.sources.inputs import read_inputs, stream_input
 from tillroll.sources.logs import append_pages
 from tillroll.sources.tables import PartitionedTable, Table
 from tillroll.streaming import bodies, matching, pages
@@ -17,7 +17,7 @@ def jobs(spark, awkward_dir, tmp_path):
     """Each job by the name of its expected SQL. Its main table is ``out``; a batch is a single file."""
     out, side = str(tmp_path / "out"), str(tmp_path / "side")
     listed, fetched = (stream_input(spark, awkward_dir, name, 1) for name in ("receipt_pages", "fiscal_docs"))
-    lines, updates, vectors = (read_input(spark, awkward_dir, t) for t in ("check_lines", "type_updates", "name_vectors"))
+    lines, updates, vectors = read_inputs(spark, awkward_dir, "check_lines", "type_updates", "name_vectors")
 
     def keyed(column):
         return PartitionedTable.by_key(spark, out, column)

@@ -112,8 +112,8 @@ def _events(tree: ReachabilityTree) -> DataFrame:
     the bottom of every branch, which names the branch's ``host``, and one wherever another branch joins.
     """
     chains = tree.chains()
-    branch = _branch_at(F.col("core"))
-    arrivals = chains.select(branch.tier.alias("tier"), branch.branch.alias("branch"), "id", F.col("core").alias("level"))
+    arriving = chains.withColumn("step", _branch_at(F.col("core")))
+    arrivals = arriving.selectExpr("step.tier", "step.branch", "id", "core AS level")
 
     steps = chains.where("id = basin").select("chain", F.posexplode("chain").alias("place", "step"))
     marks = steps.withColumn("next", F.get("chain", F.col("place") + 1)).selectExpr(

@@ -55,7 +55,8 @@ def measure_fill(points: DataFrame, shares: Table) -> Outcome:
     """
     masked = points.select("id", "vector", F.when(~is_held_out(), F.col("item_type")).alias("item_type"))
     hidden = points.where(is_held_out()).selectExpr("id", "item_type AS true_type")
-    predicted = checkpoint(hidden.join(reduce_and_vote(masked).selectExpr("id", "majority_type AS predicted_type"), "id"))
+    voted = reduce_and_vote(masked).selectExpr("id", "majority_type AS predicted_type")
+    predicted = checkpoint(hidden.join(voted, "id"))
     figures = (
         F.count("*").alias("hidden_names"),
         F.expr("avg(int(predicted_type IS NOT NULL))").alias("filled_share"),

@@ -46,7 +46,8 @@ def score_names(points: DataFrame, model: Table) -> DataFrame:
     scored = LogisticRegressionModel.load(f"{model.path}/{weights}").transform(_with_features(points))
     # Gradients are summed in the order that tasks finish, which disturbs the last digits.
     confidence = F.bround(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence")
-    coded = scored.select(*points.drop("vector").columns, F.col("prediction").cast("int").alias("label_code"), confidence)
+    label_code = F.col("prediction").cast("int").alias("label_code")
+    coded = scored.select(*points.drop("vector").columns, label_code, confidence)
     return lookup_join(checkpoint(coded), categories, "label_code").drop("label_code")
 
 
