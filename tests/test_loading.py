@@ -1,14 +1,15 @@
 """Validation of raw deliveries, against Python's own JSON and CSV parsers."""
 
+import gzip
 import json
 from collections import Counter
 
 import pytest
 
 from tests.support import brute
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows
 from tests.support.tables import frame, read_rows, write_tables
-from tillroll.plans.loading import RejectedLineError, load_log_lines, stage_delivery
+from tillroll.plans.loading import RejectedLineError, load_log, stage_delivery
 from tillroll.queries import ingest
 from tillroll.sources.extracts import CHECK_HEADERS, CHECK_LINES, write_delivery
 from tillroll.sources.logs import BODY_LOG
@@ -111,10 +112,12 @@ def test_rejected_records_are_quarantined_with_file_and_reason(spark, tmp_path):
     )
 
 
-def test_a_strict_load_fails_after_quarantining(spark, tmp_path):
-    lines = frame(spark, "line_id bigint, raw_text string", enumerate(["{}", "{", '{"key": 1}']))
-    quarantine = Table(spark, tmp_path)
-    load_log_lines(lines.where("line_id = 0"), BODY_LOG, quarantine, strict=True)
-    with pytest.raises(RejectedLineError, match="line 1"):
-        load_log_lines(lines, BODY_LOG, quarantine, strict=True)
-    assert rows_of(quarantine.read()) == [(1, "malformed JSON", "{"), (2, "wrong type", '{"key": 1}')]
+def test_a_strict_load_of_an_appended_file_fails_after_quarantining(spark, tmp_path):
+    path, quarantine = tmp_path / "bodies.jsonl.gz", Table(spark, tmp_path / "quarantine")
+    members = [gzip.compress(f"{text}\n".encode()) for text in ('{"key": "a"}', "", "{}", "{", '{"key": 1}')]
+    path.write_bytes(b"".join(members[:3]))
+    assert_rows(load_log(str(path), BODY_LOG, quarantine, strict=True).select("receipt_key"), [("a",), (None,)])
+    path.write_bytes(b"".join(members))
+    with pytest.raises(RejectedLineError, match="malformed JSON"):
+        load_log(str(path), BODY_LOG, quarantine, strict=True)
+    assert_rows(quarantine.read().drop("line_id"), [("malformed JSON", "{"), ("wrong type", '{"key": 1}')])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.clustering import arrays
+from tillroll import arrays
 from tillroll.clustering.centres import assign_cells, sample_points, seed_centres
 from tillroll.operators.ordering import long_array
 from tillroll.operators.skew import shuffle_width

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.clustering import arrays
+from tillroll import arrays
 from tillroll.functions.vectors import euclidean_distance
 from tillroll.operators.ordering import long_array
 from tillroll.operators.skew import use_all_cores

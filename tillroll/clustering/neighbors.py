@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.clustering import arrays
-from tillroll.clustering.arrays import NEIGHBOR_LIST
+from tillroll import arrays
+from tillroll.arrays import NEIGHBOR_LIST
 from tillroll.clustering.cells import CellIndex, Cells, block_counts, choose_pivots
 from tillroll.clustering.centres import assign_cells
 from tillroll.functions.vectors import fingerprint

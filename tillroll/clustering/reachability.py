@@ -3,41 +3,31 @@
 A point's *core* distance is that to its k-th nearest neighbour, and two points are linked at the largest of
 their distance and their cores. The tree over these links is found without forming all of them:
 
-1. No link of a point is lighter than its core, and a link to a denser neighbour weighs exactly that. Such
-   links are safe to take. They gather nearly all points into *basins* around the peaks of density.
-2. *Bridges* between basins come from the neighbour lists and from links to each cell's densest point, its
-   *anchor*. They connect everything, and their spanning tree is the approximate result.
-3. Those bridges also bound how heavy a better one could be. For the exact result, points visit only the
-   cells that lie within that bound.
+1. Links to denser neighbours gather nearly all points into basins (:mod:`~tillroll.clustering.basins`).
+2. Neighbour lists, and for the exact tree a bounded search, offer bridges between the basins
+   (:mod:`~tillroll.clustering.bridges`).
+3. The lightest bridges that span the basins complete the tree (:mod:`~tillroll.clustering.spanning`).
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillroll.clustering import arrays
-from tillroll.clustering.cells import CellIndex, Cells, block_counts, block_number, deal_out
+from tillroll.clustering.anchors import Anchors
+from tillroll.clustering.basins import gather_basins
+from tillroll.clustering.bridges import BRIDGE, exact_bridges, listed_bridges
 from tillroll.clustering.neighbors import Neighborhoods, nearest_neighbors
-from tillroll.clustering.spanning import CHAIN, EDGE, SpanningTree, forest_edges, local_roots, spanning_tree
-from tillroll.operators.ordering import top_rows
-from tillroll.operators.skew import lookup_join
+from tillroll.clustering.spanning import CHAIN, SpanningTree, spanning_tree
 from tillroll.sources.scratch import checkpoint
 
 MIN_SAMPLES = 30
-# Each cell's lightest bridges to other cells tighten the search bound. Any subset gives a valid bound.
-_BOUNDING_BRIDGES = 64
-_BRIDGE = "a bigint, b bigint, weight double, low_id bigint, high_id bigint"
 
 
 @dataclass(frozen=True)
 class ReachabilityTree:
-    """``points`` gives each ``id`` its ``core``, its ``basin`` and its ``parent`` in it; ``bridges`` span the
-    basins."""
+    """``points`` gives each ``id`` its ``core``, its ``basin`` and its ``parent``; ``bridges`` span the basins."""
 
     points: DataFrame
     bridges: SpanningTree
@@ -52,7 +42,7 @@ class ReachabilityTree:
     def chains(self) -> DataFrame:
         """Each ``id`` with its ``core`` and the ``chain`` of its basin. A basin never exceeds a block."""
         chains = self.bridges.chains.withColumnRenamed("vertex", "basin")
-        only_basin = F.array(F.struct(F.lit(0), "basin", F.lit(np.inf))).cast(CHAIN)
+        only_basin = F.array(F.struct(F.lit(0), "basin", F.lit(math.inf))).cast(CHAIN)
         joined = self.points.join(chains, "basin", "left")
         return joined.select("id", "core", "basin", F.coalesce("chain", only_basin).alias("chain"))
 
@@ -81,222 +71,10 @@ def tree_from_neighbors(found: Neighborhoods, min_samples: int, exact: bool = Tr
         {"core": core_distance(min_samples), "neighbors": F.slice("neighbors", 1, min_samples)}
     )
     if not len(found.cells.sizes):
-        no_bridges = spanning_tree(points.sparkSession.createDataFrame([], _BRIDGE))
+        no_bridges = spanning_tree(points.sparkSession.createDataFrame([], BRIDGE))
         return ReachabilityTree(points.selectExpr("id", "core", "id AS parent", "id AS basin"), no_bridges)
 
-    anchors, cells = _find_anchors(points, found.cells)
-    basins = checkpoint(_gather_basins(points, anchors, cells))
-    # Equal vectors of a block share core and basin, so the first of them stands for all.
-    index = CellIndex(cells, basins.where("NOT is_copy"))
-    bridges = _listed_bridges(basins)
-    if exact:
-        bridges = checkpoint(bridges)
-        better = _search_bridges(index, _CellTree.over(anchors.links(), bridges))
-        bridges = bridges.select("a", "b", *EDGE).unionByName(better)
+    anchors = Anchors.find(points, found.cells)
+    basins = checkpoint(gather_basins(points, anchors))
+    bridges = exact_bridges(basins, found.cells, anchors) if exact else listed_bridges(basins)
     return ReachabilityTree(basins.select("id", "core", "parent", "basin"), spanning_tree(bridges))
-
-
-@dataclass(frozen=True)
-class _Anchors:
-    """The densest point of each cell. An empty cell has an infinite core."""
-
-    ids: np.ndarray
-    cores: np.ndarray
-    vectors: np.ndarray
-
-    def links(self) -> np.ndarray:
-        """The weight of the link between every two anchors."""
-        distances = np.stack([arrays.paired_distances(self.vectors, vector) for vector in self.vectors])
-        return np.maximum(distances, np.maximum.outer(self.cores, self.cores))
-
-
-@dataclass(frozen=True)
-class _CellTree:
-    """A minimum spanning tree of the cells: the order in which Prim's algorithm adds them, and for each
-    cell the one it attaches to and the weight of that link."""
-
-    order: np.ndarray
-    parents: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def over(cls, links: np.ndarray, bridges: DataFrame | None = None) -> "_CellTree":
-        """Span the cells by the links between their anchors, and by any detours that ``bridges`` offer."""
-        if bridges is not None:
-            detours = bridges.where("cell != other_cell").groupBy("cell", "other_cell").agg(
-                F.min("detour").alias("detour")
-            )
-            best = top_rows(detours, ["cell"], ["detour"], _BOUNDING_BRIDGES, "rank").toArrow()
-            one, other, detour = arrays.numbers(best, "cell", "other_cell", "detour")
-            links[one, other] = np.minimum(links[one, other], detour)
-            links = np.minimum(links, links.T)
-        order = [int(links.diagonal().argmin())]
-        parents, weights = np.full(len(links), order[0]), links[order[0]].copy()
-        waiting = np.delete(np.arange(len(links)), order[0])
-        while len(waiting):
-            order.append(waiting[weights[waiting].argmin()])
-            waiting = waiting[waiting != order[-1]]
-            nearer = waiting[links[order[-1], waiting] < weights[waiting]]
-            parents[nearer], weights[nearer] = order[-1], links[order[-1], nearer]
-        return cls(np.array(order), parents, weights)
-
-    def bottlenecks(self, cell: int) -> np.ndarray:
-        """The heaviest link on the path from ``cell`` to each cell: the heaviest added between the two."""
-        place, added = int(np.flatnonzero(self.order == cell)[0]), self.weights[self.order]
-        heaviest = np.zeros(len(added))
-        heaviest[self.order[place + 1 :]] = np.maximum.accumulate(added[place + 1 :])
-        heaviest[self.order[:place][::-1]] = np.maximum.accumulate(added[place:0:-1])
-        return heaviest
-
-
-def _find_anchors(points: DataFrame, cells: Cells) -> tuple[_Anchors, Cells]:
-    """The anchors, and the cells with sizes that count every copy of a vector."""
-    densest = points.groupBy("cell").agg(F.count("*").alias("size"), F.min(F.struct("core", "id", "vector")))
-    table = densest.toDF("cell", "size", "anchor").select("cell", "size", "anchor.*").toArrow()
-    filled, sizes = table["cell"].to_numpy(), np.zeros_like(cells.sizes)
-    anchors = _Anchors(np.zeros_like(sizes), np.full(len(sizes), np.inf), np.zeros_like(cells.pivots))
-    sizes[filled], anchors.ids[filled], anchors.cores[filled] = arrays.numbers(table, "size", "id", "core")
-    anchors.vectors[filled] = arrays.to_matrix(table["vector"])
-    return anchors, replace(cells, sizes=sizes)
-
-
-def _gather_basins(points: DataFrame, anchors: _Anchors, cells: Cells) -> DataFrame:
-    """Within each block, attach every point to its densest neighbour, and keep the links that leave its basin.
-
-    ``to_anchor`` is the weight at which a point's basin is known to reach that of its cell's anchor.
-    """
-    anchor_parents = _CellTree.over(anchors.links()).parents
-    kept = points.select("id", "vector", "cell", "offset", "core")
-
-    def gather(block: pa.Table) -> pa.Table:
-        return _gather_block(block.sort_by("id"), anchors, anchor_parents)
-
-    added = f"parent bigint, basin bigint, is_copy boolean, to_anchor double, links {arrays.NEIGHBOR_LIST}"
-    blocks = deal_out(points.withColumn("block", block_number(cells.sizes)), "block", block_counts(cells.sizes).sum())
-    return blocks.groupBy("block").applyInArrow(gather, arrays.schema_with(kept, added))
-
-
-def _gather_block(block: pa.Table, anchors: _Anchors, anchor_parents: np.ndarray) -> pa.Table:
-    (ids, cores), vectors = arrays.numbers(block, "id", "core"), arrays.to_matrix(block["vector"])
-    rows, distances, others = arrays.to_entries(block["neighbors"], "distance", "id")
-    places, present = arrays.locate(ids, others)
-
-    by_density = np.argsort(cores, kind="stable")
-    ranks = np.argsort(by_density)
-    densest = ranks.copy()
-    np.minimum.at(densest, rows[present], ranks[places[present]])
-    _, firsts, copies = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), True, True)
-    is_copy = firsts[copies] != np.arange(len(ids))
-    parents = np.where(is_copy, firsts[copies], by_density[densest])
-    basins = local_roots(parents)
-    leaves = ~is_copy[rows] & ~(present & (basins[places] == basins[rows]))
-
-    # Each basin links to the cell's anchor from its best-placed point, and the anchor to another cell's.
-    cell = block["cell"][0].as_py()
-    is_anchor = ids == anchors.ids[cell]
-    targets = np.where(is_anchor, anchor_parents[cell], cell)
-    weights = np.maximum(cores, arrays.paired_distances(vectors, anchors.vectors[targets]))
-    costs, to_anchor = np.where(is_anchor, -1.0, weights), np.zeros(len(ids))
-    by_cost = np.lexsort((costs, basins))
-    envoys = by_cost[np.unique(basins[by_cost], return_index=True)[1]]
-    to_anchor[basins[envoys]] = np.maximum(costs[envoys], 0)
-
-    rows = np.append(rows[leaves], envoys)
-    distances = np.append(distances[leaves], weights[envoys])
-    others = np.append(others[leaves], anchors.ids[targets[envoys]])
-    order = np.argsort(rows, kind="stable")
-    return arrays.with_columns(
-        block.select(["id", "vector", "cell", "offset", "core"]),
-        parent=ids[parents],
-        basin=ids[basins],
-        is_copy=is_copy,
-        to_anchor=to_anchor[basins],
-        links=arrays.to_neighbor_lists(len(ids), rows[order], distances[order], others[order]),
-    )
-
-
-def _listed_bridges(basins: DataFrame) -> DataFrame:
-    """The lightest listed link from each basin to each other, and the ``detour`` it opens between anchors."""
-    links = basins.select("id", "core", "basin", "cell", "to_anchor", F.inline("links").alias("distance", "other"))
-    ends = basins.selectExpr(
-        "id AS other", "core AS other_core", "basin AS b", "cell AS other_cell", "to_anchor AS other_to_anchor"
-    )
-    edge = F.struct(
-        F.greatest("distance", "core", "other_core").alias("weight"),
-        F.least("id", "other").alias("low_id"),
-        F.greatest("id", "other").alias("high_id"),
-    )
-    lightest = (
-        lookup_join(links, ends, "other")
-        .groupBy(F.col("basin").alias("a"), "b", "cell", "other_cell")
-        .agg(F.min(edge).alias("edge"), F.min(F.greatest("to_anchor", "other_to_anchor")).alias("approach"))
-    )
-    detour = F.greatest("edge.weight", "approach").alias("detour")
-    return lightest.select("a", "b", "edge.*", "cell", "other_cell", detour)
-
-
-def _search_bridges(index: CellIndex, cell_tree: _CellTree) -> DataFrame:
-    """Every bridge that could improve on the known ones.
-
-    The basins of two points are already connected at the largest of their ``to_anchor`` weights and the
-    bottleneck between their cells. A link within a point's ``to_anchor`` is found from that point. A link
-    within the bottleneck is found from whichever end lies farther from its own pivot.
-    """
-    cells = index.cells
-    seekers = index.residents.select("id", "vector", "core", "basin", "cell", "offset", "to_anchor")
-
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            homes = batch["cell"].to_numpy()
-            for home in np.unique(homes):
-                yield _plan_visits(batch.filter(homes == home), home, cells, cell_tree)
-
-    planned = seekers.mapInArrow(plan, arrays.schema_with(seekers, "bound double, visits array<bigint>"))
-    visitors = checkpoint(planned.where(F.array_size("visits") > 0)).select(
-        "id", "vector", "core", "basin", "bound", F.explode("visits").alias("cell")
-    )
-    return index.select("core", "basin").visit(visitors, _tile_bridges, StructType.fromDDL(_BRIDGE))
-
-
-def _plan_visits(seekers: pa.RecordBatch, home: int, cells: Cells, cell_tree: _CellTree) -> pa.RecordBatch:
-    cores, offsets, to_anchor = (part[:, None] for part in arrays.numbers(seekers, "core", "offset", "to_anchor"))
-    bottlenecks = cell_tree.bottlenecks(home)
-    bounds, visits = [], []
-    for rows, to_pivots, to_walls in cells.separations(arrays.to_matrix(seekers["vector"]), home):
-        floor = np.maximum(to_walls, cores[rows])
-        nearby = np.maximum(floor, to_pivots - cells.radii) <= to_anchor[rows]
-        across = np.maximum(floor, to_pivots - np.minimum(cells.radii, offsets[rows])) <= bottlenecks
-        wanted = (nearby | across & (cells.inner_radii <= offsets[rows])) & (cells.sizes > 0)
-        bounds.append(np.where(wanted, np.maximum(bottlenecks, to_anchor[rows]), 0).max(axis=1))
-        visits.append(arrays.to_lists(len(wanted), *np.nonzero(wanted)))
-    return arrays.with_columns(seekers, bound=np.concatenate(bounds), visits=pa.concat_arrays(visits))
-
-
-def _tile_bridges(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """A minimum spanning forest of the basins in one tile: at most one bridge per basin leaves the task."""
-    if not len(residents):
-        return pa.table({})
-    visitors, residents = visitors.sort_by("id"), residents.sort_by([("basin", "ascending"), ("id", "ascending")])
-    ids, cores, basins, bounds = arrays.numbers(visitors, "id", "core", "basin", "bound")
-    other_ids, other_cores = arrays.numbers(residents, "id", "core")
-    vectors, others = arrays.to_matrix(visitors["vector"]), arrays.to_matrix(residents["vector"])
-    other_basins, starts = np.unique(residents["basin"].to_numpy(), return_index=True)
-
-    found = []
-    for chunk, squares, error in arrays.squared_distances(vectors, others):
-        np.maximum(squares, np.square(other_cores), out=squares)
-        lightest = np.maximum(np.minimum.reduceat(squares, starts, axis=1), np.square(cores[chunk, None]))
-        useful = (lightest <= np.square(bounds[chunk, None]) + error) & (basins[chunk, None] != other_basins)
-        rows, groups = np.nonzero(useful)
-        kept = forest_edges(basins[chunk][rows], other_basins[groups], lightest[useful])
-        found.append((rows[kept] + chunk.start, groups[kept], lightest[useful][kept]))
-    rows, groups, squares = (np.concatenate(part) for part in zip(*found))
-    kept = forest_edges(basins[rows], other_basins[groups], squares)
-
-    bridges, stops = [], np.append(starts[1:], len(others))
-    for row, group in zip(rows[kept], groups[kept]):
-        members = slice(starts[group], stops[group])
-        weights = np.maximum(arrays.paired_distances(others[members], vectors[row]), other_cores[members])
-        ends = sorted((ids[row], other_ids[members][weights.argmin()]))
-        bridges.append((basins[row], other_basins[group], max(weights.min(), cores[row]), *ends))
-    return pa.table(dict(zip(("a", "b", *EDGE), zip(*bridges))))

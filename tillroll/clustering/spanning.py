@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.clustering import arrays
+from tillroll import arrays
 from tillroll.operators.skew import hot_keys, lookup_join
 from tillroll.sources.scratch import as_parquet, checkpoint
 

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.clustering import arrays
+from tillroll import arrays
 from tillroll.operators.skew import shuffle_width
 from tillroll.sources import files
 

@@ -33,11 +33,6 @@ def unique_items(lines: DataFrame, prefer_labelled: bool = True) -> DataFrame:
     return chosen.select("item", "line.*", "line_count").select(*lines.columns, "line_count")
 
 
-def item_labels(lines: DataFrame) -> DataFrame:
-    """For each ``item`` that is ever labelled, the ``item_type`` that most of its lines carry."""
-    return majority(labelled_lines(lines), ["item"], "item_type").drop("votes")
-
-
 def item_catalog(lines: DataFrame) -> DataFrame:
     """Every distinct ``item`` with the real category that most of its lines carry, or null."""
     named = drop_incomplete(sentinel_to_null(lines), ["item"])
@@ -81,7 +76,7 @@ def apply_type_updates(lines: DataFrame, updates: DataFrame, override: bool = Fa
 
 def fill_types_from_names(lines: DataFrame) -> DataFrame:
     """Give named lines without a category the one that most lines of the same name carry."""
-    return apply_type_updates(drop_incomplete(lines, ["item"]), item_labels(lines))
+    return apply_type_updates(drop_incomplete(lines, ["item"]), item_catalog(labelled_lines(lines)))
 
 
 def label_conflicts(check_lines: DataFrame) -> DataFrame:

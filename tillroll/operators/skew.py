@@ -11,14 +11,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources import files
+from tillroll.sources.sizes import input_bytes
 
 # For each hot key, the number of lanes that its rows are dealt out over.
 Lanes = Mapping[Any, int]
 
 # Inputs below this size are not searched for hot keys: one task gets through all of them in moments.
 SMALL_INPUT_BYTES = 8 << 20
-SMALL_INPUT_FILES = 64
 # A key is hot if it has this many rows and would fill half of an average shuffle partition by itself.
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
@@ -37,14 +36,14 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether a DataFrame is read from a few small files. Checkpoints and streams count as large."""
-    return _input_bytes(frame, SMALL_INPUT_FILES) < SMALL_INPUT_BYTES
+    """Whether everything that a DataFrame reads is known to be small."""
+    return input_bytes(frame) < SMALL_INPUT_BYTES
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Before expensive per-row work, spread an input whose few files would leave most cores idle."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    is_narrow = _input_bytes(frame, min(cores // 2, SMALL_INPUT_FILES)) < cores // 2 * _ROW_GROUP_BYTES
+    is_narrow = input_bytes(frame) < cores // 2 * _ROW_GROUP_BYTES and len(frame.inputFiles()) <= cores // 2
     return frame.repartition(cores) if is_narrow else frame
 
 
@@ -57,7 +56,7 @@ def hot_keys(frame: DataFrame, key: str) -> Lanes:
     if is_small(frame):
         return {}
     probe = frame.select(key).sample(PROBE_FRACTION, seed=0)
-    counts = probe.rollup(key).agg(F.expr(f"count(*) / {PROBE_FRACTION}D AS _rows"))
+    counts = probe.rollup(key).agg((F.count("*") / PROBE_FRACTION).alias("_rows"))
     heavy = counts.where(f"_rows >= {HOT_KEY_ROWS}").orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()
     # The largest count is the total that the rollup adds.
     fair_share = heavy[0]["_rows"] / shuffle_width(frame.sparkSession) if heavy else math.inf
@@ -80,21 +79,16 @@ def lookup_join(
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left`` join in which a key may be hot on either side; its hotter side is split."""
+    """An ``inner`` or ``left`` join in which a key may be hot on either side; its hotter side is split.
+
+    Both sides grow with the data, so neither is broadcast, however small its compressed files look.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot split both sides of a {how} join")
     left_hot, right_hot = hot_keys(left, key), hot_keys(right, key)
     split_left = {value: lanes for value, lanes in left_hot.items() if lanes >= right_hot.get(value, 0)}
     split_right = {value: lanes for value, lanes in right_hot.items() if value not in split_left}
-    return _salted_join(left, right, key, how, split_left, split_right)
-
-
-def _input_bytes(frame: DataFrame, max_files: int) -> float:
-    """The size of the files behind a DataFrame; infinite if there are none or more than ``max_files``."""
-    uris = frame.inputFiles()
-    if not 0 < len(uris) <= max_files:
-        return math.inf
-    return sum(files.file_size(frame.sparkSession, uri) for uri in uris)
+    return _salted_join(left.hint("merge"), right, key, how, split_left, split_right)
 
 
 def _salted_join(

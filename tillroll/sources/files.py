@@ -19,10 +19,10 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named the way ``DataFrame.inputFiles`` names it."""
-    system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    return system.getFileStatus(location).getLen()
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.products import first_origin
-from tillroll.operators.labels import item_labels, latest_decisions
+from tillroll.operators.labels import item_catalog, latest_decisions
 from tillroll.operators.quantiles import price_fences, price_outliers
 from tillroll.operators.receipts import explode_line_items
 from tillroll.operators.relational import drop_incomplete
@@ -37,7 +37,7 @@ def queue_new_names(bodies: DataFrame, vectors: DataFrame, queue: PartitionedTab
 def categorize_lines(bodies: DataFrame, check_lines: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
     """Append every arriving item with its name's decided category, or else its most frequent one."""
     decided = latest_decisions(updates).selectExpr("item", "item_type AS decision")
-    usual = item_labels(check_lines.selectExpr("name AS item", "category AS item_type"))
+    usual = item_catalog(check_lines.selectExpr("name AS item", "category AS item_type"))
     known = checkpoint(decided.join(usual, "item", "full"))
     choices = {"decision": F.col("decision"), "name": F.col("item_type")}
     items = explode_line_items(bodies, keep_empty=False).select("body_id", "line_no", "receipt_key", "item")
