@@ -35,7 +35,7 @@ def lopsided(spark):
 def test_lookup_join_equals_a_plain_join_and_splits_the_hot_key(spark, as_if_large, lopsided, how):
     lookup = spark.range(0, 500).selectExpr("nullif(id, 1) AS key", "-id AS value")
     joined = lookup_join(lopsided, lookup, "key", how)
-    assert list(hot_keys(lopsided, "key")) == [0]
+    assert list(hot_keys(lopsided, "key")) == [0, None]
     assert_rows(joined, rows_of(lopsided.join(lookup, "key", how)))
     assert largest_partition_share(joined) < 0.5
 

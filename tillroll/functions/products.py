@@ -24,16 +24,18 @@ def head_word(column: str) -> Column:
 
 
 def list_length(column: str) -> Column:
-    """The length of a list as a bigint, with a null list counting as empty."""
+    """The length of a list as a bigint, with a null list counting as empty.
+
+    For a list of structs, name one small field, such as ``line_items.price``; only that is then read.
+    """
     return F.coalesce(F.array_size(column), F.lit(0)).cast("bigint")
 
 
 def basket_amount(column: str = "line_items") -> Column:
     """Price times quantity, summed over the items that have both; 0 if none do."""
-    amount = F.aggregate(
-        column, F.lit(0.0), lambda total, item: total + F.coalesce(item.price * item.quantity, F.lit(0.0))
-    )
-    return F.coalesce(amount, F.lit(0.0))
+    amounts = F.zip_with(f"{column}.price", f"{column}.quantity", lambda price, quantity: price * quantity)
+    total = F.aggregate(F.array_compact(amounts), F.lit(0.0), lambda so_far, amount: so_far + amount)
+    return F.coalesce(total, F.lit(0.0))
 
 
 def basket_digest(column: str = "line_items") -> Column:

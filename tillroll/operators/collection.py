@@ -33,7 +33,7 @@ def page_counts() -> list[Column]:
     """The aggregates ``total_pages`` and ``total_receipts`` over pages; a null list counts as empty."""
     return [
         F.count("*").alias("total_pages"),
-        F.coalesce(F.sum(list_length("receipts")), F.lit(0)).alias("total_receipts"),
+        F.coalesce(F.sum(list_length("receipts.brand_id")), F.lit(0)).alias("total_receipts"),
     ]
 
 

@@ -18,19 +18,21 @@ LISTING_RECENCY = ("fetched_at", "page_id", "position")
 BODY_RECENCY = ("fetched_at", "body_id")
 
 
-def flatten_receipts(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per listing, with its page and its ``position`` on it.
+def flatten_receipts(pages: DataFrame, *fields: str, keep_empty: bool = False) -> DataFrame:
+    """One row per listing: its page, its ``position`` on it, and the named ``fields`` or else all of them.
 
+    Spark does not prune struct fields through an explode, so naming them is what keeps the scan narrow.
     With ``keep_empty`` a page without listings gives one row whose listing fields are null.
     """
+    listings = F.arrays_zip(*(f"receipts.{name}" for name in fields)) if fields else F.col("receipts")
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    listed = pages.select("page_id", "run_id", "fetched_at", explode("receipts").alias("position", "listing"))
+    listed = pages.select("page_id", "run_id", "fetched_at", explode(listings).alias("position", "listing"))
     return listed.select("page_id", "run_id", "fetched_at", "position", "listing.*")
 
 
-def keyed_listings(pages: DataFrame) -> DataFrame:
-    """The listings that name a receipt."""
-    return drop_incomplete(flatten_receipts(pages), ["receipt_key"])
+def keyed_listings(pages: DataFrame, *fields: str) -> DataFrame:
+    """The listings that name a receipt, with ``receipt_key`` and the named further ``fields``."""
+    return drop_incomplete(flatten_receipts(pages, "receipt_key", *fields), ["receipt_key"])
 
 
 def receipt_keys(pages: DataFrame) -> DataFrame:
@@ -51,8 +53,7 @@ def latest_bodies(bodies: DataFrame) -> DataFrame:
 
 def current_receipts(pages: DataFrame, *fields: str) -> DataFrame:
     """One row per ``receipt_key`` with the given fields of its latest listing; only they are shuffled."""
-    listings = flatten_receipts(pages).select("receipt_key", *LISTING_RECENCY, *fields)
-    return latest_listings(listings).drop(*LISTING_RECENCY)
+    return latest_listings(keyed_listings(pages, *fields).drop("run_id")).drop(*LISTING_RECENCY)
 
 
 def join_brands(listings: DataFrame, brands: DataFrame, how: str = "inner") -> DataFrame:
@@ -93,9 +94,16 @@ def scraped_lines(listings: DataFrame, brands: DataFrame, bodies: DataFrame) ->
     )
 
 
+def without_amounts(bodies: DataFrame) -> DataFrame:
+    """The bodies with null prices and quantities, so that work on names alone does not read those."""
+    no_amount = "CAST(NULL AS double)"
+    items = f"transform(line_items.name, name -> struct(name, {no_amount} AS price, {no_amount} AS quantity))"
+    return bodies.withColumn("line_items", F.expr(items))
+
+
 def normalize_scraped(pages: DataFrame, bodies: DataFrame) -> DataFrame:
     """Purchase lines of both logs as they stand: two listings and three bodies give each line six times."""
-    return scraped_lines(flatten_receipts(pages), brand_dimension(pages), bodies)
+    return scraped_lines(keyed_listings(pages, "brand_id", "created_date"), brand_dimension(pages), bodies)
 
 
 def current_scraped_lines(pages: DataFrame, bodies: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.sizes import input_bytes
+from tillroll.sources.sizes import input_bytes, input_file_count
 
 # For each hot key, the number of lanes that its rows are dealt out over.
 Lanes = Mapping[Any, int]
@@ -43,7 +43,7 @@ def is_small(frame: DataFrame) -> bool:
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Before expensive per-row work, spread an input whose few files would leave most cores idle."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    is_narrow = input_bytes(frame) < cores // 2 * _ROW_GROUP_BYTES and len(frame.inputFiles()) <= cores // 2
+    is_narrow = input_bytes(frame) < cores // 2 * _ROW_GROUP_BYTES and input_file_count(frame) <= cores // 2
     return frame.repartition(cores) if is_narrow else frame
 
 
@@ -57,13 +57,15 @@ def hot_keys(frame: DataFrame, key: str) -> Lanes:
         return {}
     probe = frame.select(key).sample(PROBE_FRACTION, seed=0)
     counts = probe.rollup(key).agg((F.count("*") / PROBE_FRACTION).alias("_rows"))
-    heavy = counts.where(f"_rows >= {HOT_KEY_ROWS}").orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()
-    # The largest count is the total that the rollup adds.
-    fair_share = heavy[0]["_rows"] / shuffle_width(frame.sparkSession) if heavy else math.inf
+    heavy = counts.where(F.col("_rows") >= HOT_KEY_ROWS).orderBy(F.desc("_rows"), key).take(MAX_HOT_KEYS + 1)
+    if not heavy:
+        return {}
+    # The first row is the total that the rollup adds.
+    fair_share = heavy[0]["_rows"] / shuffle_width(frame.sparkSession)
     return {
         value: 2 ** math.ceil(math.log2(_LANES_PER_PARTITION * rows / fair_share))
-        for value, rows in heavy
-        if value is not None and rows >= fair_share / 2
+        for value, rows in heavy[1:]
+        if rows >= fair_share / 2
     }
 
 
@@ -95,41 +97,42 @@ def _salted_join(
     left: DataFrame, right: DataFrame, key: str, how: str, split_left: Lanes, split_right: Lanes
 ) -> DataFrame:
     """Deal the rows of a split key out over lanes, and copy their partners into every lane."""
-    right = right.where(F.col(key).isNotNull())
-    keeps_null_keys = how in ("left", "left_anti") and left.schema[key].nullable
-    if not split_left and not split_right and (not keeps_null_keys or is_small(left)):
+    # Null matches nothing, so it needs splitting only where rows without a partner are kept.
+    right, split_right = right.where(F.col(key).isNotNull()), _without_null(split_right)
+    if how in ("inner", "left_semi"):
+        left, split_left = left.where(F.col(key).isNotNull()), _without_null(split_left)
+    if not split_left and not split_right:
         return left.join(right, key, how)
-    left = left.withColumn(_LANE, _own_lane(left, key, split_left))
-    right = right.withColumns({_LANE: _own_lane(right, key, split_right), _MATCHED: F.lit(True)})
-    joined = _in_every_lane(left, key, split_right).join(
-        _in_every_lane(right, key, split_left), [key, _LANE], how
-    )
+
+    right = _in_lanes(right, key, split_right, split_left).withColumn(_MATCHED, F.lit(True))
+    joined = _in_lanes(left, key, split_left, split_right).join(right, [key, _LANE], how)
     if how == "left" and split_right:
         # These keys do have partners, so a copy that found none only landed in an empty lane.
-        joined = joined.where(F.col(_MATCHED) | F.col(key).isNull() | ~F.col(key).isin(*split_right))
+        joined = joined.where(F.col(_MATCHED) | (_lane_count(key, split_right) == 1))
     return joined.drop(_LANE, _MATCHED)
 
 
-def _own_lane(frame: DataFrame, key: str, split: Lanes) -> Column:
-    """Lane 0 for ordinary keys; any lane for split keys and for null, which matches nothing anyway.
+def _without_null(lanes: Lanes) -> Lanes:
+    return {value: count for value, count in lanes.items() if value is not None}
 
-    The lane depends on a row's values and input partition but not on row order, so a retried task deals
-    the same lanes, and identical rows from different partitions still part ways.
-    """
-    draw = F.hash(F.spark_partition_id(), *frame.columns)
-    return F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, _lane_count(key, split)))
 
+def _in_lanes(frame: DataFrame, key: str, split: Lanes, copied: Lanes) -> DataFrame:
+    """Put a row of a split key in one of its lanes, a row of a copied key in all, and other rows in lane 0.
 
-def _in_every_lane(frame: DataFrame, key: str, copied: Lanes) -> DataFrame:
+    A row's lane follows from its input partition alone. A retried task therefore deals the same lanes,
+    identical rows still part ways, and no further column has to be read.
+    """
+    lane = F.spark_partition_id() % _lane_count(key, split) if split else F.lit(0)
+    placed = frame.withColumn(_LANE, lane)
     if not copied:
-        return frame
-    return frame.withColumn(_LANE, F.explode(F.sequence(_LANE, F.col(_LANE) + _lane_count(key, copied) - 1)))
+        return placed
+    return placed.withColumn(_LANE, F.explode_outer(F.sequence(_LANE, F.col(_LANE) + _lane_count(key, copied) - 1)))
 
 
 def _lane_count(key: str, lanes: Lanes) -> Column:
-    """Counts are powers of two, so a few set lookups cover any number of keys."""
+    """The number of lanes of a row's key. Counts are powers of two, so a few set lookups cover all keys."""
     tiers = (
         F.when(F.col(key).isin(*(value for value in lanes if lanes[value] == count)), count)
         for count in sorted(set(lanes.values()))
     )
-    return F.coalesce(*tiers, F.lit(1)).cast("bigint")
+    return F.coalesce(F.when(F.col(key).isNull(), lanes.get(None)), *tiers, F.lit(1))

@@ -30,9 +30,8 @@ def monthly_category_spend(lines: DataFrame) -> DataFrame:
 
 def brand_basket_summary(pages: DataFrame, bodies: DataFrame) -> DataFrame:
     """Per brand: its baskets, their size and their total, each receipt counted once."""
-    summaries = bodies.select(
-        "receipt_key", *BODY_RECENCY, list_length("line_items").alias("size"), basket_amount().alias("amount")
-    )
+    size, amount = list_length("line_items.price").alias("size"), basket_amount().alias("amount")
+    summaries = bodies.select("receipt_key", *BODY_RECENCY, size, amount)
     baskets = current_receipts(pages, "brand_id").join(latest_bodies(summaries), "receipt_key")
     totals = baskets.groupBy("brand_id").agg(
         F.count("*").alias("basket_count"),

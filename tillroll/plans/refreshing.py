@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.brands import brand_sightings, canonical_brands
-from tillroll.operators.receipts import (
-    LISTING_RECENCY,
-    keyed_listings,
-    latest_bodies,
-    latest_listings,
-    scraped_lines,
-)
+from tillroll.operators.receipts import keyed_listings, latest_bodies, latest_listings, scraped_lines
 from tillroll.operators.relational import drop_incomplete, union_sources
 from tillroll.operators.skew import lookup_join
 from tillroll.plans.merging import fold_into, replace_keys
@@ -36,7 +30,7 @@ class ScrapedLines:
 
         Loading the same rows again changes nothing, so a load that stopped is simply repeated.
         """
-        listings = keyed_listings(pages).select("receipt_key", *LISTING_RECENCY, "brand_id", "created_date")
+        listings = keyed_listings(pages, "brand_id", "created_date").drop("run_id")
         (brands, changed_brands), all_listings, _ = side_by_side(
             self.spark,
             lambda: self._brands_with(pages),

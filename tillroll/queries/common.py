@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.encoders.trigrams import TrigramEncoder
 from tillroll.functions.products import known_category
+from tillroll.operators.receipts import without_amounts
 from tillroll.operators.unify import purchase_lines
 from tillroll.plans.unifying import stage_checks, stage_scraped, stage_unified
 from tillroll.session import side_by_side
@@ -53,6 +54,12 @@ def all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_lines(*raw_tables(spark, data_dir))
 
 
+def name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`all_lines` without prices and quantities, which are then not read from the bodies either."""
+    pages, bodies, headers, lines = raw_tables(spark, data_dir)
+    return purchase_lines(pages, without_amounts(bodies), headers, lines).drop("item_price", "item_quantity")
+
+
 def source_stages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The stored purchase lines of the scraped source and of the checks."""
     return side_by_side(

@@ -7,7 +7,7 @@ from tillroll.operators import audits, profiling, quantiles
 from tillroll.operators.relational import drop_incomplete, sentinel_to_null
 from tillroll.operators.unify import both_sources
 from tillroll.plans.unifying import audit_unmatched
-from tillroll.queries.common import all_lines, check_tables, new_table, raw_tables, scraped_logs
+from tillroll.queries.common import all_lines, check_tables, name_lines, new_table, raw_tables, scraped_logs
 from tillroll.sources.inputs import read_input, read_inputs
 
 
@@ -39,13 +39,14 @@ def item_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartile fences of each raw source's prices and quantities without shuffling them."""
     bodies, lines = read_inputs(spark, data_dir, "fiscal_docs", "check_lines")
-    sources = bodies.select(F.inline("line_items")), lines.withColumnRenamed("item_count", "quantity")
+    scraped = bodies.select(F.inline(F.arrays_zip("line_items.price", "line_items.quantity")))
+    sources = scraped, lines.withColumnRenamed("item_count", "quantity")
     return both_sources(*(quantiles.approx_iqr_outliers(items, ["price", "quantity"]) for items in sources))
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the lines and names that each source gives, how many are labelled, and how far they overlap."""
-    return profiling.source_coverage(all_lines(spark, data_dir))
+    return profiling.source_coverage(name_lines(spark, data_dir))
 
 
 def scrape_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tillroll.operators import baskets, profiling, spending
 from tillroll.operators.checks import normalize_checks
 from tillroll.operators.receipts import current_scraped_lines
 from tillroll.operators.unify import both_sources, sold_names
-from tillroll.queries.common import all_lines, check_tables, scraped_logs
+from tillroll.queries.common import check_tables, name_lines, scraped_logs
 from tillroll.sources.inputs import read_input, read_inputs
 
 
@@ -22,7 +22,7 @@ def frequent_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_names_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many never-seen names each month brings, which is the recurring encoding work."""
-    return profiling.new_names_by_month(all_lines(spark, data_dir))
+    return profiling.new_names_by_month(name_lines(spark, data_dir))
 
 
 def monthly_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:

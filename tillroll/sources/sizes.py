@@ -21,6 +21,11 @@ def input_bytes(frame: DataFrame) -> float:
     return sum(_source_bytes(frame.sparkSession, sources.apply(index)) for index in range(sources.size()))
 
 
+def input_file_count(frame: DataFrame) -> int:
+    """The number of files that a DataFrame reads, without fetching their names."""
+    return len(frame._jdf.inputFiles())
+
+
 def _source_bytes(spark: SparkSession, source: JavaObject) -> float:
     kind = source.nodeName()
     if kind in ("LogicalRelation", "LocalRelation", "Range"):

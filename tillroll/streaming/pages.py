@@ -47,7 +47,7 @@ def upsert_receipts(pages: DataFrame, table: PartitionedTable) -> DataFrame:
     A late page is counted, but does not overwrite what was fetched after it.
     """
     fields = ("brand_id", "created_date", "inn", "kkt_owner")
-    sightings = keyed_listings(pages).select(
+    sightings = keyed_listings(pages, *fields).select(
         "receipt_key",
         *fields,
         F.col("fetched_at").alias("first_seen"),
@@ -90,7 +90,8 @@ def daily_brand_receipts(pages: DataFrame, counted: PartitionedTable, counts: Pa
     nothing, and a batch that stopped between the two writes finds its own receipts again.
     """
     group = ["purchase_day", "brand_id"]
-    dated = keyed_listings(pages).withColumn("purchase_day", parse_time("created_date").cast("date"))
+    purchase_day = parse_time("created_date").cast("date")
+    dated = keyed_listings(pages, "brand_id", "created_date").withColumn("purchase_day", purchase_day)
     listings = drop_incomplete(dated, ["purchase_day"]).select(*group, "receipt_key")
 
     def add_up(rows: DataFrame) -> DataFrame:
