@@ -55,6 +55,15 @@ def test_row_index_splits_a_mass_of_identical_rows(spark, as_if_large, lopsided)
     assert largest_partition_share(numbered) < 0.5
 
 
+def test_numbers_and_salted_joins_are_unchanged_after_losing_all_shuffle_output(spark, as_if_large, lopsided):
+    joined = lookup_join(row_index(lopsided, ["key"], "n"), spark.range(500).toDF("key"), "key", "left")
+    before = sorted(joined.collect(), key=lambda row: row.n)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(joined.collect(), key=lambda row: row.n) == before
+    assert [row.n for row in before] == list(range(2000))
+
+
 def test_stored_rows_are_numbered_one_table_after_the_other(spark, tmp_path):
     scans = [parquet_stage(spark.range(0, size, 1, 3), str(tmp_path), f"t{size}") for size in (7, 0, 11)]
     numbers = [sorted(n for n, _ in rows_of(part)) for part in stored_row_index(scans, "n")]

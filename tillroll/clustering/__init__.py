@@ -2,4 +2,12 @@
 
 Everything here works on *points*: DataFrames with a unique bigint ``id`` and a fixed-width ``vector``.
 Spark partitions and shuffles the points; NumPy does the arithmetic on one bounded block at a time.
+
+In reading order:
+
+* ``centres``, ``cells``, ``neighbors``: k-means, the spatial partition, and the neighbour search on it.
+* ``pca``, ``graph``, ``layout``: the start, the weighted graph and the optimisation of UMAP.
+* ``reachability`` (with ``anchors``, ``basins``, ``bridges``, ``spanning``): the spanning tree of HDBSCAN.
+* ``density`` (with ``condensing``): the cluster hierarchy and the selection of clusters.
+* ``categories``, ``placement``: votes on the results, and new points in an existing layout.
 """

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.clustering import condensing
@@ -25,6 +25,8 @@ MIN_CLUSTER_SIZE = 50
 # A branch with more stretches than this is walked in several pieces, one after the other.
 STRETCHES_PER_TASK = 500_000
 
+_BRANCH = ("tier", "branch")
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -124,7 +126,7 @@ def _events(tree: ReachabilityTree) -> DataFrame:
     starts = marks.where(F.col("tier").isNotNull()).withColumn("start", F.col("level"))
     events = arrivals.withColumn("one", F.lit(1)).unionByName(starts, allowMissingColumns=True)
     so_far = {"floor": ("max", "start"), "arrival": ("sum", "one")}
-    ordered = running(events, ["tier", "branch"], ["level", F.asc_nulls_first("id")], so_far)
+    ordered = running(events, _BRANCH, ["level", F.asc_nulls_first("id")], so_far)
     return ordered.withColumn("node", _node(F.col("tier"), F.col("branch"), F.col("floor"))).drop("one", "start")
 
 
@@ -137,24 +139,28 @@ def _stretches(events: DataFrame, max_cluster_size: int, summit_tier: int) -> Da
     level = F.when(F.col("id").isNotNull(), F.col("level"))
     early = F.col("arrival") <= max_cluster_size
     density = F.when(F.col("id").isNotNull() & ~early, 1 / F.greatest("level", F.lit(condensing.MIN_LEVEL)))
-    summed = events.groupBy("tier", "branch", "floor", "node").agg(
+    summed = events.groupBy(*_BRANCH, "floor", "node").agg(
         F.count("id").alias("arrivals"),
         F.min("id").alias("first_id"),
         F.sort_array(F.collect_list(F.when(early, level))).alias("early_levels"),
         F.coalesce(F.sum(density), F.lit(0.0)).alias("late_density"),
-        F.max("host").alias("host"),
+        F.max("host").alias("named"),
+    )
+    placed = running(
+        summed.withColumn("one", F.lit(1)), _BRANCH, ["floor"], {"place": ("sum", "one")}, {"host": ("max", "named")}
     )
-    upwards = Window.partitionBy("tier", "branch").orderBy("floor")
-    host, in_summit = F.first("host").over(upwards), F.col("tier") >= summit_tier
-    piece = F.when(in_summit, 0).otherwise(F.floor(F.row_number().over(upwards) / STRETCHES_PER_TASK))
-    return summed.withColumns(
+    above = placed.selectExpr(*_BRANCH, "place - 1 AS place", "floor AS next_floor", "node AS next_node")
+    host, in_summit = F.col("host"), F.col("tier") >= summit_tier
+    piece = F.when(in_summit, 0).otherwise(F.floor(F.col("place") / STRETCHES_PER_TASK))
+    linked = placed.join(above, [*_BRANCH, "place"], "left").withColumns(
         {
-            "ceiling": F.coalesce(F.lead("floor").over(upwards), host.exit),
-            "parent": F.coalesce(F.lead("node").over(upwards), _node(host.tier, host.branch, host.exit)),
+            "ceiling": F.coalesce("next_floor", host.exit),
+            "parent": F.coalesce("next_node", _node(host.tier, host.branch, host.exit)),
             "wave": F.array(F.least("tier", F.lit(summit_tier)), piece),
             "region": F.when(~in_summit, F.col("branch")),
         }
-    ).drop("host", "branch")
+    )
+    return linked.drop("branch", "host", "named", "one", "place", "next_floor", "next_node")
 
 
 def _waves(stretches: DataFrame, summit_tier: int) -> list[DataFrame]:

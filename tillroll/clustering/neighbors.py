@@ -96,34 +96,36 @@ class _Search:
                 distinct = ids[rows] != other_ids[columns]
                 rows, columns = rows[distinct], columns[distinct]
             distances = arrays.paired_distances(vectors.take(rows, axis=0), others.take(columns, axis=0))
-            best = np.lexsort((distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
+            # The sort is stable and residents are in order of id, which settles ties.
+            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            best = np.lexsort((distances, rows))[places < self.k]
             found.append((rows[best], distances[best], other_ids[columns[best]]))
         return [np.concatenate(part) for part in zip(*found)]
 
     def at_home(self, seekers: pa.Table, residents: pa.Table, cells: Cells) -> pa.Table:
         """Search one block of the seekers' own cell, and list the cells that each still has to visit."""
         count, home = len(seekers), seekers["cell"][0].as_py()
-        whole_cell = block_counts(cells.sizes)[home] == 1
-        bounds = np.full(count, np.inf)
+        # Before any search, a cell with more than k residents already bounds how far neighbours can be.
+        far_sides = arrays.paired_distances(cells.pivots, cells.pivots[home]) + cells.radii
+        bounds = seekers["offset"].to_numpy() + far_sides[cells.sizes > self.k].min(initial=np.inf)
         rows, distances, ids = self.nearest(seekers, residents, bounds)
         found = np.bincount(rows, minlength=count)
         complete = found == self.k
         bounds[complete] = distances[np.cumsum(found)[complete] - 1]
 
-        # Any cell with enough residents bounds the search too, which helps where the home cell has too few.
-        far_sides = arrays.paired_distances(cells.pivots, cells.pivots[home]) + cells.radii
-        fallback = seekers["offset"].to_numpy() + far_sides[cells.sizes > self.k].min(initial=np.inf)
-        bounds = np.minimum(bounds, fallback)
-        wall_bounds = np.where(complete, self.reach * bounds, bounds)
         unseen = cells.sizes > 0
-        unseen[home] = not whole_cell
-        visits = []
+        if block_counts(cells.sizes)[home] == 1:
+            unseen[home] = False
+        else:
+            # The block was only a sample. The whole cell will be visited, and these neighbours found again.
+            rows, distances, ids = rows[:0], distances[:0], ids[:0]
+
+        # A seeker that still lacks neighbours always searches exactly, so that it gets its full number.
+        wall_bounds, visits = np.where(complete, self.reach * bounds, bounds), []
         for chunk, to_pivots, to_walls in cells.separations(arrays.to_matrix(seekers["vector"]), home):
             within = (to_walls <= wall_bounds[chunk, None]) & (to_pivots - cells.radii <= bounds[chunk, None])
             visits.append(arrays.to_lists(len(within), *np.nonzero(within & unseen)))
-
-        kept = slice(None if whole_cell else 0)
-        neighbors = arrays.to_neighbor_lists(count, rows[kept], distances[kept], ids[kept])
+        neighbors = arrays.to_neighbor_lists(count, rows, distances, ids)
         return arrays.with_columns(seekers, neighbors=neighbors, bound=bounds, visits=pa.concat_arrays(visits))
 
     def abroad(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:

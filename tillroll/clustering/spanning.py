@@ -75,18 +75,26 @@ def local_roots(parents: np.ndarray) -> np.ndarray:
 
 
 def _local_steps(ends: np.ndarray, vertex_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For edges sorted by weight, tier by tier: each vertex's branch and the edge it takes, or -1 if none."""
+    """Borůvka's steps inside a task. ``ends`` has two rows, and a column for each edge by rising weight.
+
+    Yields, tier by tier, the branch of every vertex and the edge which that branch takes, or -1 if none.
+    """
     vertices = branches = np.arange(vertex_count)
-    live = np.arange(ends.shape[1])
-    while len(live := live[branches[ends[0, live]] != branches[ends[1, live]]]):
-        picks = np.full(vertex_count, ends.shape[1])
+    edge_count = ends.shape[1]
+    crossing = np.flatnonzero(ends[0] != ends[1])
+    while len(crossing):
+        picks = np.full(vertex_count, edge_count)
         for side in ends:
-            np.minimum.at(picks, branches[side[live]], live)
-        picks[picks == ends.shape[1]] = -1
+            np.minimum.at(picks, branches[side[crossing]], crossing)
+        picks[picks == edge_count] = -1
         yield branches, picks[branches]
-        parents = np.where(picks >= 0, branches[ends[:, picks]].sum(axis=0) - vertices, vertices)
+
+        # A branch points to the other end of its edge. Of two that point at each other, the smaller is a root.
+        one, other = branches[ends[:, picks]]
+        parents = np.where(picks < 0, vertices, np.where(one == vertices, other, one))
         parents = np.where(parents[parents] == vertices, np.minimum(parents, vertices), parents)
         branches = local_roots(parents)[branches]
+        crossing = crossing[branches[ends[0, crossing]] != branches[ends[1, crossing]]]
     yield branches, np.full(vertex_count, -1)
 
 
@@ -96,24 +104,33 @@ def _finish(edges: DataFrame, first_tier: int) -> DataFrame:
     def finish(table: pa.Table) -> pa.Table:
         table = table.sort_by([(name, "ascending") for name in EDGE])
         vertices, ends = np.unique(np.stack(arrays.numbers(table, "a", "b")), return_inverse=True)
+        # Both have a row per vertex and a column per tier.
         branches, picks = (np.column_stack(part) for part in zip(*_local_steps(ends, len(vertices))))
-        exits = np.append(table["weight"].to_numpy(), np.inf)[picks]
-        passed = np.maximum.accumulate(np.insert(exits[:, :-1], 0, -np.inf, axis=1), axis=1)
-        rows, tiers = np.nonzero(exits > passed)
-        steps = [(tiers + first_tier).astype(np.int32), vertices[branches[rows, tiers]], exits[rows, tiers]]
-        chains = arrays.to_lists(len(vertices), rows, pa.StructArray.from_arrays(steps, ["tier", "branch", "exit"]))
+        exits = np.where(picks >= 0, table["weight"].to_numpy()[picks], np.inf)
 
         taken = np.unique(picks[picks >= 0])
         taken = taken[np.argsort(ends[0, taken])]
         tree = table.select(EDGE).take(taken).to_struct_array().combine_chunks()
         return pa.table(
-            {"vertex": vertices, "chain": chains, "edges": arrays.to_lists(len(vertices), ends[0, taken], tree)}
+            {
+                "vertex": vertices,
+                "chain": _local_chains(vertices[branches], exits, first_tier),
+                "edges": arrays.to_lists(len(vertices), ends[0, taken], tree),
+            }
         )
 
     schema = f"vertex bigint, chain {CHAIN}, edges array<struct<weight double, low_id bigint, high_id bigint>>"
     return edges.withColumn("summit", F.lit(True)).groupBy("summit").applyInArrow(finish, schema)
 
 
+def _local_chains(branches: np.ndarray, exits: np.ndarray, first_tier: int) -> pa.Array:
+    """A ``CHAIN`` per row. A branch is left out if the vertex only joins it at or above its exit."""
+    joins_at = np.maximum.accumulate(np.insert(exits[:, :-1], 0, -np.inf, axis=1), axis=1)
+    rows, tiers = np.nonzero(exits > joins_at)
+    fields = [(tiers + first_tier).astype(np.int32), branches[rows, tiers], exits[rows, tiers]]
+    return arrays.to_lists(len(branches), rows, pa.StructArray.from_arrays(fields, ["tier", "branch", "exit"]))
+
+
 def _lightest_per_pair(edges: DataFrame) -> DataFrame:
     pairs = edges.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return pairs.agg(F.min(F.struct(*EDGE)).alias("edge")).select("a", "b", "edge.*")
