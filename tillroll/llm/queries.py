@@ -1,15 +1,24 @@
 """Each operator as a function of ``(spark, data_dir)`` over a folder of Parquet tables."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.decontamination import find_contamination
+from tillroll.llm.html_extraction import extract_main_text
 from tillroll.llm.licenses import scan_licenses
+from tillroll.llm.line_dedup import dedup_lines
 from tillroll.llm.mixing import mix_rates
 from tillroll.llm.quality_model import score_quality, text_features, train_quality_model
 from tillroll.llm.quality_rules import BASE_RULES, judge_documents
+from tillroll.llm.repeats import remove_repeats
 from tillroll.llm.simhash import simhash_groups
 from tillroll.operators.ordering import row_index
 
+# What ``quality_verdicts`` returns, stated independently for DuckDB.
+QUALITY_VERDICTS_SQL = (files("tillroll.llm") / "sql" / "quality_verdicts.sql").read_text(encoding="utf-8")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
@@ -56,6 +65,39 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(features, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), min_length=400)
+    spans, digest = F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", spans, digest)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that an earlier line equals or nearly equals."""
+    return dedup_lines(read_table(spark, data_dir, "documents"), threshold=0.8, shingle_chars=9)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, which ones, and the greatest overlap with one."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_contamination(documents, read_table(spark, data_dir, "benchmark"))
+    leaks = found.groupBy("doc_id").agg(F.collect_set("item_id").alias("items"), F.max("overlap").alias("overlap"))
+    items = F.coalesce("items", F.array())
+    return documents.select("doc_id").join(leaks, "doc_id", "left").select(
+        "doc_id",
+        (F.size(items) > 0).alias("contaminated"),
+        F.size(items).cast("bigint").alias("n_items"),
+        _listed(items).alias("item_ids"),
+        F.coalesce("overlap", F.lit(0.0)).alias("overlap"),
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses in each document. ``score`` is 1 with an accepted template, 0.5 with a mere mention, else 0."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))

@@ -31,7 +31,7 @@ class Words:
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         data = b"\n".join([*texts.to_pylist(), b""])
         self.data, self.separators = data.lower() if lower_ascii else data, separators
-        self.text_starts = offsets(pc.binary_length(texts).to_numpy() + 1)
+        self.text_starts = offsets(byte_lengths(texts) + 1)
         inside = np.frombuffer(self.data.translate(bytes(byte not in separators for byte in range(256))), bool)
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         self.starts, self.ends = edges[0::2], edges[1::2]
@@ -41,9 +41,7 @@ class Words:
 
     def as_array(self) -> pa.Array:
         """All words as one binary array."""
-        bounds, letters = offsets(self.ends - self.starts), self.data.translate(None, self.separators)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(letters)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+        return binary_array(self.data.translate(None, self.separators), self.ends - self.starts)
 
     def codes(self) -> np.ndarray:
         """Small numbers that are equal exactly where the words are."""
@@ -58,6 +56,17 @@ class Words:
         return np.bincount(self.rows[chosen], minlength=len(self.counts))
 
 
+def byte_lengths(values: pa.Array) -> np.ndarray:
+    """The bytes in each string or binary value; 0 for null."""
+    return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+
+
+def binary_array(data: bytes | np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Cut a buffer into values of the given numbers of bytes."""
+    buffers = [None, pa.py_buffer(offsets(lengths)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
 def dense_codes(values: pa.Array | np.ndarray) -> np.ndarray:
     """Number the distinct values from 0, in order of first appearance."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
@@ -83,10 +92,10 @@ def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = stop
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of a string or binary column."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of a string or binary column."""
     for batch in batches:
-        for rows in cuts(pc.binary_length(batch[column]).fill_null(0).to_numpy(), SLICE_BYTES):
+        for rows in cuts(byte_lengths(batch[column]), limit):
             yield batch[rows]
 
 
