@@ -112,7 +112,8 @@ def _index(batches: Iterator[pa.RecordBatch], window: int, folder: str | None) -
         first_runs = np.searchsorted(edges[0::2], bounds)
         run_counts = np.diff(first_runs)[kinds]
         rows, runs = np.repeat(np.arange(len(batch)), run_counts), ranges(first_runs[kinds], run_counts)
-        starts, counts = edges[2 * runs] - bounds[kinds[rows]], edges[2 * runs + 1] - edges[2 * runs]
+        starts = (batch["start"].to_numpy() - bounds[kinds])[rows] + edges[2 * runs]
+        counts = edges[2 * runs + 1] - edges[2 * runs]
         yield pa.record_batch(
             {"id": batch["id"].take(rows), "start": starts.astype(np.int32), "windows": counts.astype(np.int32)}
         )
