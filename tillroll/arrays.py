@@ -1,6 +1,6 @@
 """Moving vectors and neighbour lists between Arrow and NumPy inside a task, and distances between them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,27 @@ def to_neighbor_lists(row_count: int, rows: np.ndarray, distances: np.ndarray, i
     return to_lists(row_count, rows, pa.StructArray.from_arrays([distances, ids], ["distance", "id"]))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by an integer ``key``, in batches that never split a key. Groups must be bounded."""
+    open_group = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*open_group, batch])
+        keys = batch[key].to_numpy()
+        closed = int(np.searchsorted(keys, keys[-1]))
+        open_group = [batch[closed:]]
+        if closed:
+            yield batch[:closed]
+    yield from open_group
+
+
+def group_mates(keys: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """For each gap from 1 on, the rows that share their key with the row so far ahead, given sorted integer keys."""
+    padded, rows, gap = np.append(keys, ~keys[-1]), np.arange(len(keys)), 1
+    while len(rows := rows[padded[rows + gap] == keys[rows]]):
+        yield rows, gap
+        gap += 1
+
+
 def locate(sorted_ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The position of each wanted id, and whether it is really there."""
     positions = np.minimum(np.searchsorted(sorted_ids, wanted), len(sorted_ids) - 1)
