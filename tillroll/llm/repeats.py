@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.arrays import schema_with, to_entries, to_lists
+from tillroll.arrays import schema_with, to_entries, to_lists, whole_groups
 from tillroll.llm.bwt import sorted_suffixes
 from tillroll.llm.documents import doc_key
 from tillroll.llm.fragments import cut_fragments, eight_bytes_from_each
 from tillroll.llm.steps import stored, stored_counting
-from tillroll.llm.words import binary_array, byte_lengths, cuts, dense_codes, offsets, ranges, slices, whole_groups
+from tillroll.llm.words import binary_array, byte_lengths, cuts, dense_codes, offsets, ranges, slices
 from tillroll.operators.skew import shuffle_width, use_all_cores
 from tillroll.sources.scratch import scratch_folder
 

@@ -18,11 +18,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.arrays import numbers
+from tillroll.arrays import group_mates, numbers, whole_groups
 from tillroll.llm.components import union_find, with_root
 from tillroll.llm.documents import doc_key, packed
 from tillroll.llm.steps import stored, stored_counting
-from tillroll.llm.words import Words, map_texts, offsets, ranges, whole_groups
+from tillroll.llm.words import Words, map_texts, offsets, ranges
 from tillroll.operators.ordering import long_array
 from tillroll.operators.skew import lookup_join
 
@@ -155,7 +155,7 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[p
         cells, starts, prints = numbers(batch, "cell", "start", "fingerprint")
         values, nodes = np.unique(prints, return_inverse=True)
         roots, bits = np.arange(len(values)), prints.view(np.uint64)
-        for left, gap in _cell_mates(cells):
+        for left, gap in group_mates(cells):
             left = left[roots[nodes[left]] != roots[nodes[left + gap]]]
             difference = bits[left] ^ bits[left + gap]
             for length, chain in zip(lengths, chains):
@@ -167,14 +167,6 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[p
         yield pa.record_batch({"a": values[linked], "b": values[roots[linked]]})
 
 
-def _cell_mates(cells: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """For each gap from 1 on, the rows that share their cell with the row so far ahead."""
-    padded, rows, gap = np.append(cells, ~cells[-1]), np.arange(len(cells)), 1
-    while len(rows := rows[padded[rows + gap] == cells[rows]]):
-        yield rows, gap
-        gap += 1
-
-
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     while (roots[left] != roots[right]).any():
         np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))

@@ -99,19 +99,6 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch[rows]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Rows that are sorted by an integer ``key``, in batches that never split a key. Groups must be bounded."""
-    open_group = []
-    for batch in filter(len, batches):
-        batch = pa.concat_batches([*open_group, batch])
-        keys = batch[key].to_numpy()
-        closed = int(np.searchsorted(keys, keys[-1]))
-        open_group = [batch[closed:]]
-        if closed:
-            yield batch[:closed]
-    yield from open_group
-
-
 def map_texts(frame: DataFrame, compute: Callable[[pa.Array], Columns], added: str) -> DataFrame:
     """Replace the column ``text`` by the columns declared in ``added``, computed from one slice at a time."""
     carried = frame.drop("text")
