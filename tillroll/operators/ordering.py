@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import hot_keys, is_small
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import as_parquet, checkpoint
 
 Order = Sequence[str | Column]
 # New columns by name, each as its kind (``sum``, ``min`` or ``max``) and the column that it aggregates.
@@ -105,7 +105,7 @@ def running(
     ordinary = _in_windows(stored.where(~group.isin(*hot)), by, order, so_far, overall)
     if not hot:
         return ordinary
-    return ordinary.unionByName(_in_slices(stored.where(group.isin(*hot)), by, order, so_far, overall))
+    return ordinary.unionByName(running_in_slices(stored.where(group.isin(*hot)), by, order, so_far, overall))
 
 
 def _in_windows(
@@ -119,9 +119,10 @@ def _in_windows(
     return frame.withColumns(columns)
 
 
-def _in_slices(
+def running_in_slices(
     frame: DataFrame, by: Sequence[str], order: Order, so_far: Aggregates, overall: Aggregates
 ) -> DataFrame:
+    """:func:`running` for groups that are known to be large: all are cut into range slices."""
     slices = checkpoint(_range_partitioned(frame, [*by, *order]).withColumn(_SLICE, F.spark_partition_id()))
     wanted = {**so_far, **overall}
     pieces = slices.groupBy(_SLICE, *by).agg(
@@ -132,10 +133,8 @@ def _in_slices(
     carries = _in_windows(pieces, by, [_SLICE], *of_pieces, until=-1).select(
         piece.alias("_piece"), F.struct(*wanted).alias("_carry")
     )
-    # There are no more pieces than slices and hot groups together.
-    joined = _in_windows(slices, [_SLICE, *by], order, so_far, {}).join(
-        F.broadcast(carries), piece == F.col("_piece")
-    )
+    # There are no more pieces than slices and groups together; stored, Spark broadcasts them if they are few.
+    joined = _in_windows(slices, [_SLICE, *by], order, so_far, {}).join(as_parquet(carries), piece == F.col("_piece"))
     return joined.select(
         *frame.columns,
         *(_COMBINE[kind](carry[name], F.col(name)).alias(name) for name, (kind, _) in so_far.items()),

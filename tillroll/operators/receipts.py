@@ -61,9 +61,12 @@ def join_brands(listings: DataFrame, brands: DataFrame, how: str = "inner") -> D
     return lookup_join(listings, brands.select("brand_id", "brand_name", "brand_type"), "brand_id", how)
 
 
-def join_fiscal(listings: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Attach ``line_items``. Listings without a body are lost, and repeats on either side multiply."""
-    return balanced_join(listings, bodies.select("receipt_key", "line_items"), "receipt_key")
+def join_fiscal(listings: DataFrame, bodies: DataFrame, listed_keys: DataFrame | None = None) -> DataFrame:
+    """Attach ``line_items``. Listings without a body are lost, and repeats on either side multiply.
+
+    Hot keys are looked for in ``listed_keys`` if given, such as the listings before any other join.
+    """
+    return balanced_join(listings, bodies.select("receipt_key", "line_items"), "receipt_key", left_keys=listed_keys)
 
 
 def explode_line_items(receipts: DataFrame, keep_empty: bool = True) -> DataFrame:
@@ -87,7 +90,7 @@ def scraped_lines(listings: DataFrame, brands: DataFrame, bodies: DataFrame) ->
     Times are parsed per listing and items are exploded last, so the joins move receipts and not lines.
     """
     timed = listings.select("receipt_key", "brand_id", parse_time("created_date").alias("timestamp"))
-    lines = explode_line_items(join_fiscal(join_brands(timed, brands), bodies))
+    lines = explode_line_items(join_fiscal(join_brands(timed, brands), bodies, listed_keys=listings))
     absent = {"item_type": F.lit(None).cast("string"), "total": F.lit(None).cast("double")}
     return lines.withColumns(absent).select(
         F.col("receipt_key").alias("source_key"), "line_no", *PURCHASE_COLUMNS

@@ -6,19 +6,19 @@ aggregation on its key. Most joins here are one or the other, so hot keys are sa
 
 import math
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.sizes import input_bytes, input_file_count
+from tillroll.sources.sizes import input_bytes, input_file_count, is_parquet_scan
 
 # For each hot key, the number of lanes that its rows are dealt out over.
 Lanes = Mapping[Any, int]
 
 # Inputs below this size are not searched for hot keys: one task gets through all of them in moments.
 SMALL_INPUT_BYTES = 8 << 20
-# A key is hot if it has this many rows and would fill half of an average shuffle partition by itself.
+# A key is hot if its join has this many rows and would fill half of an average shuffle partition by itself.
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.002
@@ -26,10 +26,20 @@ PROBE_FRACTION = 0.002
 # Lanes are hashed to partitions, so it takes several per partition to fill those evenly.
 _LANES_PER_PARTITION = 16
 _ROW_GROUP_BYTES = 128 << 20
-_LANE = "_lane"
+_LEFT_LANE, _RIGHT_LANE = "_left_lane", "_right_lane"
 _MATCHED = "_matched"
 
 
+class _Split(NamedTuple):
+    """How one side of a join is dealt out. It ``is_clumped`` if a single partition holds most of a hot key."""
+
+    lanes: Lanes
+    is_clumped: bool = False
+
+    def without_null(self) -> "_Split":
+        return self._replace(lanes={value: count for value, count in self.lanes.items() if value is not None})
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -51,22 +61,9 @@ def hot_keys(frame: DataFrame, key: str) -> Lanes:
     """The keys that are too heavy for one task, at most ``MAX_HOT_KEYS``, with the lanes that each needs.
 
     They are estimated from a sample, which only steers how work is split: a key that it misses is still
-    joined in full.
+    joined in full. Sampling a join runs that join, so probe the tables below it where possible.
     """
-    if is_small(frame):
-        return {}
-    probe = frame.select(key).sample(PROBE_FRACTION, seed=0)
-    counts = probe.rollup(key).agg((F.count("*") / PROBE_FRACTION).alias("_rows"))
-    heavy = counts.where(F.col("_rows") >= HOT_KEY_ROWS).orderBy(F.desc("_rows"), key).take(MAX_HOT_KEYS + 1)
-    if not heavy:
-        return {}
-    # The first row is the total that the rollup adds.
-    fair_share = heavy[0]["_rows"] / shuffle_width(frame.sparkSession)
-    return {
-        value: 2 ** math.ceil(math.log2(_LANES_PER_PARTITION * rows / fair_share))
-        for value, rows in heavy[1:]
-        if rows >= fair_share / 2
-    }
+    return _probe(key, frame)[0].lanes
 
 
 def lookup_join(
@@ -77,56 +74,107 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot`` where the hot keys are
     known already, or can be found in something cheaper to scan than ``facts``.
     """
-    return _salted_join(facts, lookup, key, how, hot_keys(facts, key) if hot is None else hot, {})
+    return _salted_join(facts, lookup, key, how, _probe(key, facts)[0] if hot is None else _Split(hot), _Split({}))
 
 
-def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left`` join in which a key may be hot on either side; its hotter side is split.
+def balanced_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", left_keys: DataFrame | None = None
+) -> DataFrame:
+    """An ``inner`` or ``left`` join in which a key may repeat on either side, or on both and so multiply.
 
     Both sides grow with the data, so neither is broadcast, however small its compressed files look.
+    ``left_keys`` is probed in place of ``left`` where it has the same keys and is cheaper to scan.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot split both sides of a {how} join")
-    left_hot, right_hot = hot_keys(left, key), hot_keys(right, key)
-    split_left = {value: lanes for value, lanes in left_hot.items() if lanes >= right_hot.get(value, 0)}
-    split_right = {value: lanes for value, lanes in right_hot.items() if value not in split_left}
-    return _salted_join(left.hint("merge"), right, key, how, split_left, split_right)
+    splits = _probe(key, left if left_keys is None else left_keys, right)
+    return _salted_join(left.hint("merge"), right, key, how, *splits)
+
+
+def _probe(key: str, *sides: DataFrame) -> list[_Split]:
+    """Split one or two sides by the rows that each key gives, which is the product of its rows on both."""
+    if all(map(is_small, sides)):
+        return [_Split({}) for _ in sides]
+    first, *others = (
+        side.select(key).sample(PROBE_FRACTION, seed=0).select(key, F.lit(number), F.spark_partition_id())
+        for number, side in enumerate(sides)
+    )
+    parts = (first.union(*others) if others else first).toDF("key", "side", "part").groupBy("key", "side", "part")
+    seen = [F.when(F.col("side") == number, F.col("count")).otherwise(0) for number in range(len(sides))]
+    # A key's first sampled row only shows that it exists.
+    rows = [F.greatest(F.sum(count) - 1, F.lit(0)) / PROBE_FRACTION + 1 for count in seen]
+    counts = parts.count().rollup("key").agg(
+        F.grouping("key").alias("is_total"),
+        F.when(F.grouping("key") == 0, math.prod(rows)).otherwise(sum(rows)).alias("work"),
+        F.array(*rows).alias("rows"),
+        F.array(*(2 * F.max(count) > F.sum(count) for count in seen)).alias("clumped"),
+    )
+    heavy = counts.where(f"is_total = 1 OR work >= {HOT_KEY_ROWS}").orderBy(F.desc("is_total"), F.desc("work"), "key")
+    total, *heavy = heavy.take(MAX_HOT_KEYS + 1) or [None]
+    if not heavy:
+        return [_Split({}) for _ in sides]
+
+    all_work = total.work + sum(row.work - sum(row.rows) for row in heavy)
+    fair_share = all_work / shuffle_width(first.sparkSession)
+    grids = [(row, _grid(row.rows, row.work / fair_share)) for row in heavy if row.work >= fair_share / 2]
+    return [
+        _Split(
+            {row.key: grid[number] for row, grid in grids if grid[number] > 1},
+            any(row.clumped[number] for row, grid in grids if grid[number] > 1),
+        )
+        for number in range(len(sides))
+    ]
+
+
+def _grid(rows: list[float], partitions: float) -> list[int]:
+    """A key's lanes on each side: powers of two in the proportion of its rows, which copies the fewest."""
+    bits = math.ceil(math.log2(_LANES_PER_PARTITION * partitions))
+    left_bits = bits if len(rows) == 1 else min(max(round((bits + math.log2(rows[0] / rows[1])) / 2), 0), bits)
+    return [2**left_bits, 2 ** (bits - left_bits)] if min(rows) > 1 else [2**bits if n > 1 else 1 for n in rows]
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, split_left: Lanes, split_right: Lanes
+    left: DataFrame, right: DataFrame, key: str, how: str, left_split: _Split, right_split: _Split
 ) -> DataFrame:
     """Deal the rows of a split key out over lanes, and copy their partners into every lane."""
     # Null matches nothing, so it needs splitting only where rows without a partner are kept.
-    right, split_right = right.where(F.col(key).isNotNull()), _without_null(split_right)
+    right, right_split = right.where(F.col(key).isNotNull()), right_split.without_null()
     if how in ("inner", "left_semi"):
-        left, split_left = left.where(F.col(key).isNotNull()), _without_null(split_left)
-    if not split_left and not split_right:
-        return left.join(right, key, how)
-
-    right = _in_lanes(right, key, split_right, split_left).withColumn(_MATCHED, F.lit(True))
-    joined = _in_lanes(left, key, split_left, split_right).join(right, [key, _LANE], how)
-    if how == "left" and split_right:
-        # These keys do have partners, so a copy that found none only landed in an empty lane.
-        joined = joined.where(F.col(_MATCHED) | (_lane_count(key, split_right) == 1))
-    return joined.drop(_LANE, _MATCHED)
-
+        left, left_split = left.where(F.col(key).isNotNull()), left_split.without_null()
+    left, right = _dealt(left, key, left_split, _LEFT_LANE), _dealt(right, key, right_split, _RIGHT_LANE)
+    left, right = _copied(left, key, right_split, _RIGHT_LANE), _copied(right, key, left_split, _LEFT_LANE)
+    lanes = [lane for lane, split in ((_LEFT_LANE, left_split), (_RIGHT_LANE, right_split)) if split.lanes]
+    if how != "left" or not right_split.lanes:
+        return left.join(right, [key, *lanes], how).drop(*lanes)
 
-def _without_null(lanes: Lanes) -> Lanes:
-    return {value: count for value, count in lanes.items() if value is not None}
+    # These keys do have partners, so a copy that found none only landed in an empty lane.
+    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [key, *lanes], how)
+    return joined.where(F.col(_MATCHED) | (_lane_count(key, right_split.lanes) == 1)).drop(*lanes, _MATCHED)
 
 
-def _in_lanes(frame: DataFrame, key: str, split: Lanes, copied: Lanes) -> DataFrame:
-    """Put a row of a split key in one of its lanes, a row of a copied key in all, and other rows in lane 0.
+def _dealt(frame: DataFrame, key: str, split: _Split, lane: str) -> DataFrame:
+    """Put each row of a split key in one of its lanes, and other rows in lane 0.
 
-    A row's lane follows from its input partition alone. A retried task therefore deals the same lanes,
-    identical rows still part ways, and no further column has to be read.
+    A row's lane follows from its place in its Parquet file, which lets later filters reach the scan, or else
+    from its partition. Either way a retried task deals the same lanes, identical rows still part ways, and no
+    further column has to be read.
     """
-    lane = F.spark_partition_id() % _lane_count(key, split) if split else F.lit(0)
-    placed = frame.withColumn(_LANE, lane)
-    if not copied:
-        return placed
-    return placed.withColumn(_LANE, F.explode_outer(F.sequence(_LANE, F.col(_LANE) + _lane_count(key, copied) - 1)))
+    if not split.lanes:
+        return frame
+    if is_parquet_scan(frame):
+        place = F.xxhash64(frame.metadataColumn("_metadata").file_path, frame.metadataColumn("_metadata").row_index)
+    else:
+        place = F.spark_partition_id()
+        if split.is_clumped:
+            frame = frame.repartition(max(shuffle_width(frame.sparkSession), _LANES_PER_PARTITION))
+    return frame.withColumn(lane, F.pmod(place, _lane_count(key, split.lanes)).cast("int"))
+
+
+def _copied(frame: DataFrame, key: str, split: _Split, lane: str) -> DataFrame:
+    """Repeat each row for every lane that the other side deals its key over."""
+    if not split.lanes:
+        return frame
+    return frame.withColumn(lane, F.explode_outer(F.sequence(F.lit(0), _lane_count(key, split.lanes) - 1)))
 
 
 def _lane_count(key: str, lanes: Lanes) -> Column:

@@ -1,4 +1,4 @@
-"""How much stored data a DataFrame reads, found without running a job."""
+"""What and how much stored data a DataFrame reads, found without running a job."""
 
 import math
 
@@ -26,6 +26,16 @@ def input_file_count(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
+def is_parquet_scan(frame: DataFrame) -> bool:
+    """Whether a DataFrame only selects from and filters Parquet files, so that each row has a place in one."""
+    plan = frame._jdf.queryExecution().analyzed()
+    if plan.metadataOutput().isEmpty():
+        return False
+    while plan.nodeName() in ("Project", "Filter", "ResolvedHint"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 def _source_bytes(spark: SparkSession, source: JavaObject) -> float:
     kind = source.nodeName()
     if kind in ("LogicalRelation", "LocalRelation", "Range"):
