@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import frame
-from tillroll.operators import labels
+from tillroll.operators import labels, skew
 from tillroll.operators.baskets import items_bought_together
 from tillroll.operators.ordering import row_index, running, stored_row_index
 from tillroll.operators.quantiles import iqr_outliers
@@ -48,6 +48,20 @@ def test_left_join_with_a_hot_right_side_adds_no_unmatched_rows(spark, as_if_lar
     assert largest_partition_share(balanced_join(left, lopsided, "key", "left")) < 0.5
 
 
+def test_a_key_that_multiplies_is_split_on_both_sides(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    left, right = (spark.range(0, 900, 1, 9).selectExpr("if(id % 10 = 0, 0, id) AS key", f"id AS {n}") for n in "lr")
+    assert not hot_keys(left, "key")
+    joined = balanced_join(left, right.where("r < 800"), "key", "left")
+    assert_rows(joined, rows_of(left.join(right.where("r < 800"), "key", "left")))
+    assert largest_partition_share(joined) < 0.5
+
+
+def test_a_hot_key_is_split_even_if_the_input_is_partitioned_by_it(spark, as_if_large, lopsided):
+    joined = lookup_join(lopsided.repartition("key"), spark.range(3).toDF("key"), "key")
+    assert joined.count() == 1200 and largest_partition_share(joined) < 0.5
+
+
 def test_row_index_splits_a_mass_of_identical_rows(spark, as_if_large, lopsided):
     numbered = row_index(lopsided, [F.asc_nulls_last("key")], "n")
     keys = sorted((key for (key,) in rows_of(lopsided)), key=lambda key: (key is None, key))
@@ -123,6 +137,18 @@ def test_times_are_read_as_utc_or_not_at_all(spark):
         parse_timestamps(texts, "text", strict=True).collect()
 
 
+def test_further_time_formats_are_matched_exactly(spark):
+    readable = {
+        "2024-05-02 10:15": datetime(2024, 5, 2, 10, 15),
+        "02.05.2024": datetime(2024, 5, 2),
+        "2024-05-02T10:15:01+01:00": datetime(2024, 5, 2, 9, 15, 1),
+    }
+    unreadable = ["2024-05-02", "02x05x2024", "2.5.2024", "30.02.2024", "2024-05-02 24:00", "02.05.2024\n", None]
+    texts = frame(spark, "text string", zip([*readable, *unreadable]))
+    parsed = parse_timestamps(texts, "text", "time", formats=["yyyy-MM-dd HH:mm", "dd.MM.yyyy"])
+    assert_rows(parsed, (readable | dict.fromkeys(unreadable)).items())
+
+
 def test_cluster_vote_fill_and_review(spark):
     given = zip("abcdefghijkl", [0, 0, 0, 0, 1, 1, 1, -1, -1, 2, 3, 3], "XXY...ZX..W.")
     rows = [(item, cluster, label.strip(".") or None) for item, cluster, label in given]

@@ -1,5 +1,8 @@
 """Purchase times. Timestamps are UTC without a zone, and nothing here depends on the session's zone."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,20 +13,23 @@ TIME_TEXT = (
 )
 UNKNOWN_MONTH = "unknown"
 
+_FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+
 
-def parse_time(column: str, strict: bool = False) -> Column:
-    """Read ISO-style text as UTC, applying its offset if it has one.
+def parse_time(column: str, strict: bool = False, formats: Sequence[str] = ()) -> Column:
+    """Read ISO-style text as UTC, applying its offset if it has one, or else text in one of ``formats`` as UTC.
 
+    A format has ``yyyy``, ``MM`` and ``dd``, may have ``HH``, ``mm`` and ``ss``, and is otherwise literal.
     Text of another shape, or naming no real moment, gives null; with ``strict`` it fails the job.
     """
-    text = F.col(column)
+    text = F.coalesce(*(_as_time_text(F.col(column), layout) for layout in formats), column)
     sign = F.substring(text, -6, 1)
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
     to_utc = F.when(sign == "+", -minutes).when(sign == "-", minutes).otherwise(0)
     parsed = F.when(text.rlike(TIME_TEXT), F.timestamp_add("MINUTE", to_utc, text.try_cast("timestamp_ntz")))
     if not strict:
         return parsed
-    failure = F.raise_error(F.concat(F.lit(f"unreadable time in {column}: "), text))
+    failure = F.raise_error(F.concat(F.lit(f"unreadable time in {column}: "), column))
     return F.coalesce(parsed, F.when(text.isNotNull(), failure))
 
 
@@ -40,3 +46,12 @@ def month_start(column: str) -> Column:
 def month_label_sql(column: str) -> str:
     """SQL for ``yyyy-MM`` of a date or timestamp column, or ``unknown`` where it is null."""
     return f"coalesce(substring_index(cast(`{column}` AS string), '-', 2), '{UNKNOWN_MONTH}')"
+
+
+def _as_time_text(text: Column, layout: str) -> Column:
+    """Text of exactly this format, rearranged as ISO text; null for any other text."""
+    if any(layout.count(field) != 1 for field in _FIELDS[:3]):
+        raise ValueError(f"the time format {layout!r} needs yyyy, MM and dd, each once")
+    shape = re.sub("|".join(_FIELDS), lambda field: r"\d" * len(field[0]), re.escape(layout))
+    parts = (F.substring(text, layout.find(name) + 1, len(name)) if name in layout else F.lit("00") for name in _FIELDS)
+    return F.when(text.rlike(rf"\A{shape}\z"), F.format_string("%s-%s-%s %s:%s:%s", *parts))

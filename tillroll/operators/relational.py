@@ -35,9 +35,11 @@ def drop_incomplete(frame: DataFrame, subset: Sequence[str]) -> DataFrame:
     return reduce(lambda kept, name: kept.where(F.col(name).isNotNull()), subset, frame)
 
 
-def parse_timestamps(frame: DataFrame, column: str, into: str | None = None, strict: bool = False) -> DataFrame:
-    """Read a text column as UTC timestamps. Unreadable text gives null, or fails the job if ``strict``."""
-    return frame.withColumn(into or column, parse_time(column, strict))
+def parse_timestamps(
+    frame: DataFrame, column: str, into: str | None = None, strict: bool = False, formats: Sequence[str] = ()
+) -> DataFrame:
+    """Read ISO text, or text in further ``formats``, as UTC. Other text gives null, or fails the job if ``strict``."""
+    return frame.withColumn(into or column, parse_time(column, strict, formats))
 
 
 def majority(frame: DataFrame, by: Sequence[str], column: str, nulls_vote: bool = False) -> DataFrame:
