@@ -45,6 +45,13 @@ class Cells:
         """Cells without any residents."""
         return cls(pivots, np.zeros(len(pivots)), np.zeros(len(pivots)), np.zeros(len(pivots), np.int64))
 
+    def regions(self) -> np.ndarray:
+        """For each cell, its region: nearby cells are joined until no more are left than an exact search has."""
+        count = _balanced_count(self.sizes.sum())
+        if len(self.pivots) <= count:
+            return np.arange(len(self.pivots))
+        return arrays.nearest_centres(self.pivots, seed_centres(self.pivots, count, refinements=5, by_mass=count))
+
     def separations(self, vectors: np.ndarray, home: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For vectors of cell ``home``, a few rows at a time: their distance to every pivot and every wall.
 
@@ -84,6 +91,12 @@ class CellIndex:
         cells = replace(self.cells, sizes=np.minimum(self.cells.sizes, BLOCK_ROWS))
         return type(self)(cells, self.residents.where(block_in_cell(self.cells.sizes) == 0))
 
+    def sampled(self, rows: int) -> Self:
+        """The index with every cell of more than about ``rows`` residents thinned out to that many."""
+        strides = np.maximum(1, -(-self.cells.sizes // rows))
+        residents = self.residents.where(F.pmod(F.xxhash64("id", "cell"), per_cell(strides)) == 0)
+        return type(self)(replace(self.cells, sizes=self.cells.sizes // strides), residents)
+
     def visit(
         self,
         visitors: DataFrame,
@@ -118,16 +131,21 @@ class CellIndex:
 
 
 def choose_pivots(points: DataFrame, total: int, count: int | None = None) -> np.ndarray:
-    """Pivots for ``total`` points, fitted to a bounded sample. They steer the work and never the result.
+    """Pivots for ``total`` points, fitted to a bounded sample.
 
+    They steer the work of an exact search and the result of an approximate one, and depend on the points alone.
     By default their number grows with the square root of ``total``, which balances finding a point's cell
     against searching that cell. Most are placed where the points are, which keeps cells of similar size.
     """
-    count = min(count or math.ceil(math.sqrt(total) / 4), MAX_CELLS)
+    count = min(count or _balanced_count(total), MAX_CELLS)
     sample = sample_points(points.select("id", "vector"), total, count * _SAMPLE_PER_CELL)
     return seed_centres(arrays.to_matrix(sample["vector"]), count, refinements=5, by_mass=count * 2 // 3)
 
 
+def _balanced_count(total: int) -> int:
+    return math.ceil(math.sqrt(total) / 4)
+
+
 def per_cell(values: np.ndarray) -> Column:
     """The entry of ``values`` that belongs to a row's ``cell``."""
     return long_array(values)[F.col("cell")]

@@ -2,8 +2,13 @@
 
 A point first searches a block of its own cell, which bounds how far its neighbours can be. It then visits
 only the cells that come within that bound, and the findings are merged.
+
+The approximate search does a bounded amount of work per point. Its cells have a fixed size, and a point visits only
+the nearest few. Once the cells run out and grow, it searches a sample of each and then improves the lists in rounds
+(:mod:`~tillroll.clustering.refining`).
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +21,7 @@ from tillroll import arrays
 from tillroll.arrays import NEIGHBOR_LIST
 from tillroll.clustering.cells import CellIndex, Cells, block_counts, choose_pivots
 from tillroll.clustering.centres import assign_cells
+from tillroll.clustering.refining import refine_neighbors
 from tillroll.functions.vectors import fingerprint
 from tillroll.operators.ordering import top_rows
 from tillroll.operators.skew import use_all_cores
@@ -24,6 +30,12 @@ from tillroll.sources.scratch import checkpoint
 # In many dimensions a neighbour is rarely straight behind a wall. The approximate search crosses a wall only
 # if it is nearer than this share of the point's bound.
 APPROXIMATE_REACH = 0.3
+# Its cells have about this many points. It visits no further cell once it has seen that many, and some more for
+# each neighbour that it wants.
+CELL_ROWS = 384
+ROWS_PER_NEIGHBOR = 48
+# Of a cell that is larger than this nevertheless, it searches a sample of this size.
+SEARCHED_ROWS = 4_096
 
 
 @dataclass(frozen=True)
@@ -58,17 +70,20 @@ def nearest_neighbors(
     # Of any number of equal vectors, only the k + 1 smallest ids can be anybody's neighbour.
     marked = candidates.withColumn("_equal", fingerprint("vector"))
     eligible = top_rows(marked, ["_equal"], ["id"], k + 1, "_copy").drop("_equal", "_copy")
-    index = CellIndex.build(eligible, choose_pivots(candidates, total))
+    index = CellIndex.build(eligible, choose_pivots(candidates, total, None if exact else math.ceil(total / CELL_ROWS)))
     if among is None and index.cells.sizes.sum() == total:
         seekers, seeker_counts = index.residents, index.cells.sizes
     else:
         seekers, seeker_counts = checkpoint(assign_cells(use_all_cores(points), index.cells.pivots)), None
 
-    search = _Search(k, among is None, 1.0 if exact else APPROXIMATE_REACH)
-    at_home = checkpoint(_search_home(index.select(), seekers, seeker_counts, search))
-    abroad = _search_abroad(index.select(), at_home, search)
+    limits = () if exact else (APPROXIMATE_REACH, CELL_ROWS + ROWS_PER_NEIGHBOR * k)
+    is_sampled = not exact and among is None and index.cells.sizes.max() > SEARCHED_ROWS
+    search, searched = _Search(k, among is None, *limits), index.sampled(SEARCHED_ROWS) if is_sampled else index
+    at_home = checkpoint(_search_home(searched.select(), seekers, seeker_counts, search))
+    abroad = _search_abroad(searched.select(), at_home, search)
     merged = F.coalesce(_first(k, F.concat("neighbors", "more")), "neighbors").alias("neighbors")
-    return Neighborhoods(at_home.join(abroad, "id", "left").select(*seekers.columns, merged), index.cells)
+    found = at_home.join(abroad, "id", "left").select(*seekers.columns, merged)
+    return Neighborhoods(refine_neighbors(found, k) if is_sampled else found, index.cells)
 
 
 @dataclass(frozen=True)
@@ -77,7 +92,8 @@ class _Search:
 
     k: int
     skip_self: bool
-    reach: float
+    reach: float = 1.0
+    budget: float = math.inf
 
     def nearest(self, seekers: pa.Table, residents: pa.Table, bounds: np.ndarray) -> list[np.ndarray]:
         """Seeker rows, distances and resident ids: each seeker's k nearest within its bound, in order."""
@@ -124,7 +140,8 @@ class _Search:
         wall_bounds, visits = np.where(complete, self.reach * bounds, bounds), []
         for chunk, to_pivots, to_walls in cells.separations(arrays.to_matrix(seekers["vector"]), home):
             within = (to_walls <= wall_bounds[chunk, None]) & (to_pivots - cells.radii <= bounds[chunk, None])
-            visits.append(arrays.to_lists(len(within), *np.nonzero(within & unseen)))
+            budgets = np.where(complete[chunk], self.budget - cells.sizes[home] * (not unseen[home]), np.inf)
+            visits.append(_nearest_cells(within & unseen, to_walls, cells.sizes, budgets))
         neighbors = arrays.to_neighbor_lists(count, rows, distances, ids)
         return arrays.with_columns(seekers, neighbors=neighbors, bound=bounds, visits=pa.concat_arrays(visits))
 
@@ -136,6 +153,15 @@ class _Search:
         return pa.table({"id": visitors["id"].take(finders), "found": found})
 
 
+def _nearest_cells(wanted: np.ndarray, to_walls: np.ndarray, sizes: np.ndarray, budgets: np.ndarray) -> pa.Array:
+    """Each row's wanted cells, nearest first, for as long as those before hold fewer points than its budget."""
+    rows, cells = np.nonzero(wanted)
+    cells = cells[np.lexsort((to_walls[wanted], rows))]
+    before = np.cumsum(sizes[cells]) - sizes[cells]
+    affordable = before - before[np.searchsorted(rows, rows)] < budgets[rows]
+    return arrays.to_lists(len(wanted), rows[affordable], cells[affordable])
+
+
 def _kth_at_most(matrix: np.ndarray, k: int) -> np.ndarray:
     """A close upper bound on each row's k-th smallest entry: that among the minima of groups of columns."""
     if matrix.shape[1] < k:
