@@ -18,7 +18,9 @@ from tillroll.sources.tables import Table
 
 WORD_BUCKETS = 1_024
 REGULARIZATION = 0.01
-MAX_ITERATIONS = 20
+# The fit ends when the loss stops improving by this share. It fails if that takes more iterations than any should.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 2_000
 
 
 def train_classifier(points: DataFrame, model: Table) -> None:
@@ -26,15 +28,19 @@ def train_classifier(points: DataFrame, model: Table) -> None:
 
     The category table is committed last and names its weights, so the two always belong together.
     """
-    categories, weights = label_codes(points), None
+    categories, weights, iterations = label_codes(points), None, 0
     if not categories.isEmpty():
         learner = LogisticRegression(
-            labelCol="label_code", family="multinomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS
+            labelCol="label_code", family="multinomial", regParam=REGULARIZATION, tol=TOLERANCE, maxIter=MAX_ITERATIONS
         )
         weights = f"weights-{uuid.uuid4().hex}"
         training = checkpoint(lookup_join(points, categories, "item_type"))
-        learner.fit(_with_features(training)).save(f"{model.path}/{weights}")
-    model.replace(categories, {"weights": weights})
+        fitted = learner.fit(_with_features(training))
+        iterations = fitted.summary.totalIterations
+        if iterations >= MAX_ITERATIONS:
+            raise RuntimeError(f"the classifier did not converge in {MAX_ITERATIONS} iterations")
+        fitted.save(f"{model.path}/{weights}")
+    model.replace(categories, {"weights": weights, "iterations": iterations})
 
 
 def score_names(points: DataFrame, model: Table) -> DataFrame:
@@ -58,7 +64,8 @@ def train_and_score(points: DataFrame, model: Table) -> Outcome:
     train_classifier(cast.where("role = 'train'"), model)
     scored = score_names(cast, model)
     (accuracy,) = scored.where("role = 'test'").selectExpr("avg(int(predicted_type <=> item_type))").first()
-    return finished("train_and_score", scored, test_accuracy=accuracy, model=model.path)
+    iterations = model.note()["iterations"]
+    return finished("train_and_score", scored, test_accuracy=accuracy, converged_after=iterations, model=model.path)
 
 
 def _with_features(points: DataFrame) -> DataFrame:
