@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import brute
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import POINTS, blobs, frame, points_frame, stored_points
+from tillroll.clustering import graph, layout
 from tillroll.clustering.centres import kmeans
 from tillroll.clustering.layout import Curve, umap_reduce
 from tillroll.plans.categorizing import is_held_out, measure_fill
@@ -48,6 +49,26 @@ def test_planted_groups_stay_apart_when_cut_into_blocks(spark, as_if_large):
     assert (apart.argmin(axis=1) // 150 == np.arange(450) // 150).all()
 
 
+def test_a_hub_keeps_every_link_and_the_layout_does_not_depend_on_the_cluster(spark, as_if_large, monkeypatch):
+    # In many dimensions, the centre of a sphere is the nearest neighbour of all points on it.
+    sphere = np.random.default_rng(0).normal(size=(150, 32))
+    sphere /= np.linalg.norm(sphere, axis=1, keepdims=True)
+    points = points_frame(spark, range(151), np.vstack([np.zeros(32), sphere]))
+    built, with_links = [], layout._with_links
+    monkeypatch.setattr(layout, "_with_links", lambda *parts: built.append(with_links(*parts)) or built[-1])
+    monkeypatch.setattr(layout, "HUB_LINKS", 100)
+    unsalted = rows_of(umap_reduce(points, sweep_epochs=(20, 10)))
+    hub_links = [others for (others,) in rows_of(built[0].where("id = 0").select("links.other"))]
+    assert len(hub_links) > 1 and sorted(sum(hub_links, [])) == list(range(1, 151))
+
+    monkeypatch.setattr(graph, "hot_keys", lambda *_: {0: 4, 7: 2})
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert rows_of(umap_reduce(points, sweep_epochs=(20, 10))) == unsalted
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_tiny_inputs_are_laid_out(spark, count):
     rows = rows_of(umap_reduce(frame(spark, POINTS, [(own, [float(own), 0.0]) for own in range(count)])))
@@ -110,7 +131,7 @@ def test_the_classifier_is_accurate_and_blind_to_test_rows(spark, medium_dir, tm
 
     altered = train_and_score(with_other_held_out_types(name_points(spark, medium_dir)), Table(spark, tmp_path))
     assert_rows(altered.rows.select("id", "role", "predicted_type"), [row[:3] for row in rows])
-    assert altered.report["test_accuracy"] == 0
+    assert altered.report["test_accuracy"] == 0 and altered.report["converged_after"] > 1
 
 
 @pytest.mark.parametrize(("label", "confidence"), [(None, None), ("Чай", 1.0)])
