@@ -8,6 +8,7 @@ import pytest
 from tests.support import brute
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import POINTS, blobs, frame, points_frame, read_rows, shuffled_ids, stored_points
+from tillroll.clustering import density
 from tillroll.clustering.density import clusters_at, hdbscan_cluster, select_clusters
 from tillroll.clustering.reachability import reachability_tree
 from tillroll.queries import categorize, geometry
@@ -52,6 +53,28 @@ def test_tree_hierarchy_and_cuts_when_nothing_fits_one_task(spark, as_if_large,
     assert_rows(clusters_at(tree, {"near": 0.2, "far": 4.0}, 8), [(own, near[own], far[own]) for own in ids])
 
 
+def test_isolated_basins_around_a_core_do_not_gather_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(density, "STRETCHES_PER_TASK", 12)
+    group_sizes, climb = [], density._climb
+
+    def measuring(waves, min_cluster_size):
+        group_sizes.extend(row["count"] for wave in waves for row in wave.groupBy("region").count().collect())
+        return climb(waves, min_cluster_size)
+
+    monkeypatch.setattr(density, "_climb", measuring)
+    random = np.random.default_rng(0)
+    isolated = np.repeat(30 * random.normal(size=(1000, 24)), 3, axis=0) + random.normal(size=(3000, 24))
+    vectors = np.vstack([blobs([40, 30, 20, 20], 24), isolated]).astype(np.float32).astype(float)
+    ids = shuffled_ids(len(vectors))
+    tree = reachability_tree(points_frame(spark, ids, vectors), min_samples=2)
+    (clustering,) = select_clusters(tree, [15])
+    assert tree.points.where("id = basin").count() > 1000 and len(group_sizes) > 1 and max(group_sizes) <= 12
+
+    labels, hierarchy = brute.hdbscan(ids, *brute.prim(brute.mutual_reachability(vectors, 2)), 15)
+    assert_rows(clustering.labels.select("id", "cluster"), labels.items())
+    assert_rows(clustering.hierarchy, hierarchy)
+
+
 @pytest.mark.parametrize("count", [0, 1, 120])
 def test_no_points_or_only_copies_are_noise(spark, count):
     clustering = hdbscan_cluster(frame(spark, POINTS, [(own, [1.0, 2.0]) for own in range(count)]))

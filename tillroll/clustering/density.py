@@ -4,8 +4,10 @@ The usual algorithm walks the spanning tree edge by edge on one machine. Here th
 hierarchy (see :mod:`tillroll.clustering.spanning`) are cut into *stretches* at every level where another
 branch joins. Between two such levels points only trickle in, so Spark reduces the points of a stretch to a
 count and a sum. Only these summaries are walked, upwards to add up stabilities and downwards to select.
+Branches too small to be clusters trickle in like single points, and no task walks more than a fixed number.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,12 +19,12 @@ from pyspark.sql import functions as F
 from tillroll.clustering import condensing
 from tillroll.clustering.reachability import MIN_SAMPLES, ReachabilityTree, reachability_tree
 from tillroll.operators.labels import NOISE
-from tillroll.operators.ordering import running
+from tillroll.operators.ordering import row_index, running
 from tillroll.operators.skew import hot_keys, lookup_join
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import as_parquet, checkpoint
 
 MIN_CLUSTER_SIZE = 50
-# A branch with more stretches than this is walked in several pieces, one after the other.
+# A branch, or the summit of the tree, with more stretches than this is walked in several pieces, one after the other.
 STRETCHES_PER_TASK = 500_000
 
 _BRANCH = ("tier", "branch")
@@ -55,10 +57,13 @@ def select_clusters(tree: ReachabilityTree, min_cluster_sizes: Sequence[int]) ->
     """One clustering for each minimum cluster size. The points are summarised once for all of them."""
     if min(min_cluster_sizes) < 2:
         raise ValueError("a cluster needs at least two points")
-    events = checkpoint(_events(tree))
+    # There are under two branches per basin, and each starts at most two stretches.
+    fits_one_task = tree.bridges.summit_tier == 0 and 4 * (tree.bridges.summit_edges + 1) <= STRETCHES_PER_TASK
+    chains = tree.chains().withColumn("level", F.col("core"))
+    events = checkpoint(_events(chains if fits_one_task else _without_small_branches(chains, min(min_cluster_sizes))))
     stretches = checkpoint(_stretches(events, max(min_cluster_sizes), tree.bridges.summit_tier))
-    waves = _waves(stretches, tree.bridges.summit_tier)
-    members = events.where(F.col("id").isNotNull()).select("id", "node", F.col("level").alias("core"))
+    waves = [stretches] if fits_one_task else _waves(stretches, tree.bridges.summit_tier)
+    members = events.where(F.col("id").isNotNull()).select("id", "node", "core")
     crowded = hot_keys(members, "node")
 
     def clustering(min_cluster_size: int) -> Clustering:
@@ -107,15 +112,30 @@ def _node(tier: Column, branch: Column, level: Column) -> Column:
     return F.concat(tier.cast("string"), F.lit("/"), branch.cast("string"), F.lit("/"), level.cast("string"))
 
 
-def _events(tree: ReachabilityTree) -> DataFrame:
+def _without_small_branches(chains: DataFrame, min_cluster_size: int) -> DataFrame:
+    """Cut the branches that never grow into a cluster off the chains; their points arrive where those end.
+
+    Branches only grow along a chain, so the small ones are its first.
+    """
+    held = chains.select("core", F.inline("chain")).where("core < exit")
+    large = held.groupBy(*_BRANCH).count().where(F.col("count") >= min_cluster_size)
+    name = F.concat_ws("/", *_BRANCH).alias("name")
+    steps = as_parquet(chains.where("id = basin").select("basin", F.inline("chain")).select("basin", "exit", name))
+    small = lookup_join(steps.where(F.col("exit") < math.inf), large.select(name), "name", "left_anti")
+    entries = small.groupBy("basin").agg(F.max("exit").alias("entry"))
+    remaining = F.filter("chain", lambda branch: branch.exit > F.coalesce("entry", F.lit(-math.inf)))
+    entered = chains.join(entries, "basin", "left")
+    return entered.withColumns({"level": F.greatest("level", "entry"), "chain": remaining})
+
+
+def _events(chains: DataFrame) -> DataFrame:
     """What happens along each branch by rising ``level``, with the stretch (``node``) that it falls into.
 
-    A row with an ``id`` is a point that comes in at its core distance. The others start a stretch: one at
+    A row with an ``id`` is a point that comes in at its own level. The others start a stretch: one at
     the bottom of every branch, which names the branch's ``host``, and one wherever another branch joins.
     """
-    chains = tree.chains()
-    arriving = chains.withColumn("step", _branch_at(F.col("core")))
-    arrivals = arriving.selectExpr("step.tier", "step.branch", "id", "core AS level")
+    arriving = chains.withColumn("step", _branch_at(F.col("level")))
+    arrivals = arriving.select("step.tier", "step.branch", "id", "core", "level")
 
     steps = chains.where("id = basin").select("chain", F.posexplode("chain").alias("place", "step"))
     marks = steps.withColumn("next", F.get("chain", F.col("place") + 1)).selectExpr(
@@ -134,7 +154,7 @@ def _stretches(events: DataFrame, max_cluster_size: int, summit_tier: int) -> Da
     """One row per stretch, with its points summed up and the stretch above it as ``parent``.
 
     Only a branch's first arrivals can decide where it grows large enough to be a cluster, so only their
-    levels are listed. A ``wave`` depends on earlier waves alone, and one task walks each ``region`` of it.
+    levels are listed. Each branch is a ``region`` of its own, except that the summit's share the null region.
     """
     level = F.when(F.col("id").isNotNull(), F.col("level"))
     early = F.col("arrival") <= max_cluster_size
@@ -151,23 +171,23 @@ def _stretches(events: DataFrame, max_cluster_size: int, summit_tier: int) -> Da
     )
     above = placed.selectExpr(*_BRANCH, "place - 1 AS place", "floor AS next_floor", "node AS next_node")
     host, in_summit = F.col("host"), F.col("tier") >= summit_tier
-    piece = F.when(in_summit, 0).otherwise(F.floor(F.col("place") / STRETCHES_PER_TASK))
     linked = placed.join(above, [*_BRANCH, "place"], "left").withColumns(
         {
             "ceiling": F.coalesce("next_floor", host.exit),
             "parent": F.coalesce("next_node", _node(host.tier, host.branch, host.exit)),
-            "wave": F.array(F.least("tier", F.lit(summit_tier)), piece),
             "region": F.when(~in_summit, F.col("branch")),
         }
     )
-    return linked.drop("branch", "host", "named", "one", "place", "next_floor", "next_node")
+    return linked.drop("branch", "host", "named", "one", "next_floor", "next_node")
 
 
 def _waves(stretches: DataFrame, summit_tier: int) -> list[DataFrame]:
-    if summit_tier == 0:
-        return [stretches]
-    waves = sorted(row.wave for row in stretches.select("wave").distinct().collect())
-    return [stretches.where(F.col("wave") == F.lit(wave)) for wave in waves]
+    """The stretches in waves that depend on earlier waves alone. One task walks each region's piece of a wave."""
+    summit = row_index(stretches.where("region IS NULL").drop("place"), ["tier", "floor"], "place", start=1)
+    wave = F.array(F.least("tier", F.lit(summit_tier)), F.floor((F.col("place") - 1) / STRETCHES_PER_TASK))
+    placed = stretches.where("region IS NOT NULL").unionByName(summit).withColumn("wave", wave)
+    waves = sorted(row.wave for row in placed.select("wave").distinct().collect())
+    return [placed.where(F.col("wave") == F.lit(wave)) for wave in waves]
 
 
 def _climb(waves: list[DataFrame], min_cluster_size: int) -> list[DataFrame]:

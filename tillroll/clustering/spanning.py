@@ -31,19 +31,20 @@ EDGE = ("weight", "low_id", "high_id")
 class SpanningTree:
     """``edges`` has the ``EDGE`` columns, and ``chains`` a ``chain`` of rising exits for every ``vertex``.
 
-    The branches from ``summit_tier`` upwards are few enough for one task.
+    The branches from ``summit_tier`` upwards come from a graph of only ``summit_edges`` edges.
     """
 
     edges: DataFrame
     chains: DataFrame
     summit_tier: int
+    summit_edges: int
 
 
 def spanning_tree(edges: DataFrame) -> SpanningTree:
     """The minimum spanning tree of a connected graph, whose edges have ``a``, ``b`` and the ``EDGE`` columns."""
     steps = []
     edges = checkpoint(_lightest_per_pair(edges))
-    while edges.count() > LOCAL_EDGES:
+    while (edge_count := edges.count()) > LOCAL_EDGES:
         steps.append(_contract(edges))
         # A checkpoint would hand on a size estimate that every self-join squares, until planning stalls.
         edges = as_parquet(_lightest_per_pair(_relabel(edges, steps[-1])))
@@ -53,7 +54,7 @@ def spanning_tree(edges: DataFrame) -> SpanningTree:
     for tier, step in reversed(list(enumerate(steps))):
         chains = checkpoint(_extend_chains(chains, step, tier))
     taken = [summit.select(F.inline("edges")), *(step.where("vertex != root").select(*EDGE) for step in steps)]
-    return SpanningTree(reduce(DataFrame.union, taken), chains, len(steps))
+    return SpanningTree(reduce(DataFrame.union, taken), chains, len(steps), edge_count)
 
 
 def forest_edges(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> np.ndarray:
