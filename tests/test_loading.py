@@ -5,10 +5,12 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import brute
 from tests.support.compare import assert_rows
 from tests.support.tables import frame, read_rows, write_tables
+from tillroll.operators.inference import json_paths
 from tillroll.plans.loading import RejectedLineError, load_log, stage_delivery
 from tillroll.queries import ingest
 from tillroll.sources.extracts import CHECK_HEADERS, CHECK_LINES, write_delivery
@@ -121,3 +123,15 @@ def test_a_strict_load_of_an_appended_file_fails_after_quarantining(spark, tmp_p
     with pytest.raises(RejectedLineError, match="malformed JSON"):
         load_log(str(path), BODY_LOG, quarantine, strict=True)
     assert_rows(quarantine.read().drop("line_id"), [("malformed JSON", "{"), ("wrong type", '{"key": 1}')])
+
+
+def test_the_inferred_schema_follows_spelling_and_refuses_to_skip_a_deep_line(spark):
+    def paths(*texts):
+        return json_paths(frame(spark, "feed string, raw_text string", [("f", text) for text in texts])).drop("feed")
+
+    # Made-up lines; the second is cut off on purpose.
+    numbers = '{"12": [1.0, 1e2, -0, ' + "9" * 2000 + '], "a\\":1": "x\\":"}'
+    expected = [("12", "array", 2, 2), ("12[]", "float", 4, 2), ("12[]", "integer", 4, 2), ('a":1', "string", 2, 2)]
+    assert_rows(paths(numbers, '{"a": ' + "[" * 3000, numbers, '{"a": 01}'), expected)
+    with pytest.raises(PySparkException, match="nested more than"):
+        paths('{"key": 1, "a": ' + "[" * 12_000 + "]" * 12_000 + "}")

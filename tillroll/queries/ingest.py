@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import collection, profiling, receipts, validation
+from tillroll.operators import collection, inference, profiling, receipts, validation
 from tillroll.operators.skew import lookup_join, use_all_cores
 from tillroll.plans import collecting, loading
 from tillroll.queries.common import delivery, new_table, scraped_logs
@@ -60,7 +60,7 @@ def read_fiscal_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field path and JSON type of both raw logs, so that rare fields and conflicts show."""
-    return validation.json_paths(read_input(spark, data_dir, "json_drops"))
+    return inference.json_paths(read_input(spark, data_dir, "json_drops"))
 
 
 def parse_receipt_times(spark: SparkSession, data_dir: str) -> DataFrame:
