@@ -24,7 +24,9 @@ def test_filters_combine_and_unset_ones_pass(pages):
     assert browse.filter_receipts(receipts, inn="12").isEmpty()
 
 
-def test_pages_neither_overlap_nor_skip(pages):
+@pytest.mark.parametrize("top_rows", [1, 1000])
+def test_pages_neither_overlap_nor_skip(pages, monkeypatch, top_rows):
+    monkeypatch.setattr(browse, "MAX_TOP_ROWS", top_rows)
     receipts = browse.browsable_receipts(pages)
     served = [rows_of(browse.page_receipts(receipts, number, 3).drop("created_at")) for number in range(3)]
     assert served == [[(0, "d", True), (1, "b", True), (2, "c", True)], [(3, "a", False), (4, "e", False)], []]

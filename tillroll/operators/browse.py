@@ -4,17 +4,18 @@ Single requests take arguments. Tables of saved requests are compiled into predi
 in one scan of the receipts, which avoids pairing every request with every receipt in a join.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import parse_time
 from tillroll.operators.brands import brand_dimension
-from tillroll.operators.ordering import running
+from tillroll.operators.ordering import running, top_rows
 from tillroll.operators.receipts import (
     BODY_RECENCY,
     current_receipts,
@@ -25,17 +26,36 @@ from tillroll.operators.receipts import (
     latest_listings,
 )
 from tillroll.operators.skew import lookup_join, use_all_cores
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import as_parquet
 
 LIST_PAGE_SIZE = 10
 SEARCH_PAGE_SIZE = 50
 # A longer table of saved requests is answered in several scans.
 REQUESTS_PER_SCAN = 256
+# Spark cuts to this many top rows before a shuffle. A page that lies deeper within one day ranks all of that day.
+MAX_TOP_ROWS = 1_000
 
 _SEPARATOR = "\x1f"
 _LISTING_FIELDS = ("brand_id", "created_date", "inn", "kkt_owner")
 
 
+class _Request(NamedTuple):
+    """Which receipts a request selects, and which positions among them it wants."""
+
+    request_id: int
+    start: int
+    stop: int
+    selects: Column
+
+    @classmethod
+    def of(cls, request_id: int, start: int, size: int, selects: Column) -> Self:
+        """A page that starts before the first position is empty."""
+        return cls(request_id, start, start + size if start >= 0 else start, selects)
+
+    def tag(self) -> Column:
+        return F.expr(f"struct({self.request_id:d}L AS request_id, {self.start:d}L AS start, {self.stop:d}L AS stop)")
+
+
 def browsable_receipts(pages: DataFrame) -> DataFrame:
     """Each receipt once, with the ``created_at``, ``inn`` and ``kkt_owner`` of its latest listing."""
     receipts = current_receipts(pages, "created_date", "inn", "kkt_owner")
@@ -72,36 +92,34 @@ def page_receipts(
     receipts: DataFrame, page_num: int = 0, limit: int = LIST_PAGE_SIZE, newest_first: bool = True
 ) -> DataFrame:
     """One page of receipts with their ``position``, and ``has_more`` if any follow it."""
-    paged = _pages(_as_one_request(receipts, page_num * limit, limit), newest_first)
-    return _with_has_more(paged).drop("request_id")
+    page = _Request.of(0, page_num * limit, limit, F.lit(True))
+    return _with_has_more(_pages(receipts, [page], newest_first)).drop("request_id")
 
 
 def search_receipts(receipts: DataFrame, text: str, limit: int = SEARCH_PAGE_SIZE, offset: int = 0) -> DataFrame:
     """One newest-first page of the :func:`searchable_receipts` that mention ``text``, ignoring case."""
-    paged = _pages(_as_one_request(receipts.where(_mentions(text)), offset, limit))
+    paged = _pages(receipts, [_Request.of(0, offset, limit, _mentions(text))])
     return paged.select("position", "receipt_key", "created_at", "match_count")
 
 
 def answer_filters(receipts: DataFrame, requests: DataFrame) -> DataFrame:
     """The receipts that each saved ``list`` request selects, whatever its paging."""
-    return _list_matches(receipts, requests).select("request_id", "receipt_key", "created_at")
+    return _matches(receipts, _list_requests(requests)).select("request_id", "receipt_key", "created_at")
 
 
 def answer_listings(receipts: DataFrame, requests: DataFrame) -> DataFrame:
     """The newest-first page that each saved ``list`` request asks for."""
-    return _with_has_more(_pages(_list_matches(receipts, requests)))
+    return _with_has_more(_pages(receipts, _list_requests(requests)))
 
 
 def answer_searches(receipts: DataFrame, requests: DataFrame) -> DataFrame:
     """The newest-first page of matches that each saved ``search`` request asks for."""
-    searches = requests.where(F.col("kind") == "search").withColumns(
-        {
-            "start": F.coalesce("page_offset", F.lit(0)),
-            "size": F.coalesce("page_size", F.lit(SEARCH_PAGE_SIZE)),
-        }
-    )
-    paged = _pages(_matches(receipts, searches, lambda request: _mentions(request.search_text)))
-    return paged.select("request_id", "position", "receipt_key", "created_at", "match_count")
+    saved = requests.where(F.col("kind") == "search").fillna({"page_offset": 0, "page_size": SEARCH_PAGE_SIZE})
+    searches = [
+        _Request.of(row.request_id, row.page_offset, row.page_size, _mentions(row.search_text))
+        for row in saved.collect()
+    ]
+    return _pages(receipts, searches).select("request_id", "position", "receipt_key", "created_at", "match_count")
 
 
 def lookup_receipts(pages: DataFrame, bodies: DataFrame, requests: DataFrame) -> DataFrame:
@@ -147,62 +165,50 @@ def _mentions(text: str | None) -> Column:
     return F.col("text").contains(wanted)
 
 
-def _list_matches(receipts: DataFrame, requests: DataFrame) -> DataFrame:
-    size = F.coalesce("page_size", F.lit(LIST_PAGE_SIZE)).cast("bigint")
-    listings = requests.where(F.col("kind") == "list").withColumns(
-        {"start": F.coalesce("page_num", F.lit(0)) * size, "size": size}
-    )
-    return _matches(receipts, listings, lambda row: _meets(row.date_from, row.date_to, row.inn, row.kkt_owner))
-
-
-def _request(request_id: int, start: int, size: int) -> Column:
-    """A request as a constant. A page that starts before the first position is empty."""
-    stop = start + size if start >= 0 else start
-    return F.expr(f"named_struct('request_id', {request_id:d}L, 'start', {start:d}L, 'stop', {stop:d}L)")
-
-
-def _as_one_request(receipts: DataFrame, start: int, size: int) -> DataFrame:
-    tagged = receipts.withColumn("request", _request(0, start, size))
-    return tagged.select("request.*", "receipt_key", "created_at")
+def _list_requests(requests: DataFrame) -> list[_Request]:
+    saved = requests.where(F.col("kind") == "list").fillna({"page_num": 0, "page_size": LIST_PAGE_SIZE})
+    return [
+        _Request.of(
+            row.request_id,
+            row.page_num * row.page_size,
+            row.page_size,
+            _meets(row.date_from, row.date_to, row.inn, row.kkt_owner),
+        )
+        for row in saved.collect()
+    ]
 
 
-def _matches(receipts: DataFrame, requests: DataFrame, selects: Callable[[Row], Column]) -> DataFrame:
+def _matches(receipts: DataFrame, requests: Sequence[_Request]) -> DataFrame:
     """One row per request and receipt that it selects, with the request's ``start`` and ``stop``."""
+    scans, requests = [], requests or [_Request(0, 0, 0, F.lit(False))]
+    for first in range(0, len(requests), REQUESTS_PER_SCAN):
+        tags = (F.when(request.selects, request.tag()) for request in requests[first : first + REQUESTS_PER_SCAN])
+        tagged = receipts.withColumn("request", F.explode_outer(F.array(*tags)))
+        scans.append(tagged.where("request IS NOT NULL").select("request.*", "receipt_key", "created_at"))
+    return reduce(DataFrame.unionByName, scans)
 
-    def scan(group: Sequence[Row]) -> DataFrame:
-        tags = [F.when(selects(row), _request(row.request_id, row.start, row.size)) for row in group]
-        no_tag = F.when(F.lit(False), _request(0, 0, 0))
-        tagged = receipts.withColumn("request", F.explode_outer(F.array(no_tag, *tags)))
-        return tagged.where("request IS NOT NULL").select("request.*", "receipt_key", "created_at")
 
-    scans, remaining = [], requests
-    while True:
-        group = remaining.orderBy("request_id").take(REQUESTS_PER_SCAN)
-        scans.append(scan(group))
-        if len(group) < REQUESTS_PER_SCAN:
-            return reduce(DataFrame.unionByName, scans)
-        remaining = requests.where(F.col("request_id") > group[-1].request_id)
+def _pages(receipts: DataFrame, requests: Sequence[_Request], newest_first: bool = True) -> DataFrame:
+    """Each request's matches at positions ``start`` to ``stop``; receipts without a time come last.
 
-
-def _pages(matches: DataFrame, newest_first: bool = True) -> DataFrame:
-    """Keep each request's matches at positions ``start`` to ``stop``; receipts without a time come last.
-
-    Matches are first counted per calendar day, so that only the days that reach into a page are sorted.
+    The matches themselves are never stored or shuffled. They are counted per calendar day first, which tells the
+    days that reach into each page and how deeply. Only so many matches of those days go on to be ranked.
     """
     in_order = F.desc_nulls_last if newest_first else F.asc_nulls_last
-    dated = checkpoint(matches).withColumn("day", F.col("created_at").cast("date"))
-    days = Window.partitionBy("request_id").orderBy(in_order("day"))
-    spans = dated.groupBy("request_id", "start", "stop", "day").count()
-    spans = spans.withColumns(
-        {
-            "earlier": F.sum("count").over(days) - F.col("count"),
-            "match_count": F.sum("count").over(Window.partitionBy("request_id")),
-        }
-    )
-    slot = F.struct("request_id", "day").alias("slot")
-    needed = spans.where("earlier < stop AND earlier + count > start").select(slot, "earlier", "match_count")
-    candidates = dated.select("*", slot, F.lit(1).alias("one")).join(needed, "slot")
-    ranked = running(candidates, ["slot"], [in_order("created_at"), "receipt_key"], {"rank": ("sum", "one")})
+    slot = F.struct("request_id", F.col("created_at").cast("date").alias("day"))
+    matches, requested = _matches(receipts, requests).withColumn("slot", slot), Window.partitionBy("slot.request_id")
+    spans = matches.groupBy("slot", "start", "stop").count()
+    earlier = F.sum("count").over(requested.orderBy(in_order("slot.day"))) - F.col("count")
+    spans = spans.withColumns({"earlier": earlier, "match_count": F.sum("count").over(requested)})
+    reached = spans.where("greatest(earlier, start) < least(earlier + count, stop)")
+    needed = as_parquet(reached.selectExpr("slot", "earlier", "match_count", "least(count, stop - earlier) AS depth"))
+    depth = needed.agg(F.max("depth")).first()[0] or 1
+
+    candidates, order = matches.join(needed, "slot"), [in_order("created_at"), "receipt_key"]
+    if depth <= MAX_TOP_ROWS:
+        ranked = top_rows(candidates, ["request_id", "earlier"], order, depth, "rank")
+    else:
+        ranked = running(candidates.withColumn("one", F.lit(1)), ["slot"], order, {"rank": ("sum", "one")})
     placed = ranked.withColumn("position", F.col("earlier") + F.col("rank") - 1)
     return placed.where("position >= start AND position < stop")
 
