@@ -1,19 +1,21 @@
 """Jobs that maintain logs and tables: what they write, and that they can be repeated or stopped."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import brute
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import at, body, frame, listing, page, read_rows, write_tables
-from tillroll.plans import collecting, merging, unifying
+from tillroll.plans import collecting, merging, publishing, unifying
 from tillroll.plans.refreshing import ScrapedLines
 from tillroll.queries import unify
-from tillroll.queries.common import scraped_logs
+from tillroll.queries.common import scraped_logs, unified_stage
 from tillroll.queries.expected import expected_sql
 from tillroll.sources import logs
 from tillroll.sources.extracts import CHECK_HEADERS, CHECK_LINES
-from tillroll.sources.tables import PartitionedTable, Table
+from tillroll.sources.tables import Table
 
 
 def test_landing_stops_where_the_run_does_and_lands_no_page_twice(spark, tmp_path):
@@ -73,7 +75,7 @@ def test_body_delivery_on_the_given_tables(spark, medium_dir):
 
 
 def test_body_delivery_survives_a_stop_and_a_repeat(spark, tmp_path):
-    table, quarantine = PartitionedTable.by_key(spark, tmp_path / "t", "receipt_key"), Table(spark, tmp_path / "q")
+    table, quarantine = Table(spark, tmp_path / "t"), Table(spark, tmp_path / "q")
     logged = frame(spark, "fiscal_docs", [body(1, "a", "x"), body(2, "b")])
     before = rows_of(merging.store_current_bodies(logged, table))
     # A made-up delivery; its last two lines are unusable on purpose.
@@ -100,7 +102,7 @@ def test_check_delivery_on_the_given_tables(spark, medium_dir, tmp_path):
 
 
 def test_check_delivery_replaces_whole_checks_and_can_be_repeated(spark, tmp_path, as_if_large):
-    table = PartitionedTable.by_key(spark, tmp_path / "checks", "source_key")
+    table = Table(spark, tmp_path / "checks")
     headers = frame(spark, "check_headers", [(check, "А", None, 1.0) for check in (1, 2, None)])
     lines = frame(spark, "check_lines", [(check, "old", None, 1.0, 1.0) for check in [*[1] * 20, 2]])
     merging.store_checks(headers, lines, table)
@@ -144,3 +146,15 @@ def test_a_later_load_completes_renames_and_removes_receipts(spark, tmp_path):
     assert_rows(lines.select("source_key", "brand_name"), [("a", "Бета"), ("c", "Бета")])
     lines = table.load(frame(spark, "receipt_pages", [late]), frame(spark, "fiscal_docs", []))
     assert_rows(lines.select("source_key", "brand_name"), [("a", "Альфа"), ("b", "Гамма")])
+
+
+def test_published_months_are_plain_parquet_and_are_replaced_one_at_a_time(spark, small_dir, tmp_path):
+    lines, path = unified_stage(spark, small_dir), f"{tmp_path}/published"
+    publishing.publish_months(lines, path)
+    before, latest = set(Path(path).rglob("*.parquet")), publishing.latest_month(spark, path)
+    publishing.publish_months(lines, path, only=latest)
+    assert {file.parent for file in before ^ set(Path(path).rglob("*.parquet"))} == {Path(path, f"month={latest}")}
+    assert_rows(spark.read.parquet(path).drop("month"), rows_of(lines))
+
+    publishing.publish_months(lines.limit(0), path, only=latest)
+    assert publishing.latest_month(spark, path) < latest

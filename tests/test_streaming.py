@@ -19,20 +19,17 @@ def jobs(spark, awkward_dir, tmp_path):
     listed, fetched = (stream_input(spark, awkward_dir, name, 1) for name in ("receipt_pages", "fiscal_docs"))
     lines, updates, vectors = read_inputs(spark, awkward_dir, "check_lines", "type_updates", "name_vectors")
 
-    def keyed(column):
-        return PartitionedTable.by_key(spark, out, column)
-
     def monthly(path, column="purchase_day"):
         return PartitionedTable.by_month(spark, path, column)
 
     return {
-        "stream_upsert_receipts": lambda: pages.upsert_receipts(listed, keyed("receipt_key")),
+        "stream_upsert_receipts": lambda: pages.upsert_receipts(listed, Table(spark, out)),
         "stream_page_metrics": lambda: pages.hourly_page_metrics(listed, monthly(out, "hour_start")),
         "stream_daily_brand_receipts": lambda: pages.daily_brand_receipts(listed, monthly(side), monthly(out)),
-        "stream_new_names": lambda: bodies.queue_new_names(fetched, vectors, keyed("name")),
+        "stream_new_names": lambda: bodies.queue_new_names(fetched, vectors, Table(spark, out)),
         "stream_categorize_lines": lambda: bodies.categorize_lines(fetched, lines, updates, Table(spark, out)),
         "stream_price_outliers": lambda: bodies.flag_price_outliers(fetched, lines, Table(spark, out)),
-        "stream_match_bodies": lambda: matching.match_bodies(listed, fetched, keyed("receipt_key"), Table(spark, side)),
+        "stream_match_bodies": lambda: matching.match_bodies(listed, fetched, Table(spark, out), Table(spark, side)),
     }
 
 

@@ -1,6 +1,6 @@
 """Merging deliveries and decisions into stored tables.
 
-Every merge is one atomic write per table and gives the same table when it is repeated.
+Every merge is one atomic write per table, about as large as the change, and gives the same table when repeated.
 """
 
 from collections.abc import Callable
@@ -14,23 +14,31 @@ from tillroll.operators.labels import latest_decisions
 from tillroll.operators.ordering import last_rows
 from tillroll.operators.receipts import latest_bodies
 from tillroll.operators.relational import drop_incomplete
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import hot_keys, lookup_join
 from tillroll.plans.loading import load_csv_files, load_log_lines
 from tillroll.plans.outcome import Outcome, finished
 from tillroll.session import side_by_side
 from tillroll.sources.extracts import CHECK_HEADERS, CHECK_LINES
 from tillroll.sources.logs import BODY_LOG
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import as_parquet, checkpoint
 from tillroll.sources.tables import Note, PartitionedTable, Table
 
+Fold = Callable[[DataFrame], DataFrame]
 
-def fold_into(
-    table: PartitionedTable, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], note: Note | None = None
-) -> DataFrame:
-    """Upsert: ``fold`` reduces stored and new rows together to one row per key.
 
-    Only the parts that ``rows`` touch are read and rewritten. Returns the whole table.
+def fold_into(table: Table, rows: DataFrame, key: str, fold: Fold, note: Note | None = None) -> DataFrame:
+    """Upsert: ``fold`` reduces stored and new rows together to the rows that each ``key`` should have.
+
+    Only the keys in ``rows`` are read and written. Returns the whole table.
     """
+    if table.exists():
+        rows = as_parquet(rows)
+        rows = rows.unionByName(table.read_keys(rows.select(key)).select(*rows.columns))
+    return table.upsert(fold(rows), key, note)
+
+
+def fold_into_parts(table: PartitionedTable, rows: DataFrame, fold: Fold, note: Note | None = None) -> DataFrame:
+    """:func:`fold_into` for tables of totals, whose parts are small: those that ``rows`` touch are rewritten."""
     if not table.exists():
         return table.replace(fold(rows), note)
     rows = checkpoint(rows)
@@ -38,47 +46,31 @@ def fold_into(
     return table.replace_parts(fold(table.read_parts(parts).unionByName(rows)), parts, note)
 
 
-def replace_keys(table: PartitionedTable, keys: DataFrame, rows: DataFrame, note: Note | None = None) -> DataFrame:
-    """Remove all stored rows of the keys in the one-column frame ``keys``, and add ``rows`` in their place."""
-    if not table.exists():
-        return table.replace(rows, note)
-    (key,), parts = keys.columns, table.parts_of(keys)
-    kept = lookup_join(table.read_parts(parts), keys.distinct(), key, "left_anti")
-    return table.replace_parts(rows.unionByName(kept), parts, note)
-
-
-def store_current_bodies(bodies: DataFrame, table: PartitionedTable) -> DataFrame:
-    """Start a table, keyed by ``receipt_key``, with the latest logged body of each receipt."""
+def store_current_bodies(bodies: DataFrame, table: Table) -> DataFrame:
+    """Start a table with the latest logged body of each receipt."""
     return table.replace(latest_bodies(bodies).select("receipt_key", "line_items", F.lit("kept").alias("origin")))
 
 
-def merge_body_delivery(lines: DataFrame, table: PartitionedTable, quarantine: Table) -> DataFrame:
+def merge_body_delivery(lines: DataFrame, table: Table, quarantine: Table) -> DataFrame:
     """Upsert raw body lines by key: the last delivered body replaces the stored one whole.
 
     ``origin`` tells whether a body is still the logged one (``kept``), has ``replaced`` a logged one, or was
     ``inserted`` for a receipt that the log lacked.
     """
     accepted = load_log_lines(lines, BODY_LOG, quarantine, required="receipt_key").where("reason IS NULL")
-    delivered = last_rows(accepted, ["receipt_key"], ["line_id"]).select(
-        "receipt_key", F.struct("line_items").alias("delivery")
-    )
-    parts = table.parts_of(accepted)
-    is_new, was = F.col("delivery").isNotNull(), F.coalesce("origin", F.lit("inserted"))
-    merged = table.read_parts(parts).join(delivered, "receipt_key", "full").select(
-        "receipt_key",
-        F.when(is_new, F.col("delivery.line_items")).otherwise(F.col("line_items")).alias("line_items"),
-        F.when(is_new & (was == "kept"), "replaced").otherwise(was).alias("origin"),
-    )
-    return table.replace_parts(merged, parts)
+    delivered = last_rows(accepted, ["receipt_key"], ["line_id"]).select("receipt_key", "line_items")
+    stored = table.read_keys(accepted.select("receipt_key")).select("receipt_key", "origin")
+    origin = F.when(F.col("origin") != "inserted", "replaced").otherwise("inserted")
+    return table.upsert(delivered.join(stored, "receipt_key", "left").withColumn("origin", origin), "receipt_key")
 
 
-def store_checks(headers: DataFrame, lines: DataFrame, table: PartitionedTable) -> DataFrame:
-    """Start a table of purchase lines, keyed by ``source_key``, from the bulk extracts."""
+def store_checks(headers: DataFrame, lines: DataFrame, table: Table) -> DataFrame:
+    """Start a table of purchase lines from the bulk extracts."""
     return table.replace(normalize_checks(headers, lines).withColumn("delivered", F.lit(False)))
 
 
 def merge_check_delivery(
-    header_files: DataFrame, line_files: DataFrame, table: PartitionedTable, quarantine_dir: str
+    header_files: DataFrame, line_files: DataFrame, table: Table, quarantine_dir: str
 ) -> DataFrame:
     """Merge delivered CSV files: a check with a delivered header is replaced whole, or added if it is new."""
     spark = table.spark
@@ -89,7 +81,7 @@ def merge_check_delivery(
     )
     headers = drop_incomplete(headers, ["check_id"])
     delivered = normalize_checks(headers, lines).withColumn("delivered", F.lit(True))
-    return replace_keys(table, headers.select(F.col("check_id").alias("source_key")), delivered)
+    return table.upsert(delivered, "source_key")
 
 
 def store_typed_lines(check_lines: DataFrame, table: Table) -> DataFrame:
@@ -104,13 +96,15 @@ def merge_type_updates(updates: DataFrame, table: Table) -> Outcome:
     """Give every stored line the latest category decided for its name; ``changed`` marks the differences.
 
     Lines remember which decision they follow, so an older one that is delivered late does not undo it.
+    Only the lines of names with a newer decision are written.
     """
     decisions = latest_decisions(updates).selectExpr(
         "item AS name", "item_type AS new_type", "struct(decided_at, update_id) AS new_decision"
     )
-    stored, latest = table.read(), F.greatest("decision", "new_decision")
-    item_type = F.when(F.col("new_decision") == latest, F.col("new_type")).otherwise(F.col("item_type"))
-    decided = lookup_join(stored, decisions, "name", "left").withColumns({"item_type": item_type, "decision": latest})
-    merged = table.replace(decided.select(*stored.columns))
+    stored = table.read_keys(decisions.select("name"))
+    is_newer = F.col("decision").isNull() | (F.col("decision") < F.col("new_decision"))
+    decided = lookup_join(stored, decisions, "name", hot=hot_keys(table.read(), "name")).where(is_newer)
+    changed = decided.withColumns({"item_type": F.col("new_type"), "decision": F.col("new_decision")})
+    merged = table.upsert(changed.select(*table.read().columns), "name")
     rows = merged.drop("decision").withColumn("changed", ~F.col("item_type").eqNullSafe(F.col("old_type")))
     return finished("merge_type_updates", rows, changed_lines=rows.where("changed").count())

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.brands import brand_sightings, canonical_brands
 from tillroll.operators.receipts import keyed_listings, latest_bodies, latest_listings, scraped_lines
-from tillroll.operators.relational import drop_incomplete, union_sources
+from tillroll.operators.relational import drop_incomplete
 from tillroll.operators.skew import lookup_join
-from tillroll.plans.merging import fold_into, replace_keys
+from tillroll.plans.merging import fold_into
 from tillroll.session import side_by_side
-from tillroll.sources.scratch import checkpoint
-from tillroll.sources.tables import PartitionedTable, Table
+from tillroll.sources.scratch import as_parquet, checkpoint
+from tillroll.sources.tables import Table
 
 
 class ScrapedLines:
@@ -18,12 +18,11 @@ class ScrapedLines:
     Keeping those lets a load complete a receipt whose other half came earlier, without reading old logs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.listings = PartitionedTable.by_key(spark, f"{folder}/listings", "receipt_key", buckets)
-        self.bodies = PartitionedTable.by_key(spark, f"{folder}/bodies", "receipt_key", buckets)
-        self.brands = Table(spark, f"{folder}/brands")
-        self.lines = PartitionedTable.by_key(spark, f"{folder}/lines", "source_key", buckets)
+        self.listings, self.bodies, self.brands, self.lines = (
+            Table(spark, f"{folder}/{name}") for name in ("listings", "bodies", "brands", "lines")
+        )
 
     def load(self, pages: DataFrame, bodies: DataFrame) -> DataFrame:
         """Take in more of both logs, in any order, and rebuild the lines of the receipts they affect.
@@ -34,18 +33,17 @@ class ScrapedLines:
         (brands, changed_brands), all_listings, _ = side_by_side(
             self.spark,
             lambda: self._brands_with(pages),
-            lambda: fold_into(self.listings, listings, latest_listings),
-            lambda: fold_into(self.bodies, bodies, latest_bodies),
+            lambda: fold_into(self.listings, listings, "receipt_key", latest_listings),
+            lambda: fold_into(self.bodies, bodies, "receipt_key", latest_bodies),
         )
-        rebranded = lookup_join(all_listings, changed_brands, "brand_id", "left_semi")
-        touched = union_sources(*(rows.select("receipt_key") for rows in (listings, bodies, rebranded)))
-        keys = checkpoint(drop_incomplete(touched, ["receipt_key"]).distinct())
-
-        def affected(table: PartitionedTable) -> DataFrame:
-            return table.read_parts(table.parts_of(keys)).join(keys, "receipt_key", "left_semi")
-
-        rebuilt = scraped_lines(affected(self.listings), brands, affected(self.bodies)).drop("item_type", "total")
-        lines = replace_keys(self.lines, keys.toDF("source_key"), rebuilt)
+        touched = listings.select("receipt_key").union(bodies.select("receipt_key"))
+        if not changed_brands.isEmpty():
+            rebranded = lookup_join(all_listings, changed_brands, "brand_id", "left_semi")
+            touched = touched.union(rebranded.select("receipt_key"))
+        keys = as_parquet(drop_incomplete(touched, ["receipt_key"]).distinct())
+        listed, fetched = (as_parquet(table.read_keys(keys)) for table in (self.listings, self.bodies))
+        rebuilt = scraped_lines(listed, brands, fetched).drop("item_type", "total")
+        lines = self.lines.upsert(rebuilt, "source_key", removed=keys)
         # Brands are stored last: until then a repeated load still sees which of them changed.
         self.brands.replace(brands)
         return lines

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.encoders.trigrams import TrigramEncoder
 from tillroll.functions.products import known_category
 from tillroll.operators.receipts import without_amounts
-from tillroll.operators.unify import purchase_lines
+from tillroll.operators.skew import Lanes, hot_keys
+from tillroll.operators.unify import purchase_lines, sold_names
 from tillroll.plans.unifying import stage_checks, stage_scraped, stage_unified
 from tillroll.session import side_by_side
 from tillroll.sources.inputs import read_input, read_inputs
@@ -19,11 +20,6 @@ def new_table(spark: SparkSession, label: str) -> Table:
     return Table(spark, scratch_folder(spark, label))
 
 
-def new_keyed_table(spark: SparkSession, label: str, key: str) -> PartitionedTable:
-    """An empty table in the shared scratch folder, bucketed by ``key``."""
-    return PartitionedTable.by_key(spark, scratch_folder(spark, label), key)
-
-
 def new_monthly_table(spark: SparkSession, label: str, column: str) -> PartitionedTable:
     """An empty table in the shared scratch folder, with one part per month of ``column``."""
     return PartitionedTable.by_month(spark, scratch_folder(spark, label), column)
@@ -60,6 +56,11 @@ def name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_lines(pages, without_amounts(bodies), headers, lines).drop("item_price", "item_quantity")
 
 
+def hot_names(spark: SparkSession, data_dir: str) -> Lanes:
+    """The product names that are hot among the purchase lines, found without joining anything."""
+    return hot_keys(sold_names(*read_inputs(spark, data_dir, "check_lines", "fiscal_docs")), "name")
+
+
 def source_stages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The stored purchase lines of the scraped source and of the checks."""
     return side_by_side(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.queries.common import new_keyed_table, new_monthly_table, new_table
+from tillroll.queries.common import new_monthly_table, new_table
 from tillroll.sources.inputs import read_input, read_inputs, stream_input
 from tillroll.sources.logs import append_pages
 from tillroll.sources.scratch import scratch_folder
@@ -18,14 +18,14 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per receipt as pages stream in."""
-    table = new_keyed_table(spark, "current-receipts", "receipt_key")
+    table = new_table(spark, "current-receipts")
     return pages.upsert_receipts(stream_input(spark, data_dir, "receipt_pages"), table)
 
 
 def stream_match_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair streamed listings with the bodies fetched for them within a day."""
     streams = (stream_input(spark, data_dir, name) for name in ("receipt_pages", "fiscal_docs"))
-    events = new_keyed_table(spark, "fetch-events", "receipt_key")
+    events = new_table(spark, "fetch-events")
     return matching.match_bodies(*streams, events, new_table(spark, "retries"))
 
 
@@ -43,7 +43,7 @@ def stream_daily_brand_receipts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_new_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue each arriving product name that has no stored vector, once."""
-    vectors, queue = read_input(spark, data_dir, "name_vectors"), new_keyed_table(spark, "name-queue", "name")
+    vectors, queue = read_input(spark, data_dir, "name_vectors"), new_table(spark, "name-queue")
     return bodies.queue_new_names(stream_input(spark, data_dir, "fiscal_docs"), vectors, queue)
 
 

@@ -8,10 +8,10 @@ from tillroll.operators import brands, receipts
 from tillroll.operators.ordering import row_index
 from tillroll.operators.skew import use_all_cores
 from tillroll.operators.unify import unify_stages
-from tillroll.plans import merging, unifying
+from tillroll.plans import merging, publishing, unifying
 from tillroll.plans.refreshing import ScrapedLines
 from tillroll.queries import common
-from tillroll.queries.common import check_tables, delivery, new_keyed_table, new_table, scraped_logs
+from tillroll.queries.common import check_tables, delivery, new_table, scraped_logs
 from tillroll.session import side_by_side
 from tillroll.sources import logs
 from tillroll.sources.inputs import read_input
@@ -74,7 +74,7 @@ def brand_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_fiscal_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a raw delivery of bodies into the table of current bodies; one summary row per receipt."""
-    table = new_keyed_table(spark, "current-bodies", "receipt_key")
+    table = new_table(spark, "current-bodies")
     merging.store_current_bodies(read_input(spark, data_dir, "fiscal_docs"), table)
     lines = delivery(spark, data_dir, "json_drops", "fiscal")
     return merging.merge_body_delivery(lines, table, new_table(spark, "quarantine")).select(
@@ -84,7 +84,7 @@ def merge_fiscal_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_check_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered CSV checks into the stored purchase lines, replacing resent checks whole."""
-    table = new_keyed_table(spark, "checks", "source_key")
+    table = new_table(spark, "checks")
     merging.store_checks(*check_tables(spark, data_dir), table)
     header_files, line_files = (delivery(spark, data_dir, "csv_drops", feed) for feed in ("headers", "lines"))
     return merging.merge_check_delivery(header_files, line_files, table, scratch_folder(spark, "quarantine"))
@@ -101,9 +101,8 @@ def refresh_scraped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the unified lines in monthly folders, republish the latest month, and count what is there."""
-    lines = unify_stages(*common.source_stages(spark, data_dir))
-    table = common.new_monthly_table(spark, "published", "timestamp")
-    table.replace(lines)
-    if month := unifying.latest_month(table):
-        unifying.publish_month(lines, table, month)
-    return unifying.published_counts(table)
+    lines, path = unify_stages(*common.source_stages(spark, data_dir)), scratch_folder(spark, "published")
+    publishing.publish_months(lines, path)
+    if month := publishing.latest_month(spark, path):
+        publishing.publish_months(lines, path, only=month)
+    return publishing.published_counts(spark, path)

@@ -26,11 +26,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when a file is rewritten or a folder gains, loses or resizes a file."""
-    system, location = _locate(spark, path)
-    summary = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return f"{path}: {summary.getFileCount()} files, {summary.getLength()} bytes, modified {modified}"
+    """Text that changes when any file at or below a path is added, removed, renamed or written to.
+
+    Spark lists the files and hashes each one's name, length and time; none is opened.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    count, digest = listed.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{path}: {count} files, {digest}"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -71,6 +73,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system. Nothing must be there yet."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, target)
+    system.mkdirs(new_location.getParent())
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def _locate(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,7 +9,8 @@ A table takes one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +18,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.times import month_label_sql
+from tillroll.operators.skew import lookup_join
 from tillroll.sources import files
 
 Note = Mapping[str, Any]
 
+# Upserts are merged into the folder below them once they have reached this share of its size.
+COMPACTION_SHARE = 0.5
+# Up to this many keys are looked up with a filter that Parquet's indexes can answer; more take a join.
+FILTERED_KEYS = 500
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One complete state of a table. ``note`` is what its writers want to remember along with the rows."""
+    """One complete state of a table. ``note`` is what its writers want to remember along with the rows.
+
+    With a ``key``, each folder overrides the rows that the folders before it have for the same keys.
+    """
 
     version: int
     schema: dict[str, Any]
     folders: list[str]
     note: dict[str, Any]
+    key: str | None = None
 
 
 class Table:
-    """A Parquet table that is replaced or appended to atomically."""
+    """A Parquet table that is replaced, appended to or updated by key, atomically."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -55,7 +66,15 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them after later writes."""
-        return self._read(lambda folder: True)
+        return self._scan(self._current())
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose column of the same name has a value of the one-column frame ``keys``."""
+        (key,), keys = keys.columns, keys.distinct()
+        few = [value for (value,) in keys.take(FILTERED_KEYS + 1)]
+        if len(few) <= FILTERED_KEYS:
+            return self.read().where(F.col(key).isin(few))
+        return lookup_join(self.read(), keys, key, "left_semi")
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> DataFrame:
         """Make ``rows`` the whole table and read it back."""
@@ -65,6 +84,30 @@ class Table:
         """Add ``rows`` and read the whole table back."""
         return self._commit(rows, note, keep=lambda folder: True)
 
+    def upsert(
+        self, rows: DataFrame, key: str, note: Note | None = None, removed: DataFrame | None = None
+    ) -> DataFrame:
+        """Let ``rows`` replace all stored rows of their ``key``, a column or SQL, and read the whole table back.
+
+        The keys in the one-column frame ``removed`` lose their stored rows as well. A null key replaces nothing.
+        Only the change is written, as a folder on top of the others. Folders are merged when they come close in
+        size, so they stay few and a row is rewritten a logarithmic number of times.
+        """
+        before = self.last_commit()
+        if before and before.key != key and len(before.folders) > 1:
+            raise ValueError(f"{self.path} has several folders and is not keyed by {key}; replace it first")
+        commit = replace(self._next(rows, note), key=key)
+        if before and removed is not None:
+            rows = rows.unionByName(removed.toDF("_removed").dropna().distinct(), allowMissingColumns=True)
+        folders = [*commit.folders, self._write_sorted(rows, commit)]
+        sizes = [files.total_bytes(self.spark, f"{self.path}/{folder}") for folder in folders]
+        for first in range(len(folders) - 1):
+            if sum(sizes[first + 1 :]) >= COMPACTION_SHARE * sizes[first]:
+                merged = self._overlay(commit, folders[first:])
+                folders[first:] = [self._write_sorted(merged if first else merged.where("_removed IS NULL"), commit)]
+                break
+        return self._publish(replace(commit, folders=folders))
+
     def retired_folders(self) -> list[str]:
         """Folders of replaced or broken-off writes, which the current state does not use."""
         commit = self.last_commit()
@@ -72,35 +115,62 @@ class Table:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("write-") and name not in used]
 
+    def _current(self) -> Commit:
+        commit = self.last_commit()
+        if commit is None:
+            raise FileNotFoundError(f"no finished write in {self.path}")
+        return commit
+
+    def _next(self, rows: DataFrame, note: Note | None) -> Commit:
+        """The next commit, so far with the folders and the key of the last."""
+        before = self.last_commit() or Commit(0, {}, [], {})
+        notes = {**before.note, **(note or {})}
+        return replace(before, version=before.version + 1, schema=rows.schema.jsonValue(), note=notes)
+
+    def _commit(self, rows: DataFrame, note: Note | None, keep: Callable[[str], bool]) -> DataFrame:
+        commit = self._next(rows, note)
+        kept = list(filter(keep, commit.folders))
+        if kept and commit.key:
+            raise ValueError(f"{self.path} is keyed by {commit.key}; upsert into it")
+        return self._publish(replace(commit, folders=kept + self._write(rows, _new_folder(commit)), key=None))
+
+    def _publish(self, commit: Commit) -> DataFrame:
+        files.create_text(self.spark, f"{self.path}/_commits/{commit.version:08d}.json", json.dumps(asdict(commit)))
+        return self._scan(commit)
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         rows.write.parquet(f"{self.path}/{folder}")
         return [folder]
 
-    def _commit(self, rows: DataFrame, note: Note | None, keep: Callable[[str], bool]) -> DataFrame:
-        before = self.last_commit() or Commit(0, {}, [], {})
-        version = before.version + 1
-        written = self._write(rows, f"write-{version:08d}-{uuid.uuid4().hex[:8]}")
-        folders = [*filter(keep, before.folders), *written]
-        commit = Commit(version, rows.schema.jsonValue(), folders, {**before.note, **(note or {})})
-        files.create_text(self.spark, f"{self.path}/_commits/{version:08d}.json", json.dumps(asdict(commit)))
-        return self._scan(commit, folders)
-
-    def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
-        commit = self.last_commit()
-        if commit is None:
-            raise FileNotFoundError(f"no finished write in {self.path}")
-        return self._scan(commit, list(filter(wanted, commit.folders)))
+    def _write_sorted(self, rows: DataFrame, commit: Commit) -> str:
+        """Write a folder in whose files a lookup by key needs to read only a few pages."""
+        (folder,) = self._write(rows.sortWithinPartitions(F.expr(commit.key)), _new_folder(commit))
+        return folder
 
-    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
+    def _scan(self, commit: Commit) -> DataFrame:
+        if commit.key and len(commit.folders) > 1:
+            return self._overlay(commit, commit.folders).where("_removed IS NULL").drop("_removed")
         reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in commit.folders))
+
+    def _overlay(self, commit: Commit, folders: list[str]) -> DataFrame:
+        """The rows, and the marks of ``_removed`` keys, that no later one of the folders overrides."""
+        sample = self._scan(replace(commit, folders=folders[-1:]))
+        reader = self.spark.read.schema(sample.withColumn("_removed", F.expr(commit.key)).schema)
+        key = F.coalesce(F.expr(commit.key), "_removed")
+        *older, newest = (reader.parquet(f"{self.path}/{folder}").withColumn("_key", key) for folder in folders)
+        visible, overridden = [newest], newest.select("_key")
+        for layer in reversed(older):
+            visible.append(lookup_join(layer, overridden.distinct(), "_key", "left_anti"))
+            overridden = overridden.union(layer.select("_key"))
+        return reduce(DataFrame.unionByName, visible).drop("_key")
 
 
 class PartitionedTable(Table):
     """A table with one folder per part, so that a change rewrites only the parts it touches.
 
     ``part_sql`` computes a row's part. It is stored with the table, and the stored one wins when the table
-    is opened again, so rows keep their part on a cluster of another size.
+    is opened again, so rows always keep their part.
     """
 
     def __init__(self, spark: SparkSession, path: str, part_name: str, part_sql: str) -> None:
@@ -113,24 +183,19 @@ class PartitionedTable(Table):
         """One part per calendar month of ``column``, and one for rows without a time."""
         return cls(spark, path, "month", month_label_sql(column))
 
-    @classmethod
-    def by_key(cls, spark: SparkSession, path: str, column: str, buckets: int | None = None) -> Self:
-        """One part per hash bucket of ``column``; by default as many as the cluster has cores."""
-        buckets = buckets or spark.sparkContext.defaultParallelism
-        return cls(spark, path, "bucket", f"pmod(xxhash64(`{column}`), {buckets})")
-
     def parts(self) -> list[str]:
         """The parts that hold rows, sorted."""
         commit = self.last_commit()
         return sorted({_part_of(folder) for folder in commit.folders}) if commit else []
 
     def parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts that ``rows`` belong to. There are at most as many as buckets or months."""
+        """The parts that ``rows`` belong to. There are at most as many as the table can have folders."""
         return {part for (part,) in rows.selectExpr(f"cast({self.part_sql} AS string)").distinct().collect()}
 
     def read_parts(self, parts: Collection[str]) -> DataFrame:
         """The current rows of some parts. Other folders are not even listed."""
-        return self._read(lambda folder: _part_of(folder) in parts)
+        commit = self._current()
+        return self._scan(replace(commit, folders=[folder for folder in commit.folders if _part_of(folder) in parts]))
 
     def replace_parts(self, rows: DataFrame, parts: Collection[str], note: Note | None = None) -> DataFrame:
         """Replace ``parts`` by ``rows``, which must belong to them. A part without rows becomes empty."""
@@ -152,5 +217,9 @@ def parquet_stage(rows: DataFrame, base_dir: str, name: str) -> DataFrame:
     return Table(rows.sparkSession, f"{base_dir}/{name}").replace(rows)
 
 
+def _new_folder(commit: Commit) -> str:
+    return f"write-{commit.version:08d}-{uuid.uuid4().hex[:8]}"
+
+
 def _part_of(folder: str) -> str:
     return folder.rpartition("=")[2]

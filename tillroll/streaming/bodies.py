@@ -11,14 +11,14 @@ from tillroll.operators.relational import drop_incomplete
 from tillroll.operators.skew import lookup_join
 from tillroll.plans.merging import fold_into
 from tillroll.sources.scratch import checkpoint
-from tillroll.sources.tables import Note, PartitionedTable, Table
+from tillroll.sources.tables import Note, Table
 from tillroll.streaming.sinks import append_stream, drain
 
 # Fences learned from fewer prices than this raise no alerts.
 MIN_PRICES = 4
 
 
-def queue_new_names(bodies: DataFrame, vectors: DataFrame, queue: PartitionedTable) -> DataFrame:
+def queue_new_names(bodies: DataFrame, vectors: DataFrame, queue: Table) -> DataFrame:
     """Keep each ``name`` that ``vectors`` lacks once in ``queue``, with its first sighting and line count."""
     items = drop_incomplete(explode_line_items(bodies, keep_empty=False), ["item"])
     sightings = items.selectExpr("item AS name", "fetched_at AS first_seen", "1 AS line_count")
@@ -29,7 +29,7 @@ def queue_new_names(bodies: DataFrame, vectors: DataFrame, queue: PartitionedTab
         )
 
     def enqueue(batch: DataFrame, note: Note) -> None:
-        fold_into(queue, fold(batch).join(vectors, "name", "left_anti"), fold, note)
+        fold_into(queue, fold(batch).join(vectors, "name", "left_anti"), "name", fold, note)
 
     return drain(sightings, queue, enqueue)
 

@@ -10,35 +10,23 @@ from pyspark.sql import functions as F
 from tillroll.operators.ordering import running
 from tillroll.operators.receipts import keyed_listings
 from tillroll.operators.relational import drop_incomplete, union_sources
-from tillroll.operators.skew import lookup_join
-from tillroll.plans.merging import replace_keys
-from tillroll.sources.scratch import checkpoint
-from tillroll.sources.tables import Note, PartitionedTable, Table
-from tillroll.streaming.sinks import drain
+from tillroll.sources.tables import Table
+from tillroll.streaming.sinks import fold_stream
 
 ANSWER_WITHIN_HOURS = 24
 _MICROS_PER_SECOND = 1_000_000
 
 
-def match_bodies(pages: DataFrame, bodies: DataFrame, events: PartitionedTable, retries: Table) -> DataFrame:
+def match_bodies(pages: DataFrame, bodies: DataFrame, events: Table, retries: Table) -> DataFrame:
     """Each listing with the first body of its key fetched within a day after it, and the wait in seconds.
 
-    ``events`` is keyed by ``receipt_key``. Listings that are unanswered at the end replace ``retries``.
+    ``events`` keeps both streams by receipt. Listings that are unanswered at the end replace ``retries``.
     """
     arriving = union_sources(
         keyed_listings(pages).select("receipt_key", "fetched_at", "page_id", "position"),
         drop_incomplete(bodies, ["receipt_key"]).select("receipt_key", "fetched_at", "body_id"),
     )
-
-    def rematch(batch: DataFrame, note: Note) -> None:
-        affected = batch = checkpoint(batch)
-        keys = batch.select("receipt_key").distinct()
-        if events.exists():
-            stored = events.read_parts(events.parts_of(batch)).select(*batch.columns)
-            affected = batch.unionByName(lookup_join(stored, keys, "receipt_key", "left_semi"))
-        replace_keys(events, keys, _with_next_body(affected), note)
-
-    listings = drain(arriving, events, rematch).where(F.col("position").isNotNull())
+    listings = fold_stream(arriving, events, "receipt_key", _with_next_body).where(F.col("position").isNotNull())
     wait = F.timestamp_diff("MICROSECOND", "fetched_at", "next_body.fetched_at")
     in_time = wait <= ANSWER_WITHIN_HOURS * 3600 * _MICROS_PER_SECOND
     matches = listings.select(

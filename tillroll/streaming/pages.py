@@ -9,7 +9,7 @@ from tillroll.operators.collection import is_final_page, page_counts
 from tillroll.operators.ordering import last_rows
 from tillroll.operators.receipts import LISTING_RECENCY, flatten_receipts, keyed_listings
 from tillroll.operators.relational import drop_incomplete
-from tillroll.plans.merging import fold_into
+from tillroll.plans.merging import fold_into_parts
 from tillroll.plans.outcome import Outcome, finished
 from tillroll.sources import files
 from tillroll.sources.logs import PAGE_LOG
@@ -41,7 +41,7 @@ def ingest_pages(spark: SparkSession, landing: str, table: Table, files_per_batc
     return finished("ingest_pages", drain(landed, table, append), **totals)
 
 
-def upsert_receipts(pages: DataFrame, table: PartitionedTable) -> DataFrame:
+def upsert_receipts(pages: DataFrame, table: Table) -> DataFrame:
     """Keep one row per ``receipt_key``: its latest listing, when it was first and last seen, and how often.
 
     A late page is counted, but does not overwrite what was fetched after it.
@@ -66,7 +66,7 @@ def upsert_receipts(pages: DataFrame, table: PartitionedTable) -> DataFrame:
         )
         return folded.select("*", "latest.*").select(*rows.columns)
 
-    return fold_stream(sightings, table, fold).drop("recency")
+    return fold_stream(sightings, table, "receipt_key", fold).drop("recency")
 
 
 def hourly_page_metrics(pages: DataFrame, table: PartitionedTable) -> DataFrame:
@@ -79,8 +79,12 @@ def hourly_page_metrics(pages: DataFrame, table: PartitionedTable) -> DataFrame:
         F.count_if(list_length("receipts") == 0).alias("empty_pages"),
         F.count_if(is_final_page()).alias("final_pages"),
     )
-    # An hour's page count only grows, so its newest row is the one with the most pages.
-    return fold_stream(hourly, table, lambda rows: last_rows(rows, ["hour_start"], ["total_pages"]), "update")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        # An hour's page count only grows, so its newest row is the one with the most pages.
+        return last_rows(rows, ["hour_start"], ["total_pages"])
+
+    return drain(hourly, table, lambda batch, note: fold_into_parts(table, batch, newest, note), "update")
 
 
 def daily_brand_receipts(pages: DataFrame, counted: PartitionedTable, counts: PartitionedTable) -> DataFrame:
@@ -104,6 +108,6 @@ def daily_brand_receipts(pages: DataFrame, counted: PartitionedTable, counts: Pa
             new = checkpoint(new.subtract(earlier.select(*new.columns)))
         if counted.note().get("batch_id") != batch_id:
             counted.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), note)
-        fold_into(counts, add_up(new.withColumn("receipt_count", F.lit(1))), add_up, note)
+        fold_into_parts(counts, add_up(new.withColumn("receipt_count", F.lit(1))), add_up, note)
 
     return drain(listings, counts, count_new)

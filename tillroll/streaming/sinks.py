@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillroll.plans.merging import fold_into
-from tillroll.sources.tables import Note, PartitionedTable, Table
+from tillroll.sources.tables import Note, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +39,6 @@ def append_stream(stream: DataFrame, table: Table, transform: Transform) -> Data
     return drain(stream, table, lambda batch, note: table.append(transform(batch), note))
 
 
-def fold_stream(stream: DataFrame, table: PartitionedTable, fold: Transform, output_mode: str = "append") -> DataFrame:
-    """Upsert every micro-batch into ``table``; ``fold`` reduces stored and new rows to one per key."""
-    return drain(stream, table, lambda batch, note: fold_into(table, batch, fold, note), output_mode)
+def fold_stream(stream: DataFrame, table: Table, key: str, fold: Transform) -> DataFrame:
+    """Upsert every micro-batch into ``table``; ``fold`` reduces stored and new rows to those of each ``key``."""
+    return drain(stream, table, lambda batch, note: fold_into(table, batch, key, fold, note))
