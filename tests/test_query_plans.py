@@ -1,10 +1,13 @@
 """What the physical plans must and must not contain for the queries to hold up on large inputs."""
 
+import re
+
 import pytest
 
 from tillroll.operators import skew
+from tillroll.operators.labels import labelled_lines
 from tillroll.operators.unify import unify_stages
-from tillroll.queries import browse, common, quality, reports
+from tillroll.queries import browse, common, labels, quality, reports
 
 
 @pytest.fixture
@@ -40,6 +43,27 @@ def test_without_hot_keys_nothing_is_salted_and_filters_reach_the_scan(spark, sm
     assert "fiscal_docs" not in plan
 
 
+def test_name_and_category_filters_reach_the_scan_of_a_salted_join(spark, awkward_dir, as_if_large, plan_of):
+    plan = plan_of(labelled_lines(common.all_lines(spark, awkward_dir)))
+    assert "_right_lane" in plan
+    assert "IsNotNull(name)" in scanned(plan, "PushedFilters")
+    assert "Not(EqualTo(category," in scanned(plan, "PushedFilters")
+
+
+@pytest.mark.parametrize("query", [labels.fill_types_from_names, reports.monthly_category_spend])
+def test_no_search_for_hot_keys_runs_a_join(spark, small_dir, monkeypatch, plan_of, query):
+    probed, probe = [], skew._probe
+    monkeypatch.setattr(skew, "_probe", lambda key, *sides: probed.extend(sides) or probe(key, *sides))
+    query(spark, small_dir)
+    assert probed and not any("Join" in plan_of(side) for side in probed)
+
+
+@pytest.mark.parametrize("query", [browse.page_receipts, browse.search_receipts])
+def test_pages_are_cut_before_the_shuffle_and_no_matches_are_stored(spark, small_dir, plan_of, query):
+    plan = plan_of(query(spark, small_dir))
+    assert re.search(r"row_number\(\), \d+, Partial", plan) and "ExistingRDD" not in plan
+
+
 def test_saved_requests_are_answered_in_one_scan_without_a_join(spark, small_dir, plan_of):
     plan = plan_of(browse.filter_receipts(spark, small_dir))
     assert "Join" not in plan and plan.count("ReadSchema") == 1

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.products import first_origin, head_word, known_category
+from tillroll.functions.products import UNDETERMINED, first_origin, head_word, known_category
 from tillroll.operators.ordering import last_rows, row_index, top_rows
 from tillroll.operators.relational import drop_incomplete, majority, sentinel_to_null
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import Lanes, lookup_join
 from tillroll.sources.scratch import checkpoint
 
 NOISE = -1
@@ -15,8 +15,8 @@ MIN_NAMES_PER_HEAD_WORD = 50
 
 
 def labelled_lines(lines: DataFrame) -> DataFrame:
-    """The purchase lines that came with both a name and a real category."""
-    return drop_incomplete(sentinel_to_null(lines), ["item", "item_type"])
+    """The purchase lines that came with both a name and a real category. Both filters reach the scan."""
+    return drop_incomplete(lines, ["item"]).where(F.col("item_type") != UNDETERMINED)
 
 
 def unique_items(lines: DataFrame, prefer_labelled: bool = True) -> DataFrame:
@@ -59,29 +59,32 @@ def latest_decisions(updates: DataFrame) -> DataFrame:
     return last_rows(labelled_lines(decided), ["item"], ["decided_at", "update_id"])
 
 
-def apply_type_updates(lines: DataFrame, updates: DataFrame, override: bool = False) -> DataFrame:
+def apply_type_updates(
+    lines: DataFrame, updates: DataFrame, override: bool = False, hot: Lanes | None = None
+) -> DataFrame:
     """Write one ``item_type`` per ``item`` back to all lines of that item, noting its ``type_origin``.
 
-    A line keeps its own category unless ``override`` is set; a null update never erases one.
+    A line keeps its own category unless ``override`` is set; a null update never erases one. If ``lines``
+    come out of a join, pass their ``hot`` names, or finding those will run it once more.
     """
     update = updates.select("item", F.col("item_type").alias("_update"))
     candidates = {"own": known_category("item_type"), "name": F.col("_update")}
     if override:
         candidates = dict(reversed(candidates.items()))
-    updated = lookup_join(lines, update, "item", "left").withColumns(
+    updated = lookup_join(lines, update, "item", "left", hot).withColumns(
         {"item_type": F.coalesce(*candidates.values()), "type_origin": first_origin(**candidates)}
     )
     return updated.select(*lines.columns, "type_origin")
 
 
-def fill_types_from_names(lines: DataFrame) -> DataFrame:
+def fill_types_from_names(lines: DataFrame, hot: Lanes | None = None) -> DataFrame:
     """Give named lines without a category the one that most lines of the same name carry."""
-    return apply_type_updates(drop_incomplete(lines, ["item"]), item_catalog(labelled_lines(lines)))
+    return apply_type_updates(drop_incomplete(lines, ["item"]), item_catalog(labelled_lines(lines)), hot=hot)
 
 
 def label_conflicts(check_lines: DataFrame) -> DataFrame:
     """Names sold under several real categories, with their two most frequent ones."""
-    labelled = drop_incomplete(sentinel_to_null(check_lines, "category"), ["name", "category"])
+    labelled = drop_incomplete(check_lines, ["name"]).where(F.col("category") != UNDETERMINED)
     tally = labelled.groupBy("name", "category").count()
     conflicts = (
         tally.groupBy("name")

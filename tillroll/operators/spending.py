@@ -3,27 +3,35 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.products import basket_amount, list_length
+from tillroll.functions.products import basket_amount, known_category, list_length
 from tillroll.functions.times import month_start, parse_time
 from tillroll.operators.brands import brand_dimension
-from tillroll.operators.labels import fill_types_from_names
+from tillroll.operators.labels import apply_type_updates, labelled_lines
 from tillroll.operators.ordering import top_rows
 from tillroll.operators.quantiles import nearest_quantiles
 from tillroll.operators.receipts import BODY_RECENCY, current_receipts, latest_bodies
 from tillroll.operators.relational import drop_incomplete
 from tillroll.operators.skew import balanced_join, lookup_join
+from tillroll.sources.scratch import as_parquet
 
 
 def monthly_category_spend(lines: DataFrame) -> DataFrame:
-    """Lines and spending per month, source and category, with categories carried over by product name."""
-    amount = F.col("item_price") * F.col("item_quantity")
+    """Lines and spending per month, source and category, with categories carried over by product name.
+
+    The lines are read once and summed up by name first, so no name is hot when the categories are joined.
+    """
+    month, own_type = month_start("timestamp").alias("month"), known_category("item_type").alias("item_type")
+    by_name = drop_incomplete(lines, ["item"]).groupBy(month, "source", "item", own_type)
+    totals = as_parquet(by_name.agg(F.count("*").alias("lines"), F.expr("sum(item_price * item_quantity) AS amount")))
+    votes = labelled_lines(totals).groupBy("item", "item_type").agg(F.sum("lines").alias("votes"))
+    usual = votes.groupBy("item").agg(F.min_by("item_type", F.struct(-F.col("votes"), "item_type")).alias("item_type"))
     return (
-        fill_types_from_names(lines)
-        .groupBy(month_start("timestamp").alias("month"), "source", "item_type")
+        apply_type_updates(totals, usual, hot={})
+        .groupBy("month", "source", "item_type")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("type_origin") == "name").alias("filled_count"),
-            F.coalesce(F.sum(amount), F.lit(0.0)).alias("spend"),
+            F.sum("lines").alias("line_count"),
+            F.sum(F.when(F.col("type_origin") == "name", F.col("lines")).otherwise(0)).alias("filled_count"),
+            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("spend"),
         )
     )
 

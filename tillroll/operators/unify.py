@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.checks import normalize_checks
-from tillroll.operators.ordering import row_index, stored_row_index
+from tillroll.operators.ordering import stored_row_index
 from tillroll.operators.receipts import normalize_scraped
 from tillroll.operators.relational import drop_incomplete, union_sources
-from tillroll.schemas import LINEAGE_COLUMNS, PURCHASE_COLUMNS
+from tillroll.sources.scratch import as_parquet
 
 SCRAPED, CHECKS = "json", "csv"
 
@@ -25,16 +25,12 @@ def purchase_lines(pages: DataFrame, bodies: DataFrame, headers: DataFrame, line
 
 
 def unified_lines(pages: DataFrame, bodies: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """All purchase lines, numbered from 0 as ``basket_id``, scraped lines first.
-
-    Lines are numbered in the order of their values, so the same inputs always give the same numbers.
-    """
-    order = [F.col("source") != SCRAPED, *LINEAGE_COLUMNS[1:], *PURCHASE_COLUMNS]
-    return row_index(purchase_lines(pages, bodies, headers, lines), order)
+    """:func:`unify_stages` from the four raw tables, with both stages stored in the scratch folder."""
+    return unify_stages(as_parquet(normalize_scraped(pages, bodies)), as_parquet(normalize_checks(headers, lines)))
 
 
 def unify_stages(scraped: DataFrame, checks: DataFrame) -> DataFrame:
-    """Like :func:`unified_lines` for two stage tables as read, numbered in stored order without a shuffle."""
+    """The lines of two stage tables as read, numbered from 0 as ``basket_id`` in stored order, without a shuffle."""
     lines = both_sources(*stored_row_index([scraped, checks]))
     return lines.select("basket_id", *(name for name in lines.columns if name != "basket_id"))
 

@@ -7,7 +7,7 @@ from tillroll.operators import labels
 from tillroll.operators.relational import sentinel_to_null
 from tillroll.operators.unify import sold_names
 from tillroll.plans import merging
-from tillroll.queries.common import all_lines, by_name_id, name_points, new_table
+from tillroll.queries.common import all_lines, by_name_id, hot_names, name_points, new_table
 from tillroll.schemas import LINEAGE_COLUMNS
 from tillroll.sources.inputs import read_input, read_inputs
 
@@ -35,7 +35,7 @@ def apply_type_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_types_from_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry categories from labelled lines to unlabelled lines of the same name, across both sources."""
     lines = all_lines(spark, data_dir).select(*LINEAGE_COLUMNS, "item", "item_price", "item_quantity", "item_type")
-    return labels.fill_types_from_names(lines)
+    return labels.fill_types_from_names(lines, hot_names(spark, data_dir))
 
 
 def keep_labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
