@@ -12,8 +12,9 @@ from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import frame
 from tillroll.cli import main
+from tillroll.encoders.trigrams import TrigramEncoder
 from tillroll.functions.products import UNDETERMINED
-from tillroll.plans import cleaning
+from tillroll.plans import cleaning, encoding
 from tillroll.plans.stages import RawFiles, run_all_stages
 from tillroll.queries import enrich
 from tillroll.queries.common import raw_tables, trigram_encoder
@@ -52,16 +53,20 @@ def test_cleaning_reports_keeps_outliers_and_writes_only_typed_lines(spark, tmp_
         ("Сок", 10.0, None, UNDETERMINED, [0.0, 1.0]),
     ]
     schema = "item string, item_price double, item_quantity double, item_type string, embeddings array<float>"
-    embedded, table = frame(spark, schema, rows), Table(spark, tmp_path)
-    report = cleaning.stage_cleaned(embedded, table).report
+    embedded, stage, table = frame(spark, schema, rows), Table(spark, tmp_path / "in"), Table(spark, tmp_path / "out")
+    grams = frame(spark, "encoder_grams", [("мол", [1.0, 0.0]), ("сок", [0.0, 1.0])])
+    encoding.stage_embedded(embedded.drop("embeddings"), TrigramEncoder(grams), stage)
+    vectors = encoding.stored_name_vectors(stage)
+    assert_rows(vectors, [("Молоко", [1.0, 0.0]), ("Сок", [0.0, 1.0])])
+    report = cleaning.stage_cleaned(stage, table).report
     assert report["nulls"]["item_type_nulls"] == 2 and report["nulls"]["item_quantity_nulls"] == 1
     assert report["outliers"] == {"item_price": 1, "item_quantity": 0}
     assert (report["distinct_names"], report["clusters"], report["review_candidates"]) == (2, 0, 2)
 
     expected = [*[(*rows[0], -1, "own")] * 4, ("Молоко", 1000.0, 1.0, "Молочное", [1.0, 0.0], -1, "name")]
     assert_rows(table.read(), expected)
-    assert_rows(cleaning.cleaned_lines(embedded), expected)
-    assert_rows(cleaning.cleaned_lines(embedded, impute=False), rows[:4])
+    assert_rows(cleaning.cleaned_lines(embedded, vectors, exact=False), expected)
+    assert_rows(cleaning.cleaned_lines(embedded), rows[:4])
 
 
 def test_held_out_names_are_placed_into_their_category(spark, medium_dir, tmp_path):
@@ -114,6 +119,25 @@ def test_all_stages_resume_after_a_stop_and_rebuild_what_depends(spark, awkward_
         assert_rows(run.rows, expected)
 
 
+def test_a_requested_stage_needs_only_its_inputs_and_notices_an_edit_of_the_same_size(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    lines, headers, storage = tmp_path / "lines/part.csv", tmp_path / "headers.csv", f"{tmp_path}/storage"
+    lines.write_text("check_id,name,category,price,count\n1,tea,,10.0,1\n")
+    headers.write_text("check_id,shop_name,datetime,sum\n1,shop,,10.0\n")
+    raw = RawFiles(check_headers=str(headers), check_lines=str(lines.parent))
+    with pytest.raises(ValueError, match="needs page_log, body_log, encoder"):
+        run_all_stages(spark, raw, storage)
+    main(["stages", "--check-headers", raw.check_headers, "--storage", storage, "--until", "check_headers"])
+
+    def built():
+        return run_all_stages(spark, raw, storage, until="checks").report["built"]
+
+    assert [built(), built()] == [["check_lines", "checks"], []]
+    lines.write_text(lines.read_text().replace("10.0", "99.0"))
+    assert built() == ["check_lines", "checks"]
+    assert_rows(Table(spark, f"{storage}/checks").read().select("item_price"), [(99.0,)])
+
+
 def test_the_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, capsys):
     zone = spark.conf.get("spark.sql.session.timeZone")
     main(["list"])

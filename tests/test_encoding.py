@@ -6,12 +6,14 @@ import uuid
 
 import numpy as np
 import pytest
+from onnxruntime import InferenceSession
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from tests.support import brute
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.tables import frame, read_rows
+from tillroll.cli import main
 from tillroll.encoders import trigrams
 from tillroll.encoders.models import ModelEncoder
 from tillroll.functions.products import UNDETERMINED
@@ -20,6 +22,7 @@ from tillroll.plans import encoding
 from tillroll.queries import enrich
 from tillroll.queries.common import trigram_encoder
 from tillroll.queries.expected import expected_sql
+from tillroll.queries.unify import unify_receipt_lines
 from tillroll.sources.tables import Table
 
 NAMED_LINES = f"SELECT * FROM ({expected_sql('purchase_lines')}) WHERE item IS NOT NULL"
@@ -55,10 +58,10 @@ def test_every_named_line_gets_its_vector(spark, awkward_dir, weights, as_if_lar
     assert_encoded(table, weights)
 
 
-def test_first_lines_come_from_the_scraped_source_where_it_has_the_name(spark, awkward_dir, weights):
-    table = enrich.embed_first_lines(spark, awkward_dir).toArrow()
-    firsts = run_sql(awkward_dir, f"SELECT item, max(source) FROM ({NAMED_LINES}) GROUP BY item")
-    assert_rows(table.select(["item", "source"]), rows_of(firsts))
+def test_first_lines_are_each_names_lowest_numbered_unified_line(spark, awkward_dir, weights):
+    table, unified = enrich.embed_first_lines(spark, awkward_dir).toArrow(), unify_receipt_lines(spark, awkward_dir)
+    firsts = {line.item: line for line in unified.dropna(subset="item").orderBy(-unified.basket_id).collect()}
+    assert_rows(table.drop_columns("embeddings"), firsts.values())
     assert_encoded(table, weights)
     labelled = [line.values() for line in table.to_pylist() if line["item_type"] not in (None, UNDETERMINED)]
     assert_rows(enrich.clean_first_lines(spark, awkward_dir), labelled)
@@ -137,10 +140,32 @@ def test_an_exported_model_is_prompted_and_reads_long_texts_to_their_end(spark,
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
     tokenizer.post_processor = processors.TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 0)])
     tokenizer.save(str(tmp_path / "tokenizer.json"))
-    (tmp_path / "config_sentence_transformers.json").write_text(json.dumps({"prompts": {"clustering": "group: "}}))
+    counts = {"": [1, 0, 0, 0, 0], "tea milk": [1, 0, 1, 1, 0], "tea " * 1100 + "milk": [3, 0, 1100, 1, 0]}
+    frame(spark, "name string", zip(counts)).write.parquet(f"{tmp_path}/names")
+
+    def encoded(*options):
+        main(["encode", f"{tmp_path}/names", "--model", str(tmp_path), "--table", f"{tmp_path}/vectors", *options])
+        vectors = dict(rows_of(Table(spark, tmp_path / "vectors").read()))
+        return [vectors[text] for text in counts]
 
-    counts = {"": [1, 1, 0, 0, 0], "tea milk": [1, 1, 1, 1, 0], "tea " * 1100 + "milk": [3, 1, 1100, 1, 0]}
-    encoder = ModelEncoder.from_onnx_folder(spark, str(tmp_path))
-    vectors = dict(rows_of(embed_texts(frame(spark, "item string", zip(counts)), encoder)))
-    for text, tokens in counts.items():
-        np.testing.assert_allclose(vectors[text], tokens / np.linalg.norm(tokens), atol=1e-6)
+    bare = np.array(list(counts.values()))
+    prompted = bare + [0, 1, 0, 0, 0]
+    np.testing.assert_allclose(encoded(), bare / bare.sum(axis=1, keepdims=True), atol=1e-6)
+    (tmp_path / "config_sentence_transformers.json").write_text(json.dumps({"prompts": {"clustering": "group: "}}))
+    (tmp_path / "modules.json").write_text(json.dumps([{"type": "sentence_transformers.models.Normalize"}]))
+    for tokens, options in ((prompted, []), (bare, ["--prompt", ""])):
+        np.testing.assert_allclose(encoded(*options), tokens / np.linalg.norm(tokens, axis=1)[:, None], atol=1e-6)
+    with pytest.raises(ValueError, match="no prompt 'query'; it has .'clustering'"):
+        encoded("--prompt", "query")
+
+
+def test_the_supplied_model_gives_each_sold_name_the_mean_over_its_tokens(spark, small_dir):
+    model = {row["file_name"]: row["content"] for row in read_rows(small_dir, "sentence_model")}
+    tokenizer, session = Tokenizer.from_buffer(model["tokenizer.json"]), InferenceSession(model["model.onnx"])
+    prompt = json.loads(model["config_sentence_transformers.json"])["prompts"]["clustering"]
+    rows = rows_of(enrich.encode_names_with_model(spark, small_dir))
+    assert [name for name, _ in rows] == [name for name, *_ in rows_of(run_sql(small_dir, expected_sql("head_words")))]
+    for name, vector in rows:
+        ids = np.array([tokenizer.encode(prompt + name).ids])
+        (tokens,) = session.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})
+        assert len(vector) == 48 and (ids.size == 512 or np.allclose(vector, tokens[0].mean(axis=0), atol=1e-4))

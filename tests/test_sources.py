@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.errors import PySparkException
 from tests.support.compare import assert_rows, rows_of
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import frame, listing, page
+from tillroll.cli import main
+from tillroll.operators.receipts import latest_bodies
 from tillroll.sources import extracts, logs
 from tillroll.sources.inputs import read_input
 from tillroll.sources.scratch import checkpoint, scratch_folder
@@ -125,3 +128,32 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert scratch_folder(spark, "x").startswith(shared)
     stored = checkpoint(spark.range(3))
     assert list(Path(shared).glob("*/rdd-*")) and stored.count() == 3
+
+
+def test_logs_without_stamps_are_ordered_by_file_name_and_line(spark, tmp_path):
+    # Made-up logs as a plain collector appends them; the later file is written first.
+    contents = {
+        "bodies/2.jsonl.gz": ['{"key": "b"}', '{"key": "a", "items": [{"price": 3, "quantity": 2}]}'],
+        "bodies/1.jsonl.gz": ['{"key": "a", "items": []}', "{}", '{"key": "a", "items": [{"price": 9}]}'],
+        "pages/1.jsonl.gz": [
+            '{"receipts": [{"key": "a", "createdDate": "2024-05-02"}, {"key": "c", "createdDate": "2024-05-03"}]}',
+            '{"receipts": [{"key": "a"}, {"key": "a", "brandId": 7, "createdDate": "10.03.2024 02:30"}]}',
+        ],
+    }
+    for name, lines in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(b"".join(gzip.compress(f"{line}\n".encode()) for line in lines))
+    command = ["import", "--page-log", f"{tmp_path}/pages", "--table", f"{tmp_path}/table", "--body-log"]
+    with pytest.raises(FileNotFoundError):
+        main([*command, f"{tmp_path}/absent"])
+    main([*command, f"{tmp_path}/bodies"])
+    expected = [
+        ("a", 1, 7, datetime(2024, 3, 10, 2, 30), 4, 1, 6.0),
+        ("b", None, None, None, 3, 0, 0.0),
+        ("c", 0, None, datetime(2024, 5, 3), None, None, None),
+    ]
+    assert_rows(Table(spark, tmp_path / "table").read().drop("inn", "kkt_owner", "line_items"), expected)
+
+    (tmp_path / "bodies/3.jsonl.gz").write_bytes(gzip.compress(b'{"bodyId": 1, "key": "a"}'))
+    with pytest.raises(PySparkException, match="with and without ids"):
+        latest_bodies(logs.scan_fiscal_documents(spark, f"{tmp_path}/bodies")).collect()

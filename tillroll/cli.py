@@ -1,4 +1,4 @@
-"""The command line: build all stages from raw files, or run one query over a folder of input tables."""
+"""The command line: build stages, encode names, import logs, or run one query over a folder of input tables."""
 
 import argparse
 import inspect
@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.encoders.models import ModelEncoder
+from tillroll.encoders.models import CLUSTERING_PROMPT, ModelEncoder, scan_model_folder
 from tillroll.encoders.trigrams import TrigramEncoder
+from tillroll.plans.encoding import encode_with_model
+from tillroll.plans.importing import TILL_TIME_FORMATS, import_logs
 from tillroll.plans.stages import STAGES, RawFiles, run_all_stages
 from tillroll.queries import (
     browse,
@@ -23,6 +25,7 @@ from tillroll.queries import (
     unify,
 )
 from tillroll.session import build_session
+from tillroll.sources.tables import Table
 
 _QUERY_MODULES = (ingest, unify, browse, labels, quality, reports, enrich, geometry, categorize, streams)
 
@@ -56,15 +59,32 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new Parquet folder for the result; without it, some rows are shown")
     query.set_defaults(run=_run_query)
 
-    stages = commands.add_parser("stages", help="build or resume every stage up to the cleaned table")
+    stages = commands.add_parser("stages", help="build or resume a stage and all that it needs")
     for name in ("page-log", "body-log", "check-headers", "check-lines"):
-        stages.add_argument(f"--{name}", required=True, help="gzip file, or folder of them")
+        stages.add_argument(f"--{name}", help="gzip file, or folder of them")
     stages.add_argument("--storage", required=True, help="folder of the stage tables")
-    encoder = stages.add_mutually_exclusive_group(required=True)
+    stages.add_argument("--until", default="cleaned", choices=STAGES, help="the wanted stage (default: cleaned)")
+    encoder = stages.add_mutually_exclusive_group()
     encoder.add_argument("--trigrams", help="Parquet table of trigram weights")
     encoder.add_argument("--model", help="folder with model.onnx and tokenizer.json")
+    stages.add_argument("--approximate", action="store_true", help="cluster from approximate neighbours")
     stages.add_argument("--rebuild", nargs="+", default=(), choices=STAGES, help="build these stages anew")
     stages.set_defaults(run=_run_stages)
+
+    encode = commands.add_parser("encode", help="encode the distinct values of a column 'name' with a sentence model")
+    encode.add_argument("names", help="Parquet file or folder")
+    encode.add_argument("--model", required=True, help="folder with model.onnx and tokenizer.json")
+    encode.add_argument("--table", required=True, help="folder of the table of vectors")
+    encode.set_defaults(run=_encode)
+    for command in (stages, encode):
+        command.add_argument("--prompt", default=CLUSTERING_PROMPT, help="the model's prompt by name; '' for none")
+
+    plain = commands.add_parser("import", help="keep each receipt's last listing and body from two plain logs")
+    for name in ("page-log", "body-log"):
+        plain.add_argument(f"--{name}", required=True, help="gzip file, or folder of them")
+    plain.add_argument("--table", required=True, help="folder of the table of receipts")
+    plain.add_argument("--time-formats", nargs="*", default=TILL_TIME_FORMATS, help="formats besides ISO text")
+    plain.set_defaults(run=_import_logs)
     return parser
 
 
@@ -82,10 +102,21 @@ def _run_query(options: argparse.Namespace) -> None:
 
 
 def _run_stages(options: argparse.Namespace) -> None:
-    spark = build_session()
+    spark, encoder = build_session(), None
     if options.model:
-        encoder = ModelEncoder.from_onnx_folder(spark, options.model)
-    else:
+        encoder = ModelEncoder.from_onnx_files(scan_model_folder(spark, options.model), options.prompt or None)
+    elif options.trigrams:
         encoder = TrigramEncoder(spark.read.parquet(options.trigrams))
     raw = RawFiles(options.page_log, options.body_log, options.check_headers, options.check_lines)
-    run_all_stages(spark, raw, options.storage, encoder, options.rebuild).rows.show()
+    exact = not options.approximate
+    run_all_stages(spark, raw, options.storage, encoder, options.rebuild, options.until, exact).rows.show()
+
+
+def _encode(options: argparse.Namespace) -> None:
+    spark = build_session()
+    names, model_files = spark.read.parquet(options.names), scan_model_folder(spark, options.model)
+    encode_with_model(names, model_files, Table(spark, options.table), options.prompt or None)
+
+
+def _import_logs(options: argparse.Namespace) -> None:
+    import_logs(options.page_log, options.body_log, Table(build_session(), options.table), options.time_formats)

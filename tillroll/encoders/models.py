@@ -17,6 +17,21 @@ from tillroll.operators.skew import shuffle_width
 from tillroll.sources import files
 
 CLUSTERING_PROMPT = "clustering"
+# The token limit of a model that states none.
+MAX_TOKENS = 512
+# Model files up to this size are broadcast. A larger model must be loaded from the executors' own storage.
+MAX_MODEL_BYTES = 512 << 20
+
+_REQUIRED_FILES = ("model.onnx", "tokenizer.json")
+_SETTINGS_FILES = ("config_sentence_transformers.json", "sentence_bert_config.json", "modules.json")
+
+
+def scan_model_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of an exported model as rows of ``file_name`` and ``content``."""
+    files.require(spark, folder)
+    wanted = ",".join(_REQUIRED_FILES + _SETTINGS_FILES)
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", f"{{{wanted}}}").load(folder)
+    return listed.select("_metadata.file_name", "content")
 
 
 class SentenceModel(Protocol):
@@ -37,15 +52,34 @@ class ModelEncoder:
         self.identity = f"{name} with prompt {prompt_name}"
 
     @classmethod
-    def from_onnx_folder(
-        cls, spark: SparkSession, folder: str, prompt_name: str | None = CLUSTERING_PROMPT
-    ) -> "ModelEncoder":
-        """Use an exported model: ``model.onnx``, ``tokenizer.json`` and, if it has prompts, their config."""
-        graph, tokenizer = (files.read_bytes(spark, f"{folder}/{name}") for name in ("model.onnx", "tokenizer.json"))
-        config = f"{folder}/config_sentence_transformers.json"
-        prompts = json.loads(files.read_bytes(spark, config)).get("prompts") if files.exists(spark, config) else {}
-        name = f"onnx {sha256(graph + tokenizer).hexdigest()}"
-        return cls(partial(OnnxSentenceModel, graph, tokenizer.decode(), prompts or {}), name, prompt_name)
+    def from_onnx_files(cls, model_files: DataFrame, prompt_name: str | None = CLUSTERING_PROMPT) -> "ModelEncoder":
+        """Use an exported model, given as rows of ``file_name`` and ``content``.
+
+        It needs ``model.onnx`` and ``tokenizer.json``. The configuration files of sentence-transformers add prompts,
+        the token limit and normalisation. A model without any prompts is not given the default one.
+        """
+        used = model_files.where(F.col("file_name").isin(*_REQUIRED_FILES, *_SETTINGS_FILES))
+        if (used.agg(F.sum(F.length("content"))).first()[0] or 0) > MAX_MODEL_BYTES:
+            raise ValueError("the model is too large to broadcast; give ModelEncoder a function that loads it")
+        contents = {name: bytes(content) for name, content in used.select("file_name", "content").collect()}
+        if missing := [name for name in _REQUIRED_FILES if name not in contents]:
+            raise FileNotFoundError(f"the model lacks {' and '.join(missing)}")
+        general, limits, modules = (json.loads(contents.get(name, b"{}")) for name in _SETTINGS_FILES)
+        prompts = general.get("prompts") or {}
+        if not prompts and prompt_name == CLUSTERING_PROMPT:
+            prompt_name = None
+        if prompt_name is not None and prompt_name not in prompts:
+            raise ValueError(f"the model has no prompt {prompt_name!r}; it has {sorted(prompts)}")
+        load = partial(
+            OnnxSentenceModel,
+            contents["model.onnx"],
+            contents["tokenizer.json"].decode(),
+            prompts,
+            max_tokens=limits.get("max_seq_length", MAX_TOKENS),
+            normalize=any(module["type"].endswith("Normalize") for module in modules),
+        )
+        digest = sha256(b"".join(content for _, content in sorted(contents.items())))
+        return cls(load, f"onnx {digest.hexdigest()}", prompt_name)
 
     @cached_property
     def width(self) -> int:
@@ -76,7 +110,13 @@ class OnnxSentenceModel:
     """
 
     def __init__(
-        self, graph: bytes, tokenizer_json: str, prompts: Mapping[str, str], max_tokens: int = 512, batch_size: int = 64
+        self,
+        graph: bytes,
+        tokenizer_json: str,
+        prompts: Mapping[str, str],
+        max_tokens: int = MAX_TOKENS,
+        normalize: bool = False,
+        batch_size: int = 64,
     ) -> None:
         import onnxruntime
         from tokenizers import Tokenizer
@@ -89,10 +129,10 @@ class OnnxSentenceModel:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.window = max_tokens - self.tokenizer.num_special_tokens_to_add(False)
-        self.prompts, self.batch_size = prompts, batch_size
+        self.prompts, self.normalize, self.batch_size = prompts, normalize, batch_size
 
     def encode(self, texts: list[str], prompt_name: str | None = None) -> np.ndarray:
-        """One vector of length 1 per text, with the named prompt put before it."""
+        """Per text, with the named prompt put before it: the mean over its tokens, of length 1 if normalising."""
         prompt = self.prompts[prompt_name] if prompt_name else ""
         windows = [(row, ids) for row, text in enumerate(texts) for ids in self._windows(prompt + text)]
         # Batching windows of similar length keeps padding short.
@@ -101,7 +141,8 @@ class OnnxSentenceModel:
         starts = range(0, len(windows), self.batch_size)
         sums = np.vstack([self._token_sums(token_ids[start : start + self.batch_size]) for start in starts])
         pooled = arrays.group_sums(np.array(rows), sums, len(texts))
-        return pooled / np.maximum(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12)
+        scales = np.linalg.norm(pooled, axis=1) if self.normalize else np.bincount(rows, list(map(len, token_ids)))
+        return pooled / np.maximum(scales, 1e-12)[:, None]
 
     def _windows(self, text: str) -> list[list[int]]:
         tokens = self.tokenizer.encode(text, add_special_tokens=False)

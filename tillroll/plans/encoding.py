@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.encoders import Encoder
+from tillroll.encoders.models import CLUSTERING_PROMPT, ModelEncoder
 from tillroll.operators import embedding
 from tillroll.operators.labels import labelled_lines
 from tillroll.operators.ordering import top_rows
 from tillroll.plans.outcome import Outcome, finished
 from tillroll.session import side_by_side
-from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import Note, Table
 
 _CATALOG_COLUMNS = (
@@ -25,12 +25,33 @@ _CATALOG_COLUMNS = (
 
 
 def stage_embedded(unified: DataFrame, encoder: Encoder, table: Table, note: Note | None = None) -> Outcome:
-    """Replace ``table`` with the named purchase lines and their vectors, and report the distinct names."""
-    vectors = checkpoint(embedding.item_vectors(unified, encoder))
+    """Replace ``table`` with the named purchase lines and their vectors, and report the distinct names.
+
+    Each name's vector is also stored once, for :func:`stored_name_vectors`.
+    """
+    names = Table(table.spark, f"{table.path}/_names")
+    vectors = names.replace(embedding.item_vectors(unified, encoder))
+    note = {**(note or {}), "encoder": encoder.identity, "names": names.last_commit().folders}
     rows = table.replace(embedding.attach_embeddings(unified, vectors), note)
     return finished("stage_embedded", rows, distinct_names=vectors.count())
 
 
+def stored_name_vectors(embedded: Table) -> DataFrame:
+    """Each ``item`` of a table that :func:`stage_embedded` wrote with its ``embeddings``, without reading a line."""
+    return embedded.spark.read.parquet(*(f"{embedded.path}/_names/{folder}" for folder in embedded.note()["names"]))
+
+
+def encode_with_model(
+    names: DataFrame, model_files: DataFrame, table: Table, prompt_name: str | None = CLUSTERING_PROMPT
+) -> DataFrame:
+    """Replace ``table`` with each distinct ``name`` and its ``embedding`` under an exported sentence model.
+
+    For a model folder, get ``model_files`` from :func:`~tillroll.encoders.models.scan_model_folder`.
+    """
+    encoder = ModelEncoder.from_onnx_files(model_files, prompt_name)
+    return table.replace(embedding.embed_texts(names, encoder, "name"), {"encoder": encoder.identity})
+
+
 def build_catalog(unified: DataFrame, encoder: Encoder, table: Table) -> DataFrame:
     """Replace ``table`` with one labelled line per name and its vector. Unlabelled names are left out."""
     labelled = labelled_lines(unified).select(*_CATALOG_COLUMNS)

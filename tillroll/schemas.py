@@ -22,6 +22,7 @@ INPUT_TABLES = {
     "csv_drops": "file_id bigint, feed string, raw_text string",
     "name_vectors": "name_id bigint, name string, category string, embedding array<float>",
     "encoder_grams": "gram string, weights array<float>",
+    "sentence_model": "file_id bigint, file_name string, content binary",
     "type_updates": "update_id bigint, name string, category string, decided_at timestamp_ntz",
     "lookup_requests": "request_id bigint, receipt_key string",
     "browse_requests": """
