@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.schemas import INPUT_TABLES
 from tillroll.sources import files
 
+# The size of a micro-batch unless another is asked for.
+BATCH_BYTES = 256 << 30
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table against its declared schema."""
@@ -18,10 +21,10 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """Read one input table as a stream, in micro-batches of about ``batch_bytes`` of files."""
     files.require(spark, f"{data_dir}/{name}.parquet")
     # A file stream takes a folder or a pattern; a pattern also matches a table that is a single file.
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES)
     return reader.parquet(f"{folder}/{name}[.]parquet")
