@@ -94,12 +94,13 @@ def test_answers_odd_rows_and_a_benchmark_in_blocks(spark, monkeypatch):
         (2, f"{half} {prose(2, 80)} Forty-two!"),
         (3, f"{half} {prose(3, 80)} forty three"),
         (4, " ".join(essay[60:120])),
-        (5, " ".join(question[:15])),
-        (6, " ".join(question[15:])),
+        (5, " ".join(question[:12])),
+        (6, " ".join(question[12:24])),
         (7, " ".join(reversed(question))),
+        (8, " ".join([prose(8, 40), *question[5:18], prose(-8, 40)])),
     ]
     found = find_contamination(documents(spark, rows), benchmark(spark, items), answer="solution")
-    expected = [(1, 1, False), (2, 1, True), (4, 2, False), (905, None, True)]
+    expected = [(1, 1, False), (2, 1, True), (4, 2, False), (8, 1, False), (905, None, True)]
     assert_rows(found.select("doc_id", "item_id", "answer_found"), expected)
 
 

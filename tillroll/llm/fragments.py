@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tillroll.llm.words import byte_lengths, offsets
+from tillroll.llm.words import byte_lengths, doubling_steps, offsets
 
 # Anchors are found for this many windows at a time, so that the arrays stay in the processor's cache.
 _STRETCH = 1 << 15
@@ -55,7 +55,7 @@ def _choices(data: bytes, window: int, anchor_length: int) -> Iterator[tuple[np.
     for base in range(0, len(data) - window + 1, _STRETCH):
         hashes = _substring_hashes(data[base : base + _STRETCH + window - 1], anchor_length)
         ranks = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
-        for step in _doubling_steps(1, window - anchor_length + 1):
+        for step in doubling_steps(1, window - anchor_length + 1):
             ranks = np.minimum(ranks[:-step], ranks[step:])
         changes = np.flatnonzero(_differs(ranks))
         places = (ranks[changes] & _PLACE_BITS).astype(np.int64)
@@ -65,18 +65,11 @@ def _choices(data: bytes, window: int, anchor_length: int) -> Iterator[tuple[np.
 def _substring_hashes(data: bytes, length: int) -> np.ndarray:
     width = min(length, 8)
     hashes = eight_bytes_from_each(data)[: len(data) - width + 1] << np.uint64(64 - 8 * width)
-    for step in _doubling_steps(width, length):
+    for step in doubling_steps(width, length):
         hashes = _mixed(hashes[:-step]) + hashes[step:]
     return _mixed(_mixed(hashes))
 
 
-def _doubling_steps(width: int, goal: int) -> Iterator[int]:
-    """The shifts by which results over ``width`` positions combine into results over ``goal`` positions."""
-    while width < goal:
-        yield min(width, goal - width)
-        width *= 2
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * _ODD
     values ^= values >> np.uint64(32)

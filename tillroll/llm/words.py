@@ -83,6 +83,13 @@ def ranges(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
     return np.repeat(starts - step * bounds[:-1], counts) + step * np.arange(bounds[-1])
 
 
+def doubling_steps(width: int, goal: int) -> Iterator[int]:
+    """The shifts by which results over ``width`` positions combine into results over ``goal`` positions."""
+    while width < goal:
+        yield min(width, goal - width)
+        width *= 2
+
+
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of consecutive items whose sizes add up to at most ``limit``; a larger item stands alone."""
     bounds, first = offsets(sizes), 0
