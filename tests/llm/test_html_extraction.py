@@ -19,8 +19,8 @@ def pages(spark, rows):
 
 
 def unmarked_page(number, paragraphs, comment_words):
-    """Neither a tag nor a class name says what anything is, and the host's small print is inside the article."""
-    body = "".join(f"<p>{text}</p>" for text in paragraphs)
+    """Neither a tag nor a class name says what anything is, and small print and an advert are inside the article."""
+    body = "".join(f"<p>{text}</p>" for text in paragraphs) + f"<div>{prose(f'advert {number % 3}', 12)}</div>"
     return f"""<div><div>Welcome to our site, where you are always welcome.</div><div>{prose(-number, 6)}</div></div>
     <div><div><div class="k">Filed by the desk</div>{body}<p>Reprinting needs our permission.</p></div>
     <div><p>{prose(number + 0.5, comment_words)}</p></div></div><div>Made with care. Page {number}</div>"""

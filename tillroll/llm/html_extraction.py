@@ -12,9 +12,9 @@ from tillroll.llm.html_templates import deduce_templates
 from tillroll.llm.words import slices
 from tillroll.operators.skew import lookup_join, use_all_cores
 
-# The search for the main slot enters a container that has this share of the prose around it. Prose counts so many
-# times for each landmark in its container: a headline, an ``article`` or a ``main`` element.
-MAIN_SHARE = 0.6
+# The search for the main slot enters a container that has this many times the prose of any rival. Prose counts so
+# many times for each landmark in its container: a headline, an ``article`` or a ``main`` element.
+DOMINANCE = 1.5
 LANDMARK_WEIGHT = 4
 
 
@@ -39,7 +39,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(page: Page, slots: Mapping[int, float], fixed: Set[int]) -> str:
     """The article of one page, given its host's template, which may be empty."""
     content = [block for block in page.blocks if block.is_content]
-    filled = [block for block in content if block.token not in fixed]
+    filled = [block for block in content if fixed.isdisjoint((block.token, block.element.role))]
     # An article that most of a host's pages repeat looks like template, and leaves its copies nothing else.
     if not filled and "article" in page.root.landmarks:
         filled, slots = content, {}
@@ -66,10 +66,13 @@ def _dominant_child(parent: Element, prose: Mapping[Element, int], slots: Mappin
     for child in children:
         weight = slots[child.role] if child.role in slots else weights.get(child.role, 0) + prose[child]
         weights[child.role] = weight * LANDMARK_WEIGHT ** len(child.landmarks) if child.name in CONTAINERS else weight
-    containers = (child for child in children if child.name in CONTAINERS)
-    best = max(containers, key=lambda child: weights[child.role], default=None)
-    loose = prose[parent] - sum(prose[child] for child in children)
-    if best is None or weights[best.role] < MAIN_SHARE * (sum(weights.values()) + loose):
+    containers = {child: weights.pop(child.role) for child in children if child.name in CONTAINERS}
+    if not containers:
+        return None
+    # The rivals are the other containers, and all other text of the parent together.
+    best = max(containers, key=containers.get)
+    beside = sum(weights.values()) + prose[parent] - sum(prose[child] for child in children)
+    if containers.pop(best) < DOMINANCE * max([beside, *containers.values()]):
         return None
     if best.landmarks - {"h1"}:
         return best

@@ -6,7 +6,7 @@ the same gap of the same enclosing class. Valid classes nest into the template,
 fills its slots.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +24,9 @@ MIN_PAGES = 4
 FREQUENT_SHARE = 0.2
 # Text belongs to the template if it is on this share of the pages, or if its labelled element never lacks it.
 FIXED_TEXT_SHARE = 0.8
+# So does a slot that rotates through stock texts, such as adverts: this share of its prose is in texts that
+# several pages have there.
+ROTATING_SHARE = 0.8
 
 _TOKENS = pa.list_(
     pa.struct(
@@ -49,8 +52,8 @@ _ROWS_AT_ONCE = 256
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """One row per host that has a template, from pages given as ``host`` and ``text``. Copies count once.
 
-    ``fixed`` lists the tokens of the template's own texts. ``slots`` maps the role of each of its elements to the
-    characters of prose that pages fill into it, on average.
+    ``fixed`` lists the tokens of the template's own texts, and the roles of slots that only hold stock texts.
+    ``slots`` maps the role of each of its elements to the characters of prose that pages fill into it, on average.
     """
     tokenised = map_texts(pages.where(F.col("host").isNotNull()), _tokenise, _TOKEN_COLUMNS)
     different = stored(tokenised.withColumn("page", F.xxhash64("sequence")).dropDuplicates(["host", "page"]))
@@ -127,12 +130,15 @@ def _class_members(different: DataFrame) -> DataFrame:
         F.count("*").alias("support"),
         F.sum("prose").alias("prose"),
     )
-    hosts = different.groupBy("host").agg(F.count("*").alias("pages"))
-    shared = lookup_join(stored(tokens.where(F.col("support") >= MIN_PAGES)), stored(hosts), "host")
-    frequent = shared.where(F.col("support") >= FREQUENT_SHARE * F.col("pages"))
+    recurring, hosts = stored(tokens.where("support > 1")), different.groupBy("host").agg(F.count("*").alias("pages"))
+    stocks = recurring.where("has_own_element").groupBy("host", F.col("owner").alias("token")).agg(
+        F.when(F.count("*") > 1, F.sum("prose")).alias("stock_prose")
+    )
+    is_frequent = F.col("support") >= F.greatest(FREQUENT_SHARE * F.col("pages"), F.lit(MIN_PAGES))
+    frequent = lookup_join(recurring, stored(hosts), "host").where(is_frequent).join(stocks, ["host", "token"], "left")
     classes = frequent.groupBy("host", "class", "support", "pages").agg(
         F.sum(F.when(F.col("is_text"), 1).otherwise(2)).alias("size"),
-        F.collect_list(F.struct("token", "owner", "is_text", "has_own_element", "prose")).alias("tokens"),
+        F.expr("collect_list(struct(token, owner, is_text, has_own_element, prose, stock_prose)) AS tokens"),
     )
     is_everywhere = F.col("support") >= FIXED_TEXT_SHARE * F.col("pages")
     large = classes.where((F.col("size") > 1) | is_everywhere)
@@ -166,16 +172,24 @@ def _template(members: list[dict]) -> dict:
         nested |= level
         level = {child for parent in level for child in inner[parent]}
 
-    by_token, fixed = {member["token"]: member for member in members}, []
+    by_token = {member["token"]: member for member in members}
+    elements = [member for member in members if not member["is_text"] and member["class"] in nested]
+    stocked = (slot for slot in elements if (slot["stock_prose"] or -1) >= ROTATING_SHARE * slot["prose"])
+    # For each fixed token, the element that it is taken out of and its prose.
+    fixed = {slot["token"]: (slot, slot["stock_prose"]) for slot in stocked}
+    if 2 * sum(prose for _, prose in fixed.values()) > max(member["prose"] for member in members):
+        # What makes up most of a host's prose is no advert; this host serves each article on several pages.
+        fixed.clear()
     for text in (member for member in members if member["is_text"] and member["class"] in nested):
         element = by_token[text["owner"]]
-        if text["is_everywhere"] or text["has_own_element"] and element["class"] == text["class"]:
-            fixed.append(text["token"])
-            while element:
-                element["prose"] -= text["prose"]
-                element = by_token.get(element["owner"])
-    elements = (member for member in members if not member["is_text"] and member["class"] in nested)
-    return {"slots": [(slot["token"], slot["prose"] / slot["support"]) for slot in elements], "fixed": fixed}
+        is_fixed = text["is_everywhere"] or text["has_own_element"] and element["class"] == text["class"]
+        if is_fixed and text["owner"] not in fixed:
+            fixed[text["token"]] = element, text["prose"]
+    for element, prose in fixed.values():
+        while element:
+            element["prose"] -= prose
+            element = by_token.get(element["owner"])
+    return {"slots": [(slot["token"], slot["prose"] / slot["support"]) for slot in elements], "fixed": list(fixed)}
 
 
 def _row_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
