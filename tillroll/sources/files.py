@@ -19,6 +19,12 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full address that Spark means by a path, for libraries that do not know its default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The length of a file, or of all files below a folder."""
     system, location = _locate(spark, path)

@@ -161,7 +161,9 @@ class Table:
         *older, newest = (reader.parquet(f"{self.path}/{folder}").withColumn("_key", key) for folder in folders)
         visible, overridden = [newest], newest.select("_key")
         for layer in reversed(older):
-            visible.append(lookup_join(layer, overridden.distinct(), "_key", "left_anti"))
+            # Made distinct as structs, the keys are shuffled anew, so adaptive execution can split a hot one.
+            keys = overridden.select(F.struct("_key").alias("boxed")).distinct().select("boxed._key")
+            visible.append(layer.join(keys, "_key", "left_anti"))
             overridden = overridden.union(layer.select("_key"))
         return reduce(DataFrame.unionByName, visible).drop("_key")
 
