@@ -32,7 +32,7 @@ def odd_rows(long_words: int = 200_000) -> list[tuple]:
         (900, None, "a"),
         (901, "", None),
         (902, " \t\r\n\n", "a"),
-        (903, "één woord 😀", "b"),
+        (903, "één\u00a0woord 😀", "b"),
         (904, prose("long", long_words, line_words=long_words // 2), "b"),
         (905, prose("twice", 90), "a"),
         (905, prose("twice", 90), "a"),

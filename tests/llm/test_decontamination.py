@@ -59,7 +59,7 @@ def test_the_given_documents(spark, medium_dir):
         doc_id: [str(item_id) for item_id in sorted(items) if items[item_id] in text]
         for doc_id, text in folded("documents", "doc_id").items()
     }
-    expected = [(doc_id, bool(found), len(found), ",".join(found), 1.0 * bool(found)) for doc_id, found in leaks.items()]
+    expected = [(doc_id, bool(ids), len(ids), ",".join(ids), 1.0 * bool(ids)) for doc_id, ids in leaks.items()]
     assert sum(map(bool, leaks.values())) > 10
     assert_rows(benchmark_leaks(spark, medium_dir), expected)
 

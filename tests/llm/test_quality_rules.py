@@ -27,7 +27,7 @@ def counted(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("aé😀#   \n\r", max_size=40), min_size=1, max_size=5))
+@given(st.lists(st.none() | st.text("aé😀#\u00a0  \n\r", max_size=40), min_size=1, max_size=5))
 def test_measures_equal_a_plain_count(texts):
     measured = measure(pa.array(texts, pa.string()))
     assert list(zip(*(measured[name] for name in NAMES))) == [counted(text) for text in texts]

@@ -97,7 +97,7 @@ class Page:
         self._link_home = self._muted_home = self._muted_tag = None
         self._muted_depth = 0
 
-        parts = _MARKUP.split((markup or "").removeprefix("﻿"))
+        parts = _MARKUP.split((markup or "").removeprefix("\ufeff"))
         self._add_text(parts[0])
         for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if slash:

@@ -22,6 +22,7 @@ from tillroll.llm.fragments import cut_fragments, eight_bytes_from_each
 from tillroll.llm.steps import stored, stored_counting
 from tillroll.llm.words import binary_array, byte_lengths, cuts, dense_codes, offsets, ranges, slices
 from tillroll.operators.skew import shuffle_width, use_all_cores
+from tillroll.sources.files import as_uri
 from tillroll.sources.scratch import scratch_folder
 
 # An anchor with more fragments is crowded: equal ones are counted before any shuffle, and the different ones are
@@ -48,7 +49,8 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, external: bool =
     if not 2 <= min_length <= 4096:
         raise ValueError("min_length must be between 2 and 4096")
     texts = documents.select(doc_key().alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    folder = scratch_folder(documents.sparkSession, "index") if external else None
+    spark = documents.sparkSession
+    folder = as_uri(spark, scratch_folder(spark, "index")) if external else None
     anchor_lengths = [math.ceil(share * min_length) for share in ANCHOR_SHARES]
     runs = stored(_listed(_repeated_windows(texts, min_length, anchor_lengths, folder), "start", "windows"))
     marked = texts.join(runs, "id", "left").select("id.doc_id", "data", "listed")
