@@ -18,10 +18,12 @@ PIVOTS = 64
 # Pivots meet the lines of a large bucket in tiles of about this many.
 TILE_LINES = 256
 
-# A line's hashes are sorted by line anyway, so gathering them by hashing would only sort them twice.
-_GATHER_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
-# The JVM does not compile longer methods, and the condition on two sketches is long.
-_COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+_HASHING_SETTINGS = {
+    # Lists are gathered by sorting in the end anyway; starting by hashing would only sort them twice.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+    # The JVM does not compile longer methods, and the expressions over blocks and sketches are long.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def dedup_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 9) -> DataFrame:
@@ -51,12 +53,15 @@ def _cleaned(documents: DataFrame, threshold: float, shingle_chars: int) -> Data
     if not 0 < threshold <= 1 or shingle_chars < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_chars positive")
     texts = documents.select(doc_key(), "text")
-    lines = stored(with_bands(_distinct_lines(texts), shingle_chars), _GATHER_BY_SORTING)
+    lines = stored(with_bands(_distinct_lines(texts), shingle_chars), _HASHING_SETTINGS)
     members = _bucket_members(lines)
-    forest = _components(members, _line_texts(texts, lines.join(members, "id", "left_semi")), threshold, shingle_chars)
-    survivors = stored(_by_document(with_root(lines, forest, "id").groupBy("root").agg(F.min("first").alias("first"))))
+    candidates = stored(lines.select("id", "first").join(members, "id", "left_semi"))
+    forest = _components(members, _line_texts(texts, candidates), threshold, shingle_chars)
+    earliest = with_root(candidates, forest, "id").groupBy("root").agg(F.min("first").alias("first"))
+    unrivalled = lines.join(candidates, "id", "left_anti")
+    survivors = stored(_by_document(unrivalled.select("first").union(earliest.select("first"))))
     cleaned = let(F.split(F.coalesce("row.text", F.lit("")), "\n"), _keep_numbered)
-    return packed(documents).join(survivors, "doc", "left").withColumn("cleaned", cleaned)
+    return packed(documents).join(survivors.hint("shuffle_hash"), "doc", "left").withColumn("cleaned", cleaned)
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
@@ -74,16 +79,20 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 def _bucket_members(lines: DataFrame) -> DataFrame:
     """``key``, ``id`` and ``pivot`` for buckets of several lines. The most copied line is the likeliest original."""
     banded = lines.select("id", "copies", F.explode("bands").alias("key"))
-    rank = F.col("copies") + F.col("id") / 2.0**65
-    buckets = banded.groupBy("key").agg(F.max_by("id", rank).alias("pivot"), F.count("*").alias("size"))
-    shared = stored(buckets.where("size > 1").drop("size"))
-    return stored(banded.drop("copies").join(shared.hint("shuffle_hash"), "key"))
+    shared = stored(banded.groupBy("key").count().where("count > 1").select("key"))
+    members = stored(banded.join(shared.hint("shuffle_hash"), "key"))
+    pivots = members.groupBy("key").agg(F.max_by("id", F.col("copies") + F.col("id") / 2.0**65).alias("pivot"))
+    return stored(members.join(stored(pivots), "key").drop("copies"))
 
 
 def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id`` and ``units`` of the wanted lines, each taken from its first place."""
+    """``id`` and ``units`` of the wanted lines, each taken from its first place.
+
+    The places grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
+    """
     chosen = let(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: lines[number]))
-    found = texts.join(stored(_by_document(wanted)), "doc").select(F.explode(chosen).alias("line")).distinct()
+    places = stored(_by_document(wanted)).hint("shuffle_hash")
+    found = texts.join(places, "doc").select(F.explode(chosen).alias("line")).distinct()
     return stored(found.select(F.xxhash64("line").alias("id"), code_units("line").alias("units")))
 
 
@@ -92,14 +101,14 @@ def _components(members: DataFrame, texts: DataFrame, threshold: float, shingle_
 
     def links(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        compared = stored(with_similarity(stored(ordered, _COMPILABLE), texts, shingle_chars))
+        compared = stored(with_similarity(stored(ordered, _HASHING_SETTINGS), texts, shingle_chars), _HASHING_SETTINGS)
         return compared.where(F.col("similarity") >= threshold).select("a", "b")
 
     members = members.where("id != pivot")
     forest, sketched, quota = union_find(links(members)), None, PIVOTS
     while (members := _with_next_pivots(members, forest, quota)) is not None:
         if sketched is None:
-            sketched = stored(sketches(texts.join(members, "id", "left_semi"), shingle_chars))
+            sketched = stored(sketches(texts.join(members, "id", "left_semi"), shingle_chars), _HASHING_SETTINGS)
         forest = union_find(links(_pivot_pairs(members.join(sketched, "id"), threshold)), forest)
         members, quota = members.where("NOT is_pivot"), 16 * quota
     return forest

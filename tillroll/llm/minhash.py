@@ -19,10 +19,11 @@ SIGNATURE_SIZE = BANDS * BAND_ROWS
 # A sketch has this many 64-bit words.
 SKETCH_WORDS = 32
 
-# Hashes have few enough bits for the values of a band to be added up.
-_HASH_BITS = 60
-# So many of a line's hashes are expected below its cut-off, a quarter more than the signature needs.
-_EXPECTED_SMALL = SIGNATURE_SIZE * 5 // 4
+# Shingles are hashed so many to a row, in generated code. A lambda would be interpreted, at eight times the cost,
+# and gathering one row per shingle would cost as much again.
+_BLOCK = 32
+# So many of a line's hashes are expected below its cut-off, half as many again as the signature needs.
+_EXPECTED_SMALL = SIGNATURE_SIZE * 3 // 2
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -35,54 +36,47 @@ def code_units(line: Column | str) -> Column:
     return F.encode(line, "UTF-16BE")
 
 
-def shingle_hashes(units: Column, shingle_chars: int) -> Column:
-    """The hash of every shingle, repeats included. A line shorter than a shingle is one shingle."""
-    starts = _shingle_starts(units, shingle_chars)
-    return let(units, lambda held: F.transform(starts, lambda at: _shingle_hash(held, at, shingle_chars)))
+def with_bands(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """Replace the column ``units`` of lines with a unique ``id`` by ``bands``, the keys of their buckets.
 
+    A line shorter than a shingle is one shingle.
+    """
+    carried, head = [name for name in lines.columns if name not in ("id", "units")], F.col("head")
+    share = _EXPECTED_SMALL / _shingle_count(F.col("units"), shingle_chars)
+    cutoff = F.when(share < 1, ((2 * share - 1) * 2.0**63).cast("bigint")).otherwise(2**63 - 1)
 
-def with_bands(lines: DataFrame, shingle_chars: int) -> DataFrame:
-    """Replace the column ``units`` of lines with a unique ``id`` by ``bands``, the keys of their buckets."""
-    at, value, head = F.col("at"), F.col("hash"), F.col("head")
-    starts = _shingle_starts(F.col("units"), shingle_chars)
-    carried = [name for name in lines.columns if name not in ("id", "units")]
-
-    # Hashing runs in generated code, and only the hashes that can be among the smallest are gathered.
-    hashed = lines.withColumn("cutoff", _cutoff(F.col("units"), shingle_chars)).withColumn("at", F.explode(starts))
-    hashed = hashed.withColumn("hash", _shingle_hash(F.col("units"), at, shingle_chars))
-    is_small = value < F.col("cutoff")
-    small = hashed.where(is_small | (at == 1)).select(
-        "id", F.when(at == 1, F.struct("units", *carried)).alias("head"), F.when(is_small, value).alias("hash")
-    )
-    gathered = small.groupBy("id").agg(
-        F.first(head, ignorenulls=True).alias("head"), F.array_distinct(F.collect_list(value)).alias("small")
-    )
-    # By chance or through repetition a line can have too few of those; it is then hashed again in full.
+    # Only the hashes that can be among the smallest are gathered. The rest of a line travels with its last block.
+    blocks = _with_blocks(lines.withColumn("cutoff", cutoff), shingle_chars, F.col("cutoff"))
+    blocks = blocks.select("id", "block", F.when(F.col("is_last"), F.struct("units", *carried)).alias("head"))
+    gathered = blocks.groupBy("id").agg(F.first(head, ignorenulls=True).alias("head"), _gathered().alias("small"))
+
+    # A line that repeats itself can have too few different ones; it is then hashed again in full.
     is_short = (F.size("small") < SIGNATURE_SIZE) & (_shingle_count(head["units"], shingle_chars) > _EXPECTED_SMALL)
-    hashes = F.when(is_short, F.array_distinct(shingle_hashes(head["units"], shingle_chars))).otherwise(F.col("small"))
-    bands = let(F.slice(F.sort_array(hashes), 1, SIGNATURE_SIZE), _band_keys)
-    return gathered.select("id", *(head[name].alias(name) for name in carried), bands.alias("bands"))
+    hashes = F.when(is_short, _all_hashes(head["units"], shingle_chars)).otherwise(F.col("small"))
+    signed = gathered.withColumn("signature", F.slice(F.sort_array(hashes), 1, SIGNATURE_SIZE))
+    wrapped = signed.withColumns({"size": F.size("signature"), "ring": F.concat(*["signature"] * BAND_ROWS)})
+    return wrapped.select("id", *(head[name].alias(name) for name in carried), _band_keys().alias("bands"))
 
 
 def with_similarity(pairs: DataFrame, texts: DataFrame, shingle_chars: int) -> DataFrame:
     """``a``, ``b`` and the Jaccard ``similarity`` of all their shingles, given ``texts`` of ``id`` and ``units``."""
-    for side in ("a", "b"):
-        pairs = pairs.join(texts.toDF(side, f"units_{side}"), side)
-    hashes = (shingle_hashes(F.col(f"units_{side}"), shingle_chars).alias(f"in_{side}") for side in ("a", "b"))
-    size_a, size_b = F.size(F.array_distinct("in_a")), F.size(F.array_distinct("in_b"))
-    either = F.size(F.array_union("in_a", "in_b"))
-    sizes = pairs.select("a", "b", *hashes).select("a", "b", (size_a + size_b).alias("sum"), either.alias("either"))
-    return sizes.select("a", "b", ((F.col("sum") - F.col("either")) / F.col("either")).alias("similarity"))
+    ends = pairs.withColumn("id", F.explode(F.array("a", "b"))).join(texts, "id").repartition("a", "b")
+    sets = (_gathered(F.col("id") == F.col(side)).alias(f"in_{side}") for side in ("a", "b"))
+    gathered = _with_blocks(ends, shingle_chars).groupBy("a", "b").agg(*sets)
+    both = F.size(F.array_intersect("in_a", "in_b"))
+    return gathered.select("a", "b", (both / (F.size("in_a") + F.size("in_b") - both)).alias("similarity"))
 
 
 def sketches(texts: DataFrame, shingle_chars: int) -> DataFrame:
     """``id`` and ``sketch``: a line's number of different shingles, and a bitmap in which each flips one bit."""
-    hashes = texts.select("id", F.explode(F.array_distinct(shingle_hashes(F.col("units"), shingle_chars))).alias("h"))
-    words = hashes.groupBy("id", (F.shiftright("h", 6) % SKETCH_WORDS).alias("word")).agg(
-        F.count("*").alias("size"), F.bit_xor(F.expr("shiftleft(1L, int(h % 64))")).alias("bits")
+    sets = _with_blocks(texts.repartition("id"), shingle_chars).groupBy("id").agg(_gathered().alias("hashes"))
+    words = sets.select("id", F.explode("hashes").alias("h")).groupBy("id", F.pmod("h", SKETCH_WORDS).alias("word"))
+    words = words.agg(F.count("*").alias("size"), F.bit_xor(F.expr("shiftleft(1L, int(h >>> 58))")).alias("bits"))
+    places = F.sequence(F.lit(0), F.lit(SKETCH_WORDS - 1))
+    bitmap = let(
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))),
+        lambda by_word: F.transform(places, lambda at: F.coalesce(by_word[at], F.lit(0))),
     )
-    by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
-    bitmap = F.transform(F.sequence(F.lit(0), F.lit(SKETCH_WORDS - 1)), lambda at: F.coalesce(by_word[at], F.lit(0)))
     return words.groupBy("id").agg(F.struct(F.sum("size").alias("size"), bitmap.alias("bitmap")).alias("sketch"))
 
 
@@ -96,21 +90,42 @@ def _shingle_count(units: Column, shingle_chars: int) -> Column:
     return F.greatest(F.shiftright(F.length(units), 1) - (shingle_chars - 1), F.lit(1))
 
 
-def _shingle_starts(units: Column, shingle_chars: int) -> Column:
-    return F.sequence(F.lit(1), 2 * _shingle_count(units, shingle_chars), F.lit(2))
+def _with_blocks(lines: DataFrame, shingle_chars: int, cutoff: Column | None = None) -> DataFrame:
+    """One row per ``block`` of a line's shingle hashes (those below ``cutoff``), and whether it ``is_last``."""
+    counted = lines.withColumn("shingles", _shingle_count(F.col("units"), shingle_chars))
+    placed = counted.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("shingles") - 1, F.lit(_BLOCK))))
+    pieces = placed.withColumn("piece", F.substring("units", 2 * F.col("at") + 1, 2 * (_BLOCK + shingle_chars)))
+    hashes = [F.xxhash64(F.substring("piece", 2 * at + 1, 2 * shingle_chars)) for at in range(_BLOCK)]
+    remaining = F.col("shingles") - F.col("at")
+    if cutoff is None:
+        block = F.slice(F.array(*hashes), 1, remaining)
+    else:
+        block = F.array_remove(F.slice(F.array(*(F.least(value, cutoff) for value in hashes)), 1, remaining), cutoff)
+    return pieces.withColumns({"block": block, "is_last": remaining <= _BLOCK})
+
+
+def _gathered(condition: Column | None = None) -> Column:
+    """The different hashes in a group's blocks, or in those that meet a condition."""
+    block = F.col("block") if condition is None else F.when(condition, F.col("block"))
+    return F.array_distinct(F.flatten(F.collect_list(block)))
+
+
+def _all_hashes(units: Column, shingle_chars: int) -> Column:
+    def hashes(held: Column) -> Column:
+        starts = F.sequence(F.lit(1), 2 * _shingle_count(held, shingle_chars), F.lit(2))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(held, start, 2 * shingle_chars)))
 
+    return F.array_distinct(let(units, hashes))
 
-def _shingle_hash(units: Column, start: Column, shingle_chars: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.substring(units, start, 2 * shingle_chars)), 64 - _HASH_BITS)
 
+def _band_keys() -> Column:
+    """About ``BANDS`` keys from a signature of ``size`` values that ``ring`` repeats.
 
-def _cutoff(units: Column, shingle_chars: int) -> Column:
-    share = F.least(_EXPECTED_SMALL / _shingle_count(units, shingle_chars), F.lit(1.0))
-    return (share * 2.0**_HASH_BITS).cast("bigint")
+    Bands wrap around, so a signature of few values has a band at each of them.
+    """
 
+    def key(at: int) -> str:
+        band = ", ".join(f"ring[{at + row}]" for row in range(BAND_ROWS))
+        return f"if({at} < size AND (ring[{at}] & 255) * size < {256 * BANDS}, xxhash64({band}), 0L)"
 
-def _band_keys(signature: Column) -> Column:
-    """About ``BANDS`` keys. Bands wrap around, so a signature of few values has a band at each of them."""
-    size = F.size(signature)
-    heads = F.filter(F.sequence(F.lit(0), size - 1), lambda at: signature[at].bitwiseAND(255) * size < 256 * BANDS)
-    return F.transform(heads, lambda at: reduce(add, (signature[(at + row) % size] for row in range(BAND_ROWS))))
+    return F.expr(f"array_remove(array({', '.join(map(key, range(SIGNATURE_SIZE)))}), 0L)")
