@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.documents import group_key
 from tillroll.llm.steps import stored, stored_counting
 from tillroll.llm.words import Words, slices
-from tillroll.operators.ordering import running
+from tillroll.operators.ordering import running_in_slices
 from tillroll.operators.skew import hot_keys, lookup_join
 
 # A table of ``source`` and ``weight``, or a function that makes one from the corpus's ``source`` and ``source_size``.
@@ -144,7 +144,7 @@ def _rounding_cutoffs(sized: DataFrame, tilts: DataFrame, max_copies: int) -> Da
     )
     rated = rated.withColumn("sure", F.col("sure") * F.col("size"))
     order = [F.asc_nulls_last("place"), "size"]
-    totals = running(rated, ["key"], order, {"extra": ("sum", "size")}, {"base": ("sum", "sure")})
+    totals = running_in_slices(rated, ["key"], order, {"extra": ("sum", "size")}, {"base": ("sum", "sure")})
     return totals.where("base + extra - size / 2 <= target").groupBy("key").agg(F.max("place").alias("cutoff"))
 
 
