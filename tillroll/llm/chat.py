@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.arrays import schema_with, to_entries
+from tillroll.llm.documents import group_key
+from tillroll.llm.steps import stored_counting
 from tillroll.llm.words import cuts, offsets, ranges
-from tillroll.operators.ordering import running
+from tillroll.operators.ordering import running_in_slices
 
 # How byte-level BPE vocabularies in the style of GPT-2 split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Merging is quadratic in the length of a word, so long texts are encoded in pieces, cut before a space if possible.
 _PIECE = re.compile(r".{1,8192}(?= |\Z)|.{8192}", re.DOTALL)
 _SLICE_CHARS = 1 << 20
+_PART = ("conv_id", "part", "is_split")
 _FORMATTED = "n_turns bigint, token_ids array<int>, loss_mask array<boolean>, text string"
 
 
@@ -146,9 +149,9 @@ class ChatCodec:
 def format_conversations(turns: DataFrame, codec: ChatCodec, part_chars: int = 1 << 18) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``token_ids``, ``loss_mask`` and ``text``, the ids as text. Most
-    conversations are one row, part 0. One of more than ``part_chars`` characters continues, at a turn boundary, in
-    parts with greater numbers, so no conversation has to fit in a task and none is cut short.
+    Returns ``conv_id``, ``part``, ``is_split``, ``n_turns``, ``token_ids``, ``loss_mask`` and ``text``, the ids as
+    text. Most conversations are one row, part 0. One of more than ``part_chars`` characters is split between turns
+    into parts with rising numbers, so no conversation has to fit in a task and none is cut short.
 
     A null text is empty, and a null role is the role with the empty name. Turns go by ``turn``, null last, and ties
     by role and text; repeated rows are each a turn. Rows with a null ``conv_id`` form one conversation. An empty
@@ -156,10 +159,8 @@ def format_conversations(turns: DataFrame, codec: ChatCodec, part_chars: int = 1
     """
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
     sized = turns.select("conv_id", "turn", role, text).withColumn("size", F.length("role") + F.length("text") + 1)
-    placed = running(sized, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"], {"end": ("sum", "size")})
-    parts = placed.groupBy("conv_id", F.floor((F.col("end") - F.col("size")) / part_chars).alias("part")).agg(
-        F.sum("size").alias("size"), F.sort_array(F.collect_list(F.struct("end", "role", "text"))).alias("turns")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "text")))
+    parts = _with_parts(sized, part_chars).groupBy(*_PART).agg(F.sum("size").alias("size"), in_order.alias("turns"))
     shared = turns.sparkSession.sparkContext.broadcast(codec)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +168,21 @@ def format_conversations(turns: DataFrame, codec: ChatCodec, part_chars: int = 1
             for rows in cuts(batch["size"].to_numpy(), _SLICE_CHARS):
                 yield _formatted(batch[rows], shared.value)
 
-    return parts.mapInArrow(assemble, schema_with(parts.select("conv_id", "part"), _FORMATTED))
+    return parts.mapInArrow(assemble, schema_with(parts.select(*_PART), _FORMATTED))
+
+
+def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """Add ``part`` and ``is_split``. Only the turns of long conversations need the running total of their sizes."""
+    keyed, whole = turns.withColumn("key", group_key("conv_id")), {"part": F.expr("0L"), "is_split": F.lit(False)}
+    sizes = keyed.groupBy("key").agg(F.sum("size").alias("total"))
+    too_long, count = stored_counting(sizes.where(F.col("total") > part_chars))
+    if not count:
+        return turns.withColumns(whole)
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    placed = running_in_slices(keyed.join(too_long, "key", "left_semi"), ["key"], order, {"end": ("sum", "size")}, {})
+    split = {"part": F.floor((F.col("end") - F.col("size")) / part_chars), "is_split": F.lit(True)}
+    others = keyed.join(too_long, "key", "left_anti")
+    return others.withColumns(whole).unionByName(placed.withColumns(split).drop("end"))
 
 
 def _formatted(parts: pa.RecordBatch, codec: ChatCodec) -> pa.RecordBatch:
@@ -178,8 +193,7 @@ def _formatted(parts: pa.RecordBatch, codec: ChatCodec) -> pa.RecordBatch:
     bounds = turn_bounds[offsets(turn_counts)].astype(np.int32)
     return pa.record_batch(
         {
-            "conv_id": parts["conv_id"],
-            "part": parts["part"],
+            **{name: parts[name] for name in _PART},
             "n_turns": turn_counts,
             "token_ids": pa.ListArray.from_arrays(bounds, ids),
             "loss_mask": pa.ListArray.from_arrays(bounds, mask),

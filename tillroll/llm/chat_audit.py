@@ -3,55 +3,78 @@
 import hashlib
 from collections.abc import Iterator
 from itertools import groupby, islice
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillroll.arrays import schema_with
+from tillroll.arrays import schema_with, with_columns
 from tillroll.llm.chat import ChatCodec
 
-_DIGESTS = """n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint,
-    n_tokens bigint"""
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
+# Each digest with the text that it covers.
+_DIGESTS = {"turns_sha256": "said", "loss_sha256": "trained"}
+_RESULT = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_tokens")
 _ROWS_PER_BATCH = 4096
 
 
+def read_back(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
+    """Replace ``token_ids`` and ``loss_mask`` by what they decode to.
+
+    ``said`` is each of the ``n_turns`` turns as its role and its text, each followed by a line break. ``trained`` is
+    the original text under the mask.
+    """
+    shared = formatted.sparkSession.sparkContext.broadcast(codec)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids = [row.values.to_numpy() for row in batch["token_ids"]]
+            masks = (row.values.to_numpy(zero_copy_only=False) for row in batch["loss_mask"])
+            turns = [[f"{role}\n{text}\n" for role, text in shared.value.read_turns(row)] for row in ids]
+            yield with_columns(
+                batch.drop_columns(["token_ids", "loss_mask"]),
+                n_turns=list(map(len, turns)),
+                said=list(map("".join, turns)),
+                trained=list(map(shared.value.read_trained, ids, masks)),
+            )
+
+    tokens, added = formatted.drop("n_turns"), "n_turns bigint, said string, trained string"
+    return tokens.mapInArrow(decode, schema_with(tokens.drop("token_ids", "loss_mask"), added))
+
+
 def digest_conversations(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
-    """One row per conversation of :func:`chat.format_conversations`.
+    """One row per conversation of :func:`chat.format_conversations`, with sizes and digests of its :func:`read_back`.
 
-    ``turns_sha256`` covers each turn's role and text, each followed by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the original text under the loss mask. A digest is sequential, so a conversation's parts
-    stream through one task, but only one part is held at a time.
+    A digest is sequential, so the texts of a split conversation stream through one task, a few parts at a time. No
+    other text is shuffled.
     """
-    schema = schema_with(formatted.select("conv_id"), _DIGESTS)
-    arrow_schema, shared = to_arrow_schema(schema), formatted.sparkSession.sparkContext.broadcast(codec)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_parts(batches), key=lambda part: part[0])
-        rows = ((conv_id, *_digests(parts, shared.value)) for conv_id, parts in conversations)
-        while some := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), arrow_schema)
-
-    parts = formatted.select("conv_id", "part", "token_ids", "loss_mask", F.length("text").alias("chars"))
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, np.ndarray, np.ndarray, int]]:
-    for batch in batches:
-        for conv_id, ids, mask, chars in zip(*batch.select(["conv_id", "token_ids", "loss_mask", "chars"]).columns):
-            yield conv_id.as_py(), ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False), chars.as_py()
-
-
-def _digests(parts: Iterator[tuple[object, np.ndarray, np.ndarray, int]], codec: ChatCodec) -> tuple:
-    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    turns = loss_chars = formatted_chars = tokens = 0
-    for _, ids, mask, chars in parts:
-        for role, text in codec.read_turns(ids):
-            of_turns.update(f"{role}\n{text}\n".encode())
-            turns += 1
-        trained = codec.read_trained(ids, mask)
-        of_loss.update(trained.encode())
-        loss_chars, formatted_chars, tokens = loss_chars + len(trained), formatted_chars + chars, tokens + len(ids)
-    return turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars, tokens
+    sizes = {"formatted_chars": F.length("text").cast("bigint"), "n_tokens": F.size("token_ids").cast("bigint")}
+    parts = read_back(formatted.withColumns(sizes).drop("text"), codec).withColumns(
+        {
+            "loss_chars": F.length("trained").cast("bigint"),
+            **{digest: F.sha2(text, 256) for digest, text in _DIGESTS.items()},
+            **{text: F.when(F.col("is_split"), F.col(text)) for text in _DIGESTS.values()},
+        }
+    )
+    schema = parts.select(*_RESULT).schema
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        conversations = (_combined(own) for _, own in groupby(rows, itemgetter("conv_id")))
+        while some := list(islice(conversations, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
+
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(combine, schema)
+
+
+def _combined(parts: Iterator[dict]) -> dict:
+    totals, digests = dict.fromkeys(_COUNTS, 0), {name: hashlib.sha256() for name in _DIGESTS}
+    for part in parts:
+        if not part["is_split"]:
+            return part
+        totals = {name: total + part[name] for name, total in totals.items()}
+        for name, text in _DIGESTS.items():
+            digests[name].update(part[text].encode())
+    return {"conv_id": part["conv_id"], **totals, **{name: digest.hexdigest() for name, digest in digests.items()}}
