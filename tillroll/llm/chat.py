@@ -8,14 +8,15 @@ stays unambiguous even for a tool that tokenizes it again.
 import base64
 import os
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.arrays import schema_with, to_entries
@@ -82,6 +83,17 @@ class ChatCodec:
         self._bare = re.compile("|".join(rf"{lead}(?=\\*{rest})" for lead, rest in halves))
         self._escaped = re.compile("|".join(rf"{lead}\\(?=\\*{rest})" for lead, rest in halves))
 
+    def shared(self, spark: SparkSession) -> Callable[[], "ChatCodec"]:
+        """A function that gives tasks this codec. Each worker builds it once, and need not have this package."""
+        holder = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(self)})
+
+        def load() -> "ChatCodec":
+            if "codec" not in holder.value:
+                holder.value["codec"] = cloudpickle.loads(holder.value["pickled"])
+            return holder.value["codec"]
+
+        return load
+
     def escape(self, text: str) -> str:
         """Put a backslash after the first character of every control string, escaped already or not."""
         return self._bare.sub(r"\g<0>\\", text)
@@ -161,12 +173,12 @@ def format_conversations(turns: DataFrame, codec: ChatCodec, part_chars: int = 1
     sized = turns.select("conv_id", "turn", role, text).withColumn("size", F.length("role") + F.length("text") + 1)
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "text")))
     parts = _with_parts(sized, part_chars).groupBy(*_PART).agg(F.sum("size").alias("size"), in_order.alias("turns"))
-    shared = turns.sparkSession.sparkContext.broadcast(codec)
+    shared = codec.shared(turns.sparkSession)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in cuts(batch["size"].to_numpy(), _SLICE_CHARS):
-                yield _formatted(batch[rows], shared.value)
+                yield _formatted(batch[rows], shared())
 
     return parts.mapInArrow(assemble, schema_with(parts.select(*_PART), _FORMATTED))
 

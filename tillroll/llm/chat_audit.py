@@ -26,18 +26,18 @@ def read_back(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
     ``said`` is each of the ``n_turns`` turns as its role and its text, each followed by a line break. ``trained`` is
     the original text under the mask.
     """
-    shared = formatted.sparkSession.sparkContext.broadcast(codec)
+    shared = codec.shared(formatted.sparkSession)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             ids = [row.values.to_numpy() for row in batch["token_ids"]]
             masks = (row.values.to_numpy(zero_copy_only=False) for row in batch["loss_mask"])
-            turns = [[f"{role}\n{text}\n" for role, text in shared.value.read_turns(row)] for row in ids]
+            turns = [[f"{role}\n{text}\n" for role, text in shared().read_turns(row)] for row in ids]
             yield with_columns(
                 batch.drop_columns(["token_ids", "loss_mask"]),
                 n_turns=list(map(len, turns)),
                 said=list(map("".join, turns)),
-                trained=list(map(shared.value.read_trained, ids, masks)),
+                trained=list(map(shared().read_trained, ids, masks)),
             )
 
     tokens, added = formatted.drop("n_turns"), "n_turns bigint, said string, trained string"
