@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, given_rows, odd_rows, prose, smallest_reachable, words_of
 from tests.support.compare import assert_rows
 from tillroll.llm import line_dedup, steps
-from tillroll.llm.minhash import code_units, with_bands
+from tillroll.llm.minhash import code_units, with_bands, with_signatures
 from tillroll.llm.queries import deduplicated_lines
+from tillroll.operators import skew
 
 
 def shingles(line):
@@ -47,6 +48,8 @@ def test_the_given_documents_without_any_python_step(spark, small_dir, monkeypat
 def test_odd_rows_and_a_crowd_of_near_copies(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "PIVOTS", 3)
     monkeypatch.setattr(line_dedup, "TILE_LINES", 4)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     chance, original = random.Random(0), prose("original", 50, line_words=50)
     rows = odd_rows(20_000) + [(1, "short\n\nshort\n \n" + "ha " * 500), (2, "ha " * 300), (3, "short")]
     for number in range(10, 50):
@@ -65,7 +68,7 @@ def test_bands_find_pairs_at_the_threshold(spark):
         lines += [line, line[count // 5 :]]
     assert len(shingles(lines[1])) / len(shingles(lines[0])) == 0.8
     table = documents(spark, enumerate(lines)).select(F.col("doc_id").alias("id"), code_units("text").alias("units"))
-    bands = dict(with_bands(table, 9).collect())
+    bands = dict(with_bands(with_signatures(table, 9)).groupBy("id").agg(F.collect_set("key")).collect())
     assert sum(not set(bands[at]).isdisjoint(bands[at + 1]) for at in range(0, 3000, 2)) / 1500 >= 0.99
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import union_find, with_root
 from tillroll.llm.documents import doc_key, packed
-from tillroll.llm.minhash import code_units, could_reach, let, sketches, with_bands, with_similarity
+from tillroll.llm.minhash import code_units, could_reach, let, sketches, with_bands, with_signatures, with_similarity
 from tillroll.llm.steps import stored, stored_counting
+from tillroll.operators.skew import hot_keys
 
 # After the first pivot, a bucket takes up to this many at once, and sixteen times as many in each later round.
 PIVOTS = 64
@@ -53,9 +54,10 @@ def _cleaned(documents: DataFrame, threshold: float, shingle_chars: int) -> Data
     if not 0 < threshold <= 1 or shingle_chars < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_chars positive")
     texts = documents.select(doc_key(), "text")
-    lines = stored(with_bands(_distinct_lines(texts), shingle_chars), _HASHING_SETTINGS)
-    members = _bucket_members(lines)
-    candidates = stored(lines.select("id", "first").join(members, "id", "left_semi"))
+    banded = with_bands(with_signatures(_distinct_lines(texts), shingle_chars))
+    banded = stored(banded.withColumn("first", F.when(F.col("at") == 0, F.col("first"))).drop("at"), _HASHING_SETTINGS)
+    lines, members = banded.where("first IS NOT NULL").select("id", "first"), _bucket_members(banded.drop("first"))
+    candidates = stored(lines.join(members, "id", "left_semi"))
     forest = _components(members, _line_texts(texts, candidates), threshold, shingle_chars)
     earliest = with_root(candidates, forest, "id").groupBy("root").agg(F.min("first").alias("first"))
     unrivalled = lines.join(candidates, "id", "left_anti")
@@ -76,12 +78,18 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     return merged.select("id", code_units("at.line").alias("units"), "copies", first.alias("first"))
 
 
-def _bucket_members(lines: DataFrame) -> DataFrame:
-    """``key``, ``id`` and ``pivot`` for buckets of several lines. The most copied line is the likeliest original."""
-    banded = lines.select("id", "copies", F.explode("bands").alias("key"))
-    shared = stored(banded.groupBy("key").count().where("count > 1").select("key"))
-    members = stored(banded.join(shared.hint("shuffle_hash"), "key"))
-    pivots = members.groupBy("key").agg(F.max_by("id", F.col("copies") + F.col("id") / 2.0**65).alias("pivot"))
+def _bucket_members(banded: DataFrame) -> DataFrame:
+    """``key``, ``id``, ``size`` and ``pivot``, the most copied line, for buckets of several lines.
+
+    Nearly all keys occur once, so counting them before the shuffle would gain nothing. A semi-join of the bands with
+    themselves needs only one shuffle and stops at the first other line. Hot keys are shared for sure and skip it.
+    """
+    is_hot = F.col("key").isin(*hot_keys(banded, "key"))
+    own, other = (banded.where(~is_hot).alias(side) for side in ("own", "other"))
+    is_shared = F.expr("own.key = other.key AND (own.id != other.id OR own.copies != other.copies)")
+    members = stored(own.join(other.hint("shuffle_hash"), is_shared, "left_semi").union(banded.where(is_hot)))
+    pivot = F.max_by("id", F.col("copies") + F.col("id") / 2.0**65)
+    pivots = members.groupBy("key").agg(pivot.alias("pivot"), F.count("*").alias("size"))
     return stored(members.join(stored(pivots), "key").drop("copies"))
 
 
@@ -106,6 +114,7 @@ def _components(members: DataFrame, texts: DataFrame, threshold: float, shingle_
 
     members = members.where("id != pivot")
     forest, sketched, quota = union_find(links(members)), None, PIVOTS
+    members = members.where("size > 2")
     while (members := _with_next_pivots(members, forest, quota)) is not None:
         if sketched is None:
             sketched = stored(sketches(texts.join(members, "id", "left_semi"), shingle_chars), _HASHING_SETTINGS)
@@ -142,7 +151,9 @@ def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list("first.number").alias("numbers"))
+    """Each ``doc`` with the ``numbers`` of its lines. Led by a plain number, the keys sort much faster."""
+    grouped = places.groupBy("first.doc.text_hash", F.col("first.doc").alias("doc"))
+    return grouped.agg(F.collect_list("first.number").alias("numbers")).select("doc", "numbers")
 
 
 def _keep_numbered(lines: Column) -> Column:

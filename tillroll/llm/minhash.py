@@ -6,7 +6,7 @@ value decides for itself whether a band starts there, so an edit does not shift
 band with a chance of about ``similarity ** BAND_ROWS`` each; at a similarity of 0.8, over 99% share at least one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import add
 
@@ -19,9 +19,11 @@ SIGNATURE_SIZE = BANDS * BAND_ROWS
 # A sketch has this many 64-bit words.
 SKETCH_WORDS = 32
 
-# Shingles are hashed so many to a row, in generated code. A lambda would be interpreted, at eight times the cost,
+# Shingles are hashed 32 to a row, in generated code. A lambda would be interpreted, at eight times the cost,
 # and gathering one row per shingle would cost as much again.
-_BLOCK = 32
+_HASHES = [f"hash_{at}" for at in range(32)]
+# 31 bits are enough for a signature, which only proposes pairs. Similarities are computed from 64.
+_SHORT_HASH, _FULL_HASH = "shiftrightunsigned(hash({}), 1)", "xxhash64({})"
 # So many of a line's hashes are expected below its cut-off, half as many again as the signature needs.
 _EXPECTED_SMALL = SIGNATURE_SIZE * 3 // 2
 
@@ -36,40 +38,55 @@ def code_units(line: Column | str) -> Column:
     return F.encode(line, "UTF-16BE")
 
 
-def with_bands(lines: DataFrame, shingle_chars: int) -> DataFrame:
-    """Replace the column ``units`` of lines with a unique ``id`` by ``bands``, the keys of their buckets.
+def with_signatures(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """Replace the column ``units`` of lines with a unique ``id`` by ``signature``.
 
     A line shorter than a shingle is one shingle.
     """
     carried, head = [name for name in lines.columns if name not in ("id", "units")], F.col("head")
-    share = _EXPECTED_SMALL / _shingle_count(F.col("units"), shingle_chars)
-    cutoff = F.when(share < 1, ((2 * share - 1) * 2.0**63).cast("bigint")).otherwise(2**63 - 1)
+    cutoff = F.least(_EXPECTED_SMALL / _shingle_count(F.col("units"), shingle_chars), F.lit(1)) * (2**31 - 1)
 
-    # Only the hashes that can be among the smallest are gathered. The rest of a line travels with its last block.
-    blocks = _with_blocks(lines.withColumn("cutoff", cutoff), shingle_chars, F.col("cutoff"))
-    blocks = blocks.select("id", "block", F.when(F.col("is_last"), F.struct("units", *carried)).alias("head"))
-    gathered = blocks.groupBy("id").agg(F.first(head, ignorenulls=True).alias("head"), _gathered().alias("small"))
+    # Only the hashes that can be among the smallest are gathered. The others are zeroed by a sign bit, because a
+    # processor cannot predict a comparison of random numbers. The rest of a line travels with its last block.
+    hashed = _with_hashes(lines.withColumn("cutoff", cutoff.cast("int")), shingle_chars, _SHORT_HASH)
+    small = F.array_remove(_block(f"{name} & shiftright({name} - cutoff, 31)" for name in _HASHES), 0)
+    rest = F.when(F.col("remaining") <= len(_HASHES), F.struct("units", *carried))
+    blocks = hashed.select("id", small.alias("block"), rest.alias("head"))
+    gathered = blocks.groupBy("id").agg(F.first(head, True).alias("head"), _gathered(F.col("block")).alias("small"))
 
     # A line that repeats itself can have too few different ones; it is then hashed again in full.
     is_short = (F.size("small") < SIGNATURE_SIZE) & (_shingle_count(head["units"], shingle_chars) > _EXPECTED_SMALL)
-    hashes = F.when(is_short, _all_hashes(head["units"], shingle_chars)).otherwise(F.col("small"))
-    signed = gathered.withColumn("signature", F.slice(F.sort_array(hashes), 1, SIGNATURE_SIZE))
-    wrapped = signed.withColumns({"size": F.size("signature"), "ring": F.concat(*["signature"] * BAND_ROWS)})
-    return wrapped.select("id", *(head[name].alias(name) for name in carried), _band_keys().alias("bands"))
+    hashes = F.when(is_short, _all_hashes("head.units", shingle_chars)).otherwise(F.col("small"))
+    signature = F.slice(F.sort_array(hashes), 1, SIGNATURE_SIZE)
+    return gathered.select("id", *(head[name].alias(name) for name in carried), signature.alias("signature"))
+
+
+def with_bands(signed: DataFrame) -> DataFrame:
+    """Replace ``signature`` by about ``BANDS`` rows, each with the ``key`` of a bucket and the place it starts ``at``.
+
+    One band always starts at 0. Bands wrap around, so a signature of few values has a band at each of them.
+    """
+    size, at = F.size("signature"), F.col("at")
+    # An inner explode would make the optimiser compute every signature again, only to find it not empty.
+    values = signed.select("*", F.posexplode_outer("signature").alias("at", "value"))
+    starts = values.where((at == 0) | (F.col("value").bitwiseAND(255) * size < 256 * BANDS))
+    key = F.xxhash64(*(F.col("signature")[(at + row) % size] for row in range(BAND_ROWS)))
+    return starts.select(*signed.drop("signature").columns, "at", key.alias("key"))
 
 
 def with_similarity(pairs: DataFrame, texts: DataFrame, shingle_chars: int) -> DataFrame:
     """``a``, ``b`` and the Jaccard ``similarity`` of all their shingles, given ``texts`` of ``id`` and ``units``."""
     ends = pairs.withColumn("id", F.explode(F.array("a", "b"))).join(texts, "id").repartition("a", "b")
-    sets = (_gathered(F.col("id") == F.col(side)).alias(f"in_{side}") for side in ("a", "b"))
+    sets = (_gathered(F.when(F.col("id") == F.col(side), F.col("block"))).alias(f"in_{side}") for side in ("a", "b"))
     gathered = _with_blocks(ends, shingle_chars).groupBy("a", "b").agg(*sets)
-    both = F.size(F.array_intersect("in_a", "in_b"))
-    return gathered.select("a", "b", (both / (F.size("in_a") + F.size("in_b") - both)).alias("similarity"))
+    sizes = gathered.selectExpr("a", "b", "size(in_a) + size(in_b) AS total", "size(array_union(in_a, in_b)) AS either")
+    return sizes.selectExpr("a", "b", "(total - either) / either AS similarity")
 
 
 def sketches(texts: DataFrame, shingle_chars: int) -> DataFrame:
     """``id`` and ``sketch``: a line's number of different shingles, and a bitmap in which each flips one bit."""
-    sets = _with_blocks(texts.repartition("id"), shingle_chars).groupBy("id").agg(_gathered().alias("hashes"))
+    blocks = _with_blocks(texts.repartition("id"), shingle_chars)
+    sets = blocks.groupBy("id").agg(_gathered(F.col("block")).alias("hashes"))
     words = sets.select("id", F.explode("hashes").alias("h")).groupBy("id", F.pmod("h", SKETCH_WORDS).alias("word"))
     words = words.agg(F.count("*").alias("size"), F.bit_xor(F.expr("shiftleft(1L, int(h >>> 58))")).alias("bits"))
     places = F.sequence(F.lit(0), F.lit(SKETCH_WORDS - 1))
@@ -90,42 +107,31 @@ def _shingle_count(units: Column, shingle_chars: int) -> Column:
     return F.greatest(F.shiftright(F.length(units), 1) - (shingle_chars - 1), F.lit(1))
 
 
-def _with_blocks(lines: DataFrame, shingle_chars: int, cutoff: Column | None = None) -> DataFrame:
-    """One row per ``block`` of a line's shingle hashes (those below ``cutoff``), and whether it ``is_last``."""
+def _with_hashes(lines: DataFrame, shingle_chars: int, hash_sql: str) -> DataFrame:
+    """One row per block of a line's shingles, with their ``_HASHES`` and the shingles ``remaining`` from its start."""
     counted = lines.withColumn("shingles", _shingle_count(F.col("units"), shingle_chars))
-    placed = counted.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("shingles") - 1, F.lit(_BLOCK))))
-    pieces = placed.withColumn("piece", F.substring("units", 2 * F.col("at") + 1, 2 * (_BLOCK + shingle_chars)))
-    hashes = [F.xxhash64(F.substring("piece", 2 * at + 1, 2 * shingle_chars)) for at in range(_BLOCK)]
-    remaining = F.col("shingles") - F.col("at")
-    if cutoff is None:
-        block = F.slice(F.array(*hashes), 1, remaining)
-    else:
-        block = F.array_remove(F.slice(F.array(*(F.least(value, cutoff) for value in hashes)), 1, remaining), cutoff)
-    return pieces.withColumns({"block": block, "is_last": remaining <= _BLOCK})
-
-
-def _gathered(condition: Column | None = None) -> Column:
-    """The different hashes in a group's blocks, or in those that meet a condition."""
-    block = F.col("block") if condition is None else F.when(condition, F.col("block"))
-    return F.array_distinct(F.flatten(F.collect_list(block)))
+    placed = counted.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("shingles") - 1, F.lit(len(_HASHES)))))
+    piece = F.substring("units", 2 * F.col("at") + 1, 2 * (len(_HASHES) + shingle_chars))
+    pieces = placed.withColumns({"piece": F.coalesce(piece, F.lit(b"")), "remaining": F.expr("shingles - at")})
+    shingles = (f"substring(piece, {2 * at + 1}, {2 * shingle_chars})" for at in range(len(_HASHES)))
+    return pieces.selectExpr("*", *(f"{hash_sql.format(text)} AS {name}" for text, name in zip(shingles, _HASHES)))
 
 
-def _all_hashes(units: Column, shingle_chars: int) -> Column:
-    def hashes(held: Column) -> Column:
-        starts = F.sequence(F.lit(1), 2 * _shingle_count(held, shingle_chars), F.lit(2))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(held, start, 2 * shingle_chars)))
+def _with_blocks(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """The 64-bit hashes of all shingles, one ``block`` to a row."""
+    return _with_hashes(lines, shingle_chars, _FULL_HASH).withColumn("block", _block(_HASHES))
 
-    return F.array_distinct(let(units, hashes))
 
+def _block(values: Iterable[str]) -> Column:
+    return F.expr(f"slice(array({', '.join(values)}), 1, remaining)")
 
-def _band_keys() -> Column:
-    """About ``BANDS`` keys from a signature of ``size`` values that ``ring`` repeats.
 
-    Bands wrap around, so a signature of few values has a band at each of them.
-    """
+def _gathered(block: Column) -> Column:
+    """The different values in a group's blocks."""
+    return F.array_distinct(F.flatten(F.collect_list(block)))
 
-    def key(at: int) -> str:
-        band = ", ".join(f"ring[{at + row}]" for row in range(BAND_ROWS))
-        return f"if({at} < size AND (ring[{at}] & 255) * size < {256 * BANDS}, xxhash64({band}), 0L)"
 
-    return F.expr(f"array_remove(array({', '.join(map(key, range(SIGNATURE_SIZE)))}), 0L)")
+def _all_hashes(units: str, shingle_chars: int) -> Column:
+    starts = f"sequence(1, length(held) - {2 * shingle_chars - 1}, 2)"
+    value = _SHORT_HASH.format(f"substring(held, start, {2 * shingle_chars})")
+    return F.array_distinct(F.expr(f"transform(array({units}), held -> transform({starts}, start -> {value}))[0]"))
