@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, given_rows, odd_rows, prose, smallest_reachable, words_of
 from tests.support.compare import assert_rows
 from tillroll.llm import line_dedup, steps
-from tillroll.llm.minhash import code_units, with_bands, with_signatures
+from tillroll.llm.minhash import SIGNATURE_SIZE, code_units, with_bands, with_signatures
 from tillroll.llm.queries import deduplicated_lines
 from tillroll.operators import skew
 
@@ -60,6 +60,18 @@ def test_odd_rows_and_a_crowd_of_near_copies(spark, monkeypatch):
     assert_rows(line_dedup.dedup_lines(documents(spark, rows)), deduplicated(rows))
 
 
+def test_a_signature_is_the_smallest_different_hashes_however_much_a_line_repeats(spark):
+    chance = random.Random(2)
+    pieces = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyzéя ", k=size)) for size in range(1, 400, 3)]
+    lines = [(piece * 9)[: int(len(piece) * times)] for piece in pieces for times in (1, 1.3, 1.6, 2, 9)]
+    table = spark.createDataFrame(enumerate(lines), "id long, text string").withColumn("units", code_units("text"))
+    every_hash = "transform(sequence(1, greatest(length(text) - 8, 1)), at -> hash({}) >>> 1)"
+    shingle = "encode(substring(text, at, 9), 'UTF-16BE')"
+    signed = with_signatures(table, 9).selectExpr("signature", every_hash.format(shingle)).collect()
+    assert len(signed) == len(lines)
+    assert all(signature == sorted(set(hashes))[:SIGNATURE_SIZE] for signature, hashes in signed)
+
+
 def test_bands_find_pairs_at_the_threshold(spark):
     chance, lines = random.Random(1), []
     for _ in range(1500):

@@ -26,6 +26,8 @@ _HASHES = [f"hash_{at}" for at in range(32)]
 _SHORT_HASH, _FULL_HASH = "shiftrightunsigned(hash({}), 1)", "xxhash64({})"
 # So many of a line's hashes are expected below its cut-off, half as many again as the signature needs.
 _EXPECTED_SMALL = SIGNATURE_SIZE * 3 // 2
+# So many of the smallest, repeats included, nearly always hold a whole signature.
+_SMALLEST = SIGNATURE_SIZE * 5 // 4
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,20 +46,23 @@ def with_signatures(lines: DataFrame, shingle_chars: int) -> DataFrame:
     A line shorter than a shingle is one shingle.
     """
     carried, head = [name for name in lines.columns if name not in ("id", "units")], F.col("head")
-    cutoff = F.least(_EXPECTED_SMALL / _shingle_count(F.col("units"), shingle_chars), F.lit(1)) * (2**31 - 1)
+    share = F.least(_EXPECTED_SMALL / _shingle_count(F.col("units"), shingle_chars), F.lit(1))
+    # The cut-off is never null. Saying so lets Spark sort the hashes as plain integers, not as objects.
+    cutoff = F.coalesce((share * (2**31 - 1)).cast("int"), F.lit(0))
 
     # Only the hashes that can be among the smallest are gathered. The others are zeroed by a sign bit, because a
     # processor cannot predict a comparison of random numbers. The rest of a line travels with its last block.
-    hashed = _with_hashes(lines.withColumn("cutoff", cutoff.cast("int")), shingle_chars, _SHORT_HASH)
+    hashed = _with_hashes(lines.withColumn("cutoff", cutoff), shingle_chars, _SHORT_HASH)
     small = F.array_remove(_block(f"{name} & shiftright({name} - cutoff, 31)" for name in _HASHES), 0)
     rest = F.when(F.col("remaining") <= len(_HASHES), F.struct("units", *carried))
     blocks = hashed.select("id", small.alias("block"), rest.alias("head"))
-    gathered = blocks.groupBy("id").agg(F.first(head, True).alias("head"), _gathered(F.col("block")).alias("small"))
+    smallest = F.array_distinct(F.slice(F.sort_array(F.flatten(F.collect_list("block"))), 1, _SMALLEST))
+    gathered = blocks.groupBy("id").agg(F.first(head, True).alias("head"), smallest.alias("small"))
 
     # A line that repeats itself can have too few different ones; it is then hashed again in full.
-    is_short = (F.size("small") < SIGNATURE_SIZE) & (_shingle_count(head["units"], shingle_chars) > _EXPECTED_SMALL)
-    hashes = F.when(is_short, _all_hashes("head.units", shingle_chars)).otherwise(F.col("small"))
-    signature = F.slice(F.sort_array(hashes), 1, SIGNATURE_SIZE)
+    is_short = (F.size("small") < SIGNATURE_SIZE) & (_shingle_count(head["units"], shingle_chars) > _SMALLEST)
+    hashes = F.when(is_short, F.sort_array(_all_hashes("head.units", shingle_chars))).otherwise(F.col("small"))
+    signature = F.slice(hashes, 1, SIGNATURE_SIZE)
     return gathered.select("id", *(head[name].alias(name) for name in carried), signature.alias("signature"))
 
 
