@@ -104,8 +104,10 @@ def sketches(texts: DataFrame, shingle_chars: int) -> DataFrame:
 
 def could_reach(threshold: float, left: Column, right: Column) -> Column:
     """False only if two sketches rule the similarity out: each differing bit needs a shingle that one line lacks."""
-    differing = (F.bit_count(left["bitmap"][at].bitwiseXOR(right["bitmap"][at])) for at in range(SKETCH_WORDS))
-    return reduce(add, differing) <= (left["size"] + right["size"]) * ((1 - threshold) / (1 + threshold) + 1e-9)
+    differing = [F.bit_count(left["bitmap"][at].bitwiseXOR(right["bitmap"][at])) for at in range(SKETCH_WORDS)]
+    allowed = (left["size"] + right["size"]) * ((1 - threshold) / (1 + threshold) + 1e-9)
+    # The first quarter of the words already rules out most pairs.
+    return (reduce(add, differing[: SKETCH_WORDS // 4]) <= allowed) & (reduce(add, differing) <= allowed)
 
 
 def _shingle_count(units: Column, shingle_chars: int) -> Column:
