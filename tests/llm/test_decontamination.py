@@ -12,6 +12,7 @@ from tests.llm.corpora import documents, frame, given_rows, odd_rows, prose
 from tests.support.compare import assert_rows
 from tillroll.llm import decontamination, latent
 from tillroll.llm.decontamination import Criteria, common_subsequence, drop_contaminated, find_contamination
+from tillroll.llm.postings import Postings
 from tillroll.llm.queries import benchmark_leaks
 
 
@@ -78,11 +79,52 @@ def test_the_latent_search_finds_the_paraphrases_that_checking_every_passage_fin
         found = find_contamination(documents(spark, rows), benchmark(spark, items), criteria=criteria)
         return set(found.select("doc_id", "item_id").collect())
 
-    everything, retrieved = pairs(Criteria(min_cosine=-1)), pairs(Criteria(rank=24))
+    everything, retrieved = pairs(Criteria(min_cosine=-1)), pairs(Criteria(rank=24, min_cosine=0.5))
     assert len(everything) >= 195 and retrieved <= everything
     assert len(retrieved) >= 0.97 * len(everything)
 
 
+def test_every_quote_is_found_in_a_large_benchmark(spark):
+    items = [(n, prose(f"item {n}", 59 if n % 2 else 100)) for n in range(1500)]
+    rows = [
+        (n, " ".join([prose(n, 40 + n % 16), *text.split()[n % 47 : n % 47 + 13], prose(f"end {n}", 40)]))
+        for n, text in items[:200]
+    ]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_rows(found.select("doc_id", "item_id", "quoted"), [(n, n, True) for n, _ in rows])
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.integers(0, 1 << 30), st.integers(8, 64), st.integers(3, 60))
+def test_the_index_finds_what_checking_every_passage_finds(seed, length, term_count):
+    chance = np.random.default_rng(seed)
+    item, idf = chance.integers(1, term_count, length), chance.uniform(0.7, 9, term_count).astype(np.float32)
+    plants = [item, item[:0], item[:13], item[-12:], *(item[chance.random(length) < kept] for kept in (0.4, 0.6, 0.8))]
+    noise = [[chance.integers(0, term_count, chance.integers(0, 70)) for _ in range(2)] for _ in plants]
+    texts = [np.concatenate([before, plant, after]) for plant, (before, after) in zip(plants, noise)]
+    texts += [item[:0], np.concatenate([np.zeros(26, int), item[:6]]), item[6:13]]
+
+    def has(text, phrase):
+        return bytes(phrase.tolist()) in bytes(text.tolist())
+
+    def overlap(span):
+        masks = [sum(1 << at for at in np.flatnonzero(item == term).tolist()) for term in span]
+        weight = idf[item][np.isin(item, span)].sum(dtype=float) / idf[item].sum(dtype=float)
+        common = common_subsequence(masks, length)
+        return min(common / length, round(weight, 9)) * (common >= 8)
+
+    expected = []
+    for row, text in enumerate(texts):
+        starts = range(0, max(len(text) - 16, 1), 16)
+        best = max(overlap(text[max(at - length, 0) : at + 32 + length]) for at in starts)
+        quoted, answered = any(has(text, item[at : at + 13]) for at in range(length - 12)), has(text, item[-2:])
+        if quoted or best >= (0.4 if answered else 0.6):
+            expected.append((row, best, quoted, answered))
+    passages = latent.Passages(pa.array([text.astype("<u2").tobytes() for text in texts]), term_count)
+    part = decontamination._Part(0, item, item, item[-2:])
+    assert sorted(part.evidence(Postings(passages, term_count), True, idf, Criteria())) == expected
+
+
 def test_answers_odd_rows_and_a_benchmark_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1500)
     question, essay = prose("question", 30, 30).split(), prose("essay", 180, 180).split()

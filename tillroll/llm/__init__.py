@@ -5,7 +5,7 @@ other columns, whatever they are called, never interfere; those that filter or r
 
 * Filtering: ``quality_rules``, ``quality_model`` (with ``additive``), ``licenses`` (with ``automata``).
 * Deduplication: ``line_dedup`` (with ``minhash``), ``simhash``, ``repeats`` (with ``fragments`` and ``bwt``).
-* Benchmarks: ``decontamination`` (with ``latent``).
+* Benchmarks: ``decontamination`` (with ``postings`` and ``latent``).
 * Formats: ``html_extraction`` (with ``html_pages`` and ``html_templates``), ``chat``.
 * Mixing: ``mixing``.
 * Shared by them: ``documents``, ``steps``, ``words``, ``measures``, ``components``.
