@@ -110,8 +110,7 @@ def test_the_index_finds_what_checking_every_passage_finds(seed, length, term_co
     def overlap(span):
         masks = [sum(1 << at for at in np.flatnonzero(item == term).tolist()) for term in span]
         weight = idf[item][np.isin(item, span)].sum(dtype=float) / idf[item].sum(dtype=float)
-        common = common_subsequence(masks, length)
-        return min(common / length, round(weight, 9)) * (common >= 8)
+        return min(common_subsequence(masks, length) / length, round(weight, 9))
 
     expected = []
     for row, text in enumerate(texts):
@@ -125,6 +124,17 @@ def test_the_index_finds_what_checking_every_passage_finds(seed, length, term_co
     assert sorted(part.evidence(Postings(passages, term_count), True, idf, Criteria())) == expected
 
 
+def test_short_items_are_held_to_the_stated_limits(spark):
+    ten, fifteen, five = ([f"w{length}x{at}" for at in range(length)] for length in (10, 15, 5))
+    items = [(1, " ".join(ten), "nine"), (2, " ".join(fifteen), "forty two"), (3, " ".join(five)), (4, "ba be")]
+    plants = [ten[:7], ten[:5], [*fifteen[:7], "forty two"], fifteen[:7], five, five[:4], ["ba be"]]
+    rows = [(n, " ".join([prose(n, 400), *plant, prose(f"end {n}", 400)])) for n, plant in enumerate(plants)]
+    # The words left out above stand elsewhere, so that all words of an item weigh about the same.
+    rows += [(10 + n, " ".join(reversed(ten[7:] + fifteen[7:]))) for n in range(4)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), answer="solution")
+    assert_rows(found.select("doc_id", "item_id"), [(0, 1), (2, 2), (4, 3)])
+
+
 def test_answers_odd_rows_and_a_benchmark_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1500)
     question, essay = prose("question", 30, 30).split(), prose("essay", 180, 180).split()
