@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, given_rows, odd_rows, prose
@@ -45,6 +45,29 @@ def test_an_automaton_accepts_what_its_regular_expression_does(letters):
     assert list(zip(starts, ends)) == [found.span() for found in pattern.finditer(letters)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(["a", "b", "bc", "d", "x" * 45]), max_size=10).map("".join), max_size=3))
+@example(["a" + "x" * 45 + "b" + "x" * 45 + "bc" + "x" * 90 + "bc" + "x" * 50 + "d", "axbc" + "x" * 51 + "d"])
+@example(["a" + "x" * 45, "bcd"])
+def test_a_region_is_bounded_only_by_its_pattern_and_its_text(texts):
+    template = 'a <<var;name="free";match=".+">> b c <<var;name="bounded";match=".{0,99}">> d'
+    lengths = np.array([len(text) for text in texts], int)
+    ids = np.array(["xabcd".index(letter) for letter in "".join(texts)], int)
+    starts, _ = Automaton(template, {}).matches(ids, np.repeat(lengths.cumsum(), lengths))
+    # 99 characters hold 50 words of one letter.
+    expected = {row for row, text in enumerate(texts) if re.search("a.+bc.{0,50}d", text)}
+    assert set(np.searchsorted(lengths.cumsum(), starts, "right")) == expected
+
+
+def test_licenses_with_long_lists_of_holders_are_found_one_by_one(spark):
+    text = ISC.replace("Example Works Ltd.", prose(1, 41)).replace("the author", prose(2, 5000))
+    head = text[: text.index("disclaims")]
+    rows, size = [(1, text), (2, f"{text} {text}"), (3, f"{head} {text}"), (4, head)], mentions(text)[0]
+    found = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "inline(matches)").drop("is_phrase")
+    places = [(1, 0), (2, 0), (2, size), (3, mentions(head)[0])]
+    assert_rows(found, [(doc_id, "isc", first_word, size) for doc_id, first_word in places])
+
+
 @pytest.mark.parametrize("template", ["<<beginOptional>> a", "a <<endOptional>>", "<<beginOptional>>a<<endOptional>>"])
 def test_broken_templates_are_refused(template):
     with pytest.raises(ValueError, match="template"):

@@ -2,10 +2,12 @@
 
 ``<<beginOptional>> ... <<endOptional>>`` encloses wording that may be left out, and may nest.
 ``<<var;name="holder";match=".+">>`` is a replaceable region. If its ``match`` lists wordings, as in
-``"software|materials"``, one of them must stand there; any other pattern stands for arbitrary words. All remaining
-words are mandatory. Case, punctuation and line breaks never matter.
+``"software|materials"``, one of them must stand there; any other pattern stands for any number of arbitrary words,
+or, like ``".{0,20}"``, for as many as its characters could hold. All remaining words are mandatory. Case, punctuation
+and line breaks never matter.
 """
 
+import math
 import re
 from collections import defaultdict
 
@@ -13,15 +15,17 @@ import numpy as np
 
 from tillroll.llm.words import NOT_ALPHANUMERIC
 
-# A region of arbitrary words, such as the name of a copyright holder, stands for at most this many.
-REGION_WORDS = 40
+# A region of arbitrary words, such as a list of copyright holders, tries every end within this many. If none fits, it
+# jumps to the next place where the rest of the template does, however far. So two copies of a license stay two matches.
+NEARBY_WORDS = 40
 
 # Labels of transitions other than word ids, which count from 1.
-ANY_WORD, NO_WORD = -1, -2
+ANY_WORD, NO_WORD, JUMP = -1, -2, -3
 
 _MARKUP = re.compile(r'<<(beginOptional|endOptional|var)((?:"[^"]*"|[^>"])*)>>')
 _MATCH = re.compile(r';\s*match="([^"]*)"')
 _WORDINGS = re.compile(r"[\w |-]+")
+_BOUNDED = re.compile(r"\.\{(?:\d*,)?(\d+)\}\??")
 _WORD = re.compile(b"[^" + re.escape(NOT_ALPHANUMERIC) + b"]+")
 
 
@@ -33,6 +37,8 @@ class Automaton:
 
     def __init__(self, template: str, vocabulary: dict[bytes, int]):
         self.transitions: list[list[tuple[int, int]]] = [[]]
+        # The fewest and the most words of a jump, by the state that it leads to.
+        self.jumps: dict[int, tuple[int, float]] = {}
         wording, *rest = _MARKUP.split(template)
         self._append(_word_ids(wording, vocabulary))
         optional_starts = []
@@ -48,7 +54,7 @@ class Automaton:
             self._append(_word_ids(wording, vocabulary))
         if optional_starts:
             raise ValueError("a template leaves an optional region open")
-        self.first_labels = self._first_labels()
+        self.first_labels = {state: self._first_labels(state) for state in [0, *self.jumps]}
 
     def matches(self, ids: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the accepted runs of ``ids``, each with as much optional wording as there is.
@@ -56,27 +62,52 @@ class Automaton:
         A run that starts at word ``i`` may not reach ``limits[i]``, the end of its text. All runs advance together,
         state by state.
         """
-        if ANY_WORD in self.first_labels:
+        starts, ends = self._accepted(0, ids, limits, {})
+        longest = np.diff(starts, append=len(ids)) > 0
+        ends, earliest = np.unique(ends[longest], return_index=True)
+        return starts[longest][earliest], ends
+
+    def _accepted(
+        self, first_state: int, ids: np.ndarray, limits: np.ndarray, landings: dict[int, np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the runs from ``first_state`` to the last one, in order.
+
+        ``landings`` remembers, for each state that a jump has led to, where the rest of the template stands.
+        """
+        if ANY_WORD in (labels := self.first_labels[first_state]):
             starts = np.arange(len(ids))
         else:
-            starts = np.flatnonzero(np.logical_or.reduce([ids == label for label in self.first_labels]))
+            starts = np.flatnonzero(np.logical_or.reduce([ids == label for label in labels]))
         # A run is one number, start * base + position.
         base, waiting = len(ids) + 1, defaultdict(list)
-        waiting[0].append(starts * base + starts)
+        waiting[first_state].append(starts * base + starts)
+
+        def jumped(runs: np.ndarray, target: int) -> np.ndarray:
+            if target not in landings:
+                firsts, stops = self._accepted(target, ids, limits, landings)
+                landings[target] = np.append(firsts[stops > firsts], base)
+            (fewest, most), (origins, positions) = self.jumps[target], np.divmod(runs, base)
+            nexts = np.searchsorted(landings[target], positions + fewest)
+            # Runs that land together also end together, so only the closest have to jump.
+            closest = np.zeros_like(landings[target])
+            np.maximum.at(closest, nexts, positions)
+            places = landings[target][nexts]
+            allowed = (positions == closest[nexts]) & (places < limits[origins]) & (places - positions <= most)
+            return (origins * base + places)[allowed]
+
         while waiting and (state := min(waiting)) < self._last:
             runs = np.unique(np.concatenate(waiting.pop(state)))
             unfinished = runs[runs % base < limits[runs // base]]
             for label, target in self.transitions[state]:
                 if label == NO_WORD:
                     moved = runs
+                elif label == JUMP:
+                    moved = jumped(unfinished, target)
                 else:
                     moved = (unfinished if label == ANY_WORD else unfinished[ids[unfinished % base] == label]) + 1
                 if len(moved):
                     waiting[target].append(moved)
-        starts, ends = np.divmod(np.unique(np.concatenate([starts[:0], *waiting[self._last]])), base)
-        longest = np.diff(starts, append=base) > 0
-        ends, earliest = np.unique(ends[longest], return_index=True)
-        return starts[longest][earliest], ends
+        return np.divmod(np.unique(np.concatenate([starts[:0], *waiting[self._last]])), base)
 
     @property
     def _last(self) -> int:
@@ -96,8 +127,13 @@ class Automaton:
         if _WORDINGS.fullmatch(pattern):
             self._merge([self._append(_word_ids(wording, vocabulary), start) for wording in pattern.split("|")])
         else:
-            ends = [self._append([ANY_WORD]) for _ in range(REGION_WORDS)]
-            self._merge([start, *ends] if re.fullmatch(pattern, "") else ends)
+            fewest = 0 if re.fullmatch(pattern, "") else 1
+            most = (int(bounded[1]) + 1) // 2 if (bounded := _BOUNDED.fullmatch(pattern)) else math.inf
+            ends = [start, *(self._append([ANY_WORD]) for _ in range(min(most, NEARBY_WORDS)))]
+            self._merge(ends[fewest:])
+            if most > NEARBY_WORDS:
+                self.transitions[start].append((JUMP, self._last))
+                self.jumps[self._last] = fewest, most
 
     def _merge(self, states: list[int]) -> None:
         """Add a state that all the given ones lead to."""
@@ -105,13 +141,13 @@ class Automaton:
         for state in states:
             self.transitions[state].append((NO_WORD, self._last))
 
-    def _first_labels(self) -> set[int]:
-        reached, labels = {0}, set()
+    def _first_labels(self, first_state: int) -> set[int]:
+        reached, labels = {first_state}, set()
         for state, transitions in enumerate(self.transitions):
             if state in reached:
                 reached.update(target for label, target in transitions if label == NO_WORD)
                 labels.update(label for label, _ in transitions if label != NO_WORD)
-        if self._last in reached:
+        if first_state == 0 and self._last in reached:
             raise ValueError("a template needs mandatory wording")
         return labels
 
