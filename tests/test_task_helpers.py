@@ -8,6 +8,7 @@ from hypothesis.extra.numpy import arrays as numpy_arrays
 from tests.support import brute
 from tillroll import arrays
 from tillroll.clustering.anchors import CellTree
+from tillroll.clustering.centres import seed_centres
 from tillroll.clustering.graph import membership_weights
 from tillroll.clustering.spanning import forest_edges
 
@@ -49,3 +50,17 @@ def test_bottlenecks_are_the_lightest_possible_heaviest_links(points):
 def test_the_nearest_neighbor_always_has_full_weight(distances):
     weights = membership_weights(np.sort(distances, axis=1), 15)
     assert (weights[:, 0] == 1).all() and (np.diff(weights, axis=1) <= 0).all()
+
+
+def test_seeding_does_not_prepare_the_sample_anew_for_every_centre(monkeypatch):
+    prepared, squared_distances = [], arrays.squared_distances
+
+    def counting(left, right):
+        prepared.append(len(left))
+        return squared_distances(left, right)
+
+    monkeypatch.setattr(arrays, "squared_distances", counting)
+    distinct = np.random.default_rng(0).normal(size=(60, 5))
+    centres = seed_centres(np.repeat(distinct, 3, axis=0), 100, refinements=0)
+    assert np.array_equal(centres, np.unique(distinct, axis=0))
+    assert prepared == [180]
