@@ -145,3 +145,21 @@ def test_the_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, cap
     main(["query", "page_metrics", small_dir, "--output", f"{tmp_path}/out"])
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), rows_of(run_sql(small_dir, expected_sql("page_metrics"))))
     assert spark.conf.get("spark.sql.session.timeZone") == zone
+
+
+def test_cleaning_joins_a_vector_once_per_name_and_stores_it_with_every_line(spark, tmp_path, monkeypatch):
+    joined, lookup_join = [], cleaning.lookup_join
+
+    def recording(facts, *others):
+        joined.append(facts.columns)
+        return lookup_join(facts, *others)
+
+    monkeypatch.setattr(cleaning, "lookup_join", recording)
+    schema = "item string, item_price double, item_quantity double, item_type string"
+    lines = frame(spark, schema, [("Сок", 10.0, 1.0, "Напитки"), ("Сок", 12.0, 1.0, None)])
+    stage, table = Table(spark, tmp_path / "in"), Table(spark, tmp_path / "out")
+    encoding.stage_embedded(lines, TrigramEncoder(frame(spark, "encoder_grams", [("сок", [0.0, 1.0])])), stage)
+    cleaning.stage_cleaned(stage, table)
+    assert joined == [lines.columns]
+    assert table.read().columns == [*stage.read().columns, "cluster", "type_origin"]
+    assert_rows(table.read().select("item_price", "embeddings"), [(10.0, [0.0, 1.0]), (12.0, [0.0, 1.0])])
