@@ -84,6 +84,17 @@ def test_the_latent_search_finds_the_paraphrases_that_checking_every_passage_fin
     assert len(retrieved) >= 0.97 * len(everything)
 
 
+def test_reworded_items_come_from_the_latent_search_by_default(spark, monkeypatch):
+    item = prose("item", 60, 60).split()
+    reworded = " ".join("other" if at % 5 == 0 else word for at, word in enumerate(item))
+    corpus = documents(spark, [(1, f"{prose(1, 50)} {reworded}"), (2, " ".join(item[20:33])), (3, prose(3, 90))])
+    items = benchmark(spark, [(1, " ".join(item))])
+    assert_rows(find_contamination(corpus, items).select("doc_id", "quoted"), [(1, False), (2, True)])
+
+    monkeypatch.setattr(decontamination, "latent_basis", lambda _, idf, *others: np.zeros((len(idf), 1), np.float32))
+    assert_rows(find_contamination(corpus, items).select("doc_id", "quoted"), [(2, True)])
+
+
 def test_every_quote_is_found_in_a_large_benchmark(spark):
     items = [(n, prose(f"item {n}", 59 if n % 2 else 100)) for n in range(1500)]
     rows = [
