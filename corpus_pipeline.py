@@ -40,7 +40,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item. Null and empty texts stay; repeated rows stay or go together."""
+    """Drop documents in which the latent semantic search and its exact check find a benchmark item.
+
+    Null and empty texts stay; repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import documents, frame, odd_rows, prose
+from tillroll.llm import decontamination
 from tillroll.llm.steps import stored
 
 
@@ -41,6 +42,21 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert sorted(row.copy for row in results[4] if row.doc_id == 1) == [1, 2, 3]
 
 
+def test_reworded_leaks_are_removed_through_the_latent_search(spark, tmp_path, monkeypatch):
+    bases, latent_basis = [], decontamination.latent_basis
+
+    def recording(*arguments):
+        bases.append(latent_basis(*arguments))
+        return bases[-1]
+
+    monkeypatch.setattr(decontamination, "latent_basis", recording)
+    write_benchmark(spark, tmp_path)
+    reworded = " ".join("other" if at % 5 == 0 else word for at, word in enumerate(prose("item", 30, 30).split()))
+    docs = documents(spark, [(1, f"{prose(1, 40)} {reworded}"), (2, prose(2, 80))])
+    assert [row.doc_id for row in corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path)).collect()] == [2]
+    assert len(bases) == 1
+
+
 def test_stages_pass_texts_without_words(spark, tmp_path):
     write_benchmark(spark, tmp_path)
     docs = documents(spark, [(1, None, None), (2, "", "a"), (None, " \n", "a")])
