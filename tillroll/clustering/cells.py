@@ -2,16 +2,19 @@
 
 Space is cut into the Voronoi cells of a bounded number of pivots, after Lu, Shen, Chen and Ooi, "Efficient
 Processing of k Nearest Neighbor Joins using MapReduce" (2012). Geometry gives a lower bound on the distance
-from a point to anything in another cell, so a search ships the point only to cells that could matter.
+from a point to anything in another cell, so a search ships the point only to cells that could matter. Nearby cells
+form a *district*, and a point travels to a district once, however many of its cells it visits.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,12 +27,18 @@ from tillroll.sources.scratch import checkpoint
 
 # Everything collected or broadcast by this package has one entry per cell, so this is its size bound.
 MAX_CELLS = 4_096
-# A task sees about this many residents and this many visitors at a time, however crowded a cell is.
+# A search sees about this many residents and this many visitors at a time, however crowded a cell is.
 BLOCK_ROWS = 16_384
+# A task holds up to this many blocks of a district's residents, and as many of its visitors.
+DISTRICT_BLOCKS = 8
+# Fewer points are still spread over about this many districts, to keep the cores busy.
+MIN_DISTRICTS = 16
 _SAMPLE_PER_CELL = 32
 # Lower bounds are loosened by this share of the coordinates' magnitude to cover floating-point error.
 _MARGIN = 1e-6
 
+Stops = Iterator[tuple[np.ndarray, pa.Table]]
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -52,6 +61,24 @@ class Cells:
             return np.arange(len(self.pivots))
         return arrays.nearest_centres(self.pivots, seed_centres(self.pivots, count, refinements=5, by_mass=count))
 
+    def districts(self) -> np.ndarray:
+        """For each cell, its district: sets of nearby cells are split in two until each fits a task.
+
+        The emptiest cells lie scattered between all others, so they make up a district of their own.
+        """
+        rows = min(DISTRICT_BLOCKS * BLOCK_ROWS, self.sizes.sum() / MIN_DISTRICTS)
+        by_size = np.argsort(self.sizes, kind="stable")
+        waiting = np.split(by_size, [np.searchsorted(self.sizes[by_size].cumsum(), rows / 2)])
+        numbers = np.full(len(self.sizes), -1)
+        while waiting:
+            members = waiting.pop()
+            if len(members) == 1 or self.sizes[members].sum() <= rows:
+                numbers[members] = numbers.max() + 1
+                continue
+            sides = arrays.nearest_centres(self.pivots[members], seed_centres(self.pivots[members], 2, refinements=5))
+            waiting += [members[sides == 0], members[sides == 1]] if np.ptp(sides) else np.array_split(members, 2)
+        return numbers
+
     def separations(self, vectors: np.ndarray, home: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For vectors of cell ``home``, a few rows at a time: their distance to every pivot and every wall.
 
@@ -103,24 +130,23 @@ class CellIndex:
         search: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
         visitor_counts: np.ndarray | None = None,
+        blocks_per_tile: int = 1,
     ) -> DataFrame:
         """Call ``search(visitors, residents)`` so that each visitor meets each resident of its ``cell`` once.
 
         Both sides of a crowded cell are cut into blocks, and every pair of blocks is a tile of its own.
         """
         if visitor_counts is None:
-            visitor_counts = np.zeros_like(self.cells.sizes)
-            for cell, count in visitors.groupBy("cell").count().collect():
-                visitor_counts[cell] = count
-        rows, columns = block_counts(visitor_counts), block_counts(self.cells.sizes)
+            visitor_counts = self._count_by_cell(visitors)
+        rows, columns = (-(-block_counts(sizes) // blocks_per_tile) for sizes in (visitor_counts, self.cells.sizes))
         tiles = np.where(visitor_counts > 0, rows * columns, 0)
         first = per_cell(first_numbers(tiles, visitor_counts / rows * self.cells.sizes / columns))
         width, last = per_cell(columns), first + per_cell(tiles) - 1
 
-        row_start = first + block_in_cell(visitor_counts) * width
+        row_start = first + _part_of_cell(rows) * width
         guests = visitors.withColumn("tile", F.explode(F.sequence(row_start, row_start + width - 1)))
         hosts = self.residents.where(per_cell(tiles) > 0).withColumn(
-            "tile", F.explode(F.sequence(first + block_in_cell(self.cells.sizes), last, width))
+            "tile", F.explode(F.sequence(first + _part_of_cell(columns), last, width))
         )
 
         def search_tile(guest_rows: pa.Table, host_rows: pa.Table) -> pa.Table:
@@ -129,6 +155,61 @@ class CellIndex:
         guests, hosts = (deal_out(side, "tile", tiles.sum()).groupBy("tile") for side in (guests, hosts))
         return guests.cogroup(hosts).applyInArrow(search_tile, schema)
 
+    def tour(self, visitors: DataFrame, search: Callable[[pa.Table, Stops], pa.Table], schema: StructType) -> DataFrame:
+        """Call ``search(visitors, stops)`` so that each visitor meets each resident of the cells it ``visits`` once.
+
+        Every stop is a block of one cell's residents, preceded by the rows of a block of visitors that want it.
+        """
+        districts, block_rows = self.cells.districts(), BLOCK_ROWS
+        sizes = np.bincount(districts, self.cells.sizes).astype(np.int64)
+        hosts = self.residents.withColumns({"stop": F.col("cell"), "cell": per_cell(districts)})
+        coarse = type(self)(replace(Cells.vacant(np.zeros((len(sizes), 0))), sizes=sizes), hosts)
+
+        def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_by_district(batch, districts) for batch in batches)
+
+        def search_tile(guests: pa.Table, residents: pa.Table) -> pa.Table:
+            guests = guests.sort_by("id")
+            return search(guests.drop_columns("visits"), _stops(guests["visits"], residents, block_rows))
+
+        reached = F.array_distinct(F.transform("visits", lambda cell: long_array(districts)[cell]))
+        counts = coarse._count_by_cell(visitors.select(F.explode_outer(reached).alias("cell")))
+        trips = visitors.where(F.size("visits") > 0).mapInArrow(depart, arrays.schema_with(visitors, "cell bigint"))
+        return coarse.visit(trips, search_tile, schema, counts, DISTRICT_BLOCKS)
+
+    def _count_by_cell(self, rows: DataFrame) -> np.ndarray:
+        counts = np.zeros_like(self.cells.sizes)
+        for cell, count in rows.groupBy("cell").count().dropna().collect():
+            counts[cell] = count
+        return counts
+
+
+def _by_district(visitors: pa.RecordBatch, districts: np.ndarray) -> pa.RecordBatch:
+    """One row per visitor and district, with the district as ``cell`` and only its ``visits`` there."""
+    rows, cells = _flattened(visitors["visits"])
+    keys = rows * len(districts) + districts[cells]
+    order = np.argsort(keys, kind="stable")
+    trips, places = np.unique(keys[order], return_inverse=True)
+    travellers, destinations = np.divmod(trips, len(districts))
+    columns = {name: visitors[name].take(travellers) for name in visitors.schema.names if name != "visits"}
+    columns |= {"visits": arrays.to_lists(len(trips), places, cells[order]), "cell": destinations}
+    return pa.record_batch(columns).select([*visitors.schema.names, "cell"])
+
+
+def _stops(visits: arrays.ArrowColumn, residents: pa.Table, block_rows: int) -> Stops:
+    rows, cells = _flattened(visits)
+    order = np.argsort(cells, kind="stable")
+    residents = residents.sort_by([("stop", "ascending"), ("id", "ascending")])
+    homes, (wanted, firsts) = residents["stop"].to_numpy(), np.unique(cells[order], return_index=True)
+    for cell, guests in zip(wanted.astype(homes.dtype), np.split(rows[order], firsts[1:])):
+        hosts = residents[np.searchsorted(homes, cell) : np.searchsorted(homes, cell, "right")]
+        for guest, host in product(range(0, len(guests), block_rows), range(0, len(hosts), block_rows)):
+            yield guests[guest : guest + block_rows], hosts[host : host + block_rows]
+
+
+def _flattened(lists: arrays.ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+    return arrays.to_entries(lists)[0], pc.list_flatten(lists).to_numpy()
+
 
 def choose_pivots(points: DataFrame, total: int, count: int | None = None) -> np.ndarray:
     """Pivots for ``total`` points, fitted to a bounded sample.
@@ -158,7 +239,11 @@ def block_counts(sizes: np.ndarray) -> np.ndarray:
 
 def block_in_cell(sizes: np.ndarray) -> Column:
     """A row's block within its ``cell``, by a hash of its ``id``."""
-    return F.pmod(F.xxhash64("id"), per_cell(block_counts(sizes)))
+    return _part_of_cell(block_counts(sizes))
+
+
+def _part_of_cell(counts: np.ndarray) -> Column:
+    return F.pmod(F.xxhash64("id"), per_cell(counts))
 
 
 def block_number(sizes: np.ndarray) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillroll import arrays
 from tillroll.arrays import NEIGHBOR_LIST
-from tillroll.clustering.cells import CellIndex, Cells, block_counts, choose_pivots
+from tillroll.clustering.cells import CellIndex, Cells, Stops, block_counts, choose_pivots
 from tillroll.clustering.centres import assign_cells
 from tillroll.clustering.refining import refine_neighbors
 from tillroll.functions.vectors import fingerprint
@@ -104,8 +104,11 @@ class _Search:
         other_ids, others = residents["id"].to_numpy(), arrays.to_matrix(residents["vector"])
         found = []
         for chunk, squares, error in arrays.squared_distances(vectors, others, np.float32):
-            limits = np.minimum(np.square(bounds[chunk]), _kth_at_most(squares, self.k + self.skip_self) + error)
+            limits = np.square(bounds[chunk])
             near = squares <= (limits + error).astype(np.float32)[:, None]
+            if np.count_nonzero(near) > self.k * len(near):
+                limits = np.minimum(limits, _kth_at_most(squares, self.k + self.skip_self) + error)
+                near = squares <= (limits + error).astype(np.float32)[:, None]
             rows, columns = np.divmod(np.flatnonzero(near), len(others))
             rows += chunk.start
             if self.skip_self:
@@ -145,11 +148,24 @@ class _Search:
         neighbors = arrays.to_neighbor_lists(count, rows, distances, ids)
         return arrays.with_columns(seekers, neighbors=neighbors, bound=bounds, visits=pa.concat_arrays(visits))
 
-    def abroad(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        """The neighbours that a block offers within each visitor's bound, for the visitors that find any."""
-        rows, distances, ids = self.nearest(visitors, residents, visitors["bound"].to_numpy())
-        finders, rows = np.unique(rows, return_inverse=True)
-        found = arrays.to_neighbor_lists(len(finders), rows, distances, ids)
+    def abroad(self, visitors: pa.Table, stops: Stops) -> pa.Table:
+        """The neighbours that a district offers within each visitor's bound, for the visitors that find any."""
+        seekers, bounds = visitors.select(["id", "vector"]), visitors["bound"].to_numpy()
+        best, best_ids = np.full((len(visitors), self.k), np.inf), np.zeros((len(visitors), self.k), np.int64)
+        for guests, residents in stops:
+            limits = np.minimum(bounds[guests], best[guests, -1])
+            rows, distances, ids = self.nearest(seekers.take(guests), residents, limits)
+            columns = self.k + np.arange(len(rows)) - np.searchsorted(rows, rows)
+            finders, rows = np.unique(guests[rows], return_inverse=True)
+            room = [(0, 0), (0, columns.max(initial=self.k) + 1 - self.k)]
+            both, both_ids = np.pad(best[finders], room, constant_values=np.inf), np.pad(best_ids[finders], room)
+            both[rows, columns], both_ids[rows, columns] = distances, ids
+            order = np.lexsort((both_ids, both))[:, : self.k]
+            best[finders], best_ids[finders] = (np.take_along_axis(part, order, axis=1) for part in (both, both_ids))
+        is_found = np.isfinite(best)
+        finders = np.flatnonzero(is_found[:, 0])
+        rows = np.nonzero(is_found[finders])[0]
+        found = arrays.to_neighbor_lists(len(finders), rows, best[is_found], best_ids[is_found])
         return pa.table({"id": visitors["id"].take(finders), "found": found})
 
 
@@ -182,8 +198,8 @@ def _search_home(index: CellIndex, seekers: DataFrame, counts: np.ndarray | None
 
 
 def _search_abroad(index: CellIndex, at_home: DataFrame, search: _Search) -> DataFrame:
-    visitors = at_home.select("id", "vector", "bound", F.explode("visits").alias("cell"))
-    found = index.visit(visitors, search.abroad, StructType.fromDDL(f"id bigint, found {NEIGHBOR_LIST}"))
+    visitors = at_home.select("id", "vector", "bound", "visits")
+    found = index.tour(visitors, search.abroad, StructType.fromDDL(f"id bigint, found {NEIGHBOR_LIST}"))
     return found.groupBy("id").agg(_first(search.k, F.flatten(F.collect_list("found"))).alias("more"))
 
 
