@@ -8,6 +8,7 @@ from tests.support.compare import assert_rows
 from tests.support.tables import blobs, points_frame
 from tillroll.clustering import cells
 from tillroll.clustering.neighbors import nearest_neighbors
+from tillroll.clustering.reachability import reachability_tree
 
 # In one group of many dimensions, every point has to visit nearly all of the ten cells.
 IDS, VECTORS = list(range(1500)), blobs([1500], 24)
@@ -38,3 +39,9 @@ def test_the_neighbor_search_ships_a_point_once_per_district(spark, shipped):
     found = nearest_neighbors(points_frame(spark, IDS, VECTORS), 7)
     assert_rows(found.pairs(), brute.neighbors(IDS, VECTORS, 7))
     assert max(shipped) <= 2 * len(IDS)
+
+
+def test_the_bridge_search_ships_a_point_once_per_district(spark, shipped):
+    edges = reachability_tree(points_frame(spark, IDS, VECTORS), min_samples=4).edges()
+    assert sorted(row.weight for row in edges.collect()) == sorted(brute.prim(brute.mutual_reachability(VECTORS, 4))[1])
+    assert max(shipped) <= 2 * len(IDS)

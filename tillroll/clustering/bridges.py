@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillroll import arrays
 from tillroll.clustering.anchors import Anchors, CellTree
-from tillroll.clustering.cells import CellIndex, Cells
+from tillroll.clustering.cells import CellIndex, Cells, Stops
 from tillroll.clustering.spanning import EDGE, forest_edges
 from tillroll.operators.ordering import top_rows
 from tillroll.operators.skew import lookup_join
@@ -60,11 +60,9 @@ def exact_bridges(basins: DataFrame, cells: Cells, anchors: Anchors) -> DataFram
                 yield _plan_visits(batch.filter(homes == home), home, cells, cell_tree)
 
     planned = originals.mapInArrow(plan, arrays.schema_with(originals, "bound double, visits array<bigint>"))
-    visitors = checkpoint(planned.where(F.array_size("visits") > 0)).select(
-        "id", "vector", "core", "basin", "bound", F.explode("visits").alias("cell")
-    )
+    visitors = checkpoint(planned.where(F.array_size("visits") > 0).drop("cell", "offset", "to_anchor"))
     index = CellIndex(cells, originals).select("core", "basin")
-    return listed.select("a", "b", *EDGE).union(index.visit(visitors, _tile_bridges, StructType.fromDDL(BRIDGE)))
+    return listed.select("a", "b", *EDGE).union(index.tour(visitors, _district_bridges, StructType.fromDDL(BRIDGE)))
 
 
 def _bounding_tree(anchors: Anchors, listed: DataFrame) -> CellTree:
@@ -100,10 +98,17 @@ def _plan_visits(points: pa.RecordBatch, home: int, cells: Cells, cell_tree: Cel
     return arrays.with_columns(points, bound=np.concatenate(bounds), visits=pa.concat_arrays(visits))
 
 
-def _tile_bridges(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """A minimum spanning forest of the basins in one tile: at most one bridge per basin leaves the task."""
-    if not len(residents):
+def _district_bridges(visitors: pa.Table, stops: Stops) -> pa.Table:
+    """A minimum spanning forest of the bridges found at all stops: at most one bridge per basin leaves the task."""
+    found = [tile for guests, residents in stops if len(tile := _tile_bridges(visitors.take(guests), residents))]
+    if not found:
         return pa.table({})
+    bridges = pa.concat_tables(found).sort_by([(name, "ascending") for name in EDGE])
+    return bridges.take(forest_edges(*arrays.numbers(bridges, "a", "b", "weight")))
+
+
+def _tile_bridges(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """A minimum spanning forest of the basins in one tile."""
     visitors, residents = visitors.sort_by("id"), residents.sort_by([("basin", "ascending"), ("id", "ascending")])
     ids, cores, basins, bounds = arrays.numbers(visitors, "id", "core", "basin", "bound")
     other_ids, other_cores = arrays.numbers(residents, "id", "core")
