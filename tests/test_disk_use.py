@@ -2,10 +2,12 @@
 
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
+from tillroll.queries import enrich
 from tillroll.sources.scratch import as_parquet, checkpoint
 from tillroll.sources.tables import Table
 
@@ -33,6 +35,12 @@ def test_storing_a_result_releases_its_shuffle_files(spark, tmp_path, way):
 
 
 def test_tables_are_compressed_with_zstandard(spark, tmp_path):
-    Table(spark, tmp_path).replace(spark.range(1000, numPartitions=1))
+    Table(spark, tmp_path).packed().replace(spark.range(1000, numPartitions=1))
     (path,) = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_the_embedded_stage_is_packed(spark, awkward_dir):
+    paths = (urlparse(uri).path for uri in enrich.embed_receipt_lines(spark, awkward_dir).inputFiles())
+    filled = [metadata for metadata in map(pq.read_metadata, paths) if metadata.num_rows]
+    assert {metadata.row_group(0).column(0).compression for metadata in filled} == {"ZSTD"}
