@@ -34,8 +34,9 @@ APPROXIMATE_REACH = 0.3
 # each neighbour that it wants.
 CELL_ROWS = 384
 ROWS_PER_NEIGHBOR = 48
-# Among more points than this, a point's neighbours scatter over ever more cells, so the budget has to grow.
+# Among more points than this, a point's neighbours scatter over ever more cells, so budget and reach have to grow.
 FIXED_BUDGET_POINTS = 32_768
+MAX_REACH = 0.5
 # Of a cell that is larger than both this and half the budget, it searches a sample of that size.
 SEARCHED_ROWS = 4_096
 
@@ -78,7 +79,7 @@ def nearest_neighbors(
     else:
         seekers, seeker_counts = checkpoint(assign_cells(use_all_cores(points), index.cells.pivots)), None
 
-    search = _Search(k, among is None, *(() if exact else (APPROXIMATE_REACH, _budget(k, total))))
+    search = _Search(k, among is None, *(() if exact else _approximate_limits(k, total)))
     searched_rows = max(SEARCHED_ROWS, search.budget / 2)
     crowded = np.flatnonzero(index.cells.sizes > searched_rows) if among is None else []
     searched = index.sampled(int(searched_rows)) if len(crowded) else index
@@ -95,9 +96,10 @@ def nearest_neighbors(
     return Neighborhoods(settled.unionByName(refine_neighbors(rough, k)), index.cells)
 
 
-def _budget(k: int, total: int) -> float:
-    """How many of ``total`` points the approximate search compares with each point."""
-    return (CELL_ROWS + ROWS_PER_NEIGHBOR * k) * max(1, total / FIXED_BUDGET_POINTS) ** (2 / 3)
+def _approximate_limits(k: int, total: int) -> tuple[float, float]:
+    """The reach of the approximate search, and how many of ``total`` points it compares with each point."""
+    growth = max(1, total / FIXED_BUDGET_POINTS) ** (2 / 3)
+    return min(APPROXIMATE_REACH * growth**0.25, MAX_REACH), (CELL_ROWS + ROWS_PER_NEIGHBOR * k) * growth
 
 
 @dataclass(frozen=True)
