@@ -9,6 +9,7 @@ that came there are then improved in rounds (:mod:`~tillroll.clustering.refining
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +40,10 @@ FIXED_BUDGET_POINTS = 32_768
 MAX_REACH = 0.5
 # Of a cell that is larger than both this and half the budget, it searches a sample of that size.
 SEARCHED_ROWS = 4_096
+# A task cuts its findings down to the nearest whenever it has gathered this many more.
+_HELD_ENTRIES = 1 << 21
+# Keeps a sum of distances an upper bound despite floating-point error.
+_ROUNDED_UP = 1 + 1e-9
 
 
 @dataclass(frozen=True)
@@ -111,39 +116,48 @@ class _Search:
     reach: float = 1.0
     budget: float = math.inf
 
-    def nearest(self, seekers: pa.Table, residents: pa.Table, bounds: np.ndarray) -> list[np.ndarray]:
+    def nearest(self, seekers: pa.Table, homes: np.ndarray, bounds: np.ndarray, stops: Stops) -> list[np.ndarray]:
         """Seeker rows, distances and resident ids: each seeker's k nearest within its bound, in order."""
-        if not len(residents):
-            return [np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)]
-        residents = residents.sort_by("id")
         ids, vectors = seekers["id"].to_numpy(), arrays.to_matrix(seekers["vector"])
-        other_ids, others = residents["id"].to_numpy(), arrays.to_matrix(residents["vector"])
-        found = []
-        for chunk, squares, error in arrays.squared_distances(vectors, others, np.float32):
-            limits = np.square(bounds[chunk])
+        # Only the k smallest distances are kept up to date. They tighten the bounds from one stop to the next.
+        smallest, bounds = np.repeat(bounds[:, None], self.k, axis=1), bounds.copy()
+        found, held = [[np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)]], 0
+        for guests, residents in stops:
+            other_ids, others = residents["id"].to_numpy(), arrays.to_matrix(residents["vector"])
+            for rows, columns in self._candidates(vectors.take(guests, axis=0), others, bounds[guests], homes[guests]):
+                rows = guests[rows]
+                if self.skip_self:
+                    distinct = ids[rows] != other_ids[columns]
+                    rows, columns = rows[distinct], columns[distinct]
+                distances = arrays.paired_distances(vectors.take(rows, axis=0), others.take(columns, axis=0))
+                _tighten(smallest, bounds, rows, distances)
+                found.append([rows, distances, other_ids[columns]])
+                if (held := held + len(rows)) > _HELD_ENTRIES:
+                    found, held = [_nearest_entries(found, bounds, self.k)], 0
+        return _nearest_entries(found, bounds, self.k)
+
+    def _candidates(
+        self, vectors: np.ndarray, others: np.ndarray, bounds: np.ndarray, homes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a vector and another that may be among its k nearest within its bound, vector by vector."""
+        for rows, columns, squares, error in arrays.near_squares(vectors, others, bounds, homes):
+            limits = np.square(bounds[rows])
             near = squares <= (limits + error).astype(np.float32)[:, None]
             if np.count_nonzero(near) > self.k * len(near):
                 limits = np.minimum(limits, _kth_at_most(squares, self.k + self.skip_self) + error)
                 near = squares <= (limits + error).astype(np.float32)[:, None]
-            rows, columns = np.divmod(np.flatnonzero(near), len(others))
-            rows += chunk.start
-            if self.skip_self:
-                distinct = ids[rows] != other_ids[columns]
-                rows, columns = rows[distinct], columns[distinct]
-            distances = arrays.paired_distances(vectors.take(rows, axis=0), others.take(columns, axis=0))
-            # The sort is stable and residents are in order of id, which settles ties.
-            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-            best = np.lexsort((distances, rows))[places < self.k]
-            found.append((rows[best], distances[best], other_ids[columns[best]]))
-        return [np.concatenate(part) for part in zip(*found)]
+            ours, theirs = np.divmod(np.flatnonzero(near), len(columns))
+            if len(ours):
+                yield rows[ours], columns[theirs]
 
     def at_home(self, seekers: pa.Table, residents: pa.Table, cells: Cells) -> pa.Table:
         """Search one block of the seekers' own cell, and list the cells that each still has to visit."""
         count, home = len(seekers), seekers["cell"][0].as_py()
         # Before any search, a cell with more than k residents already bounds how far neighbours can be.
         far_sides = arrays.paired_distances(cells.pivots, cells.pivots[home]) + cells.radii
-        bounds = seekers["offset"].to_numpy() + far_sides[cells.sizes > self.k].min(initial=np.inf)
-        rows, distances, ids = self.nearest(seekers, residents, bounds)
+        bounds = (seekers["offset"].to_numpy() + far_sides[cells.sizes > self.k].min(initial=np.inf)) * _ROUNDED_UP
+        stops = iter([(np.arange(count), residents)] if len(residents) else [])
+        rows, distances, ids = self.nearest(seekers, seekers["cell"].to_numpy(), bounds, stops)
         found = np.bincount(rows, minlength=count)
         complete = found == self.k
         bounds[complete] = distances[np.cumsum(found)[complete] - 1]
@@ -166,25 +180,38 @@ class _Search:
 
     def abroad(self, visitors: pa.Table, stops: Stops) -> pa.Table:
         """The neighbours that a district offers within each visitor's bound, for the visitors that find any."""
-        seekers, bounds = visitors.select(["id", "vector"]), visitors["bound"].to_numpy()
-        best, best_ids = np.full((len(visitors), self.k), np.inf), np.zeros((len(visitors), self.k), np.int64)
-        for guests, residents in stops:
-            limits = np.minimum(bounds[guests], best[guests, -1])
-            rows, distances, ids = self.nearest(seekers.take(guests), residents, limits)
-            columns = self.k + np.arange(len(rows)) - np.searchsorted(rows, rows)
-            finders, rows = np.unique(guests[rows], return_inverse=True)
-            room = [(0, 0), (0, columns.max(initial=self.k) + 1 - self.k)]
-            both, both_ids = np.pad(best[finders], room, constant_values=np.inf), np.pad(best_ids[finders], room)
-            both[rows, columns], both_ids[rows, columns] = distances, ids
-            order = np.lexsort((both_ids, both))[:, : self.k]
-            best[finders], best_ids[finders] = (np.take_along_axis(part, order, axis=1) for part in (both, both_ids))
-        is_found = np.isfinite(best)
-        finders = np.flatnonzero(is_found[:, 0])
-        rows = np.nonzero(is_found[finders])[0]
-        found = arrays.to_neighbor_lists(len(finders), rows, best[is_found], best_ids[is_found])
+        rows, distances, ids = self.nearest(visitors, *arrays.numbers(visitors, "home", "bound"), stops)
+        finders = rows[arrays.run_starts(rows)]
+        found = arrays.to_neighbor_lists(len(finders), np.searchsorted(finders, rows), distances, ids)
         return pa.table({"id": visitors["id"].take(finders), "found": found})
 
 
+def _tighten(smallest: np.ndarray, bounds: np.ndarray, rows: np.ndarray, distances: np.ndarray) -> None:
+    """Merge distances, which come row by row, into each row's ``smallest``; the last of those is its new bound."""
+    places, k = arrays.places_in_runs(rows), smallest.shape[1]
+    finders = rows[places == 0]
+    both = np.full((len(finders), k + places.max(initial=0) + 1), np.inf)
+    both[:, :k], both[np.cumsum(places == 0) - 1, k + places] = smallest[finders], distances
+    both.sort(axis=1)
+    smallest[finders], bounds[finders] = both[:, :k], both[:, k - 1]
+
+
+def _nearest_entries(found: list[list[np.ndarray]], bounds: np.ndarray, k: int) -> list[np.ndarray]:
+    """Of batches of rows, distances and ids, each row's first ``k`` within its bound, sorted by all three."""
+    rows, distances, ids = (np.concatenate(part) for part in zip(*found))
+    within = distances <= bounds[rows]
+    rows, distances, ids = rows[within], distances[within], ids[within]
+    # One integer key sorts several times faster than three keys, and leaves only the rare ties to the ids.
+    keys = rows * len(rows) + np.unique(distances, return_inverse=True)[1]
+    order = np.argsort(keys)
+    repeats = np.flatnonzero(np.diff(keys[order]) == 0)
+    places = np.union1d(repeats, repeats + 1)
+    tied = order[places]
+    order[places] = tied[np.lexsort((ids[tied], keys[tied]))]
+    order = order[arrays.places_in_runs(rows[order]) < k]
+    return [rows[order], distances[order], ids[order]]
+
+
 def _nearest_cells(wanted: np.ndarray, to_walls: np.ndarray, sizes: np.ndarray, budgets: np.ndarray) -> pa.Array:
     """Each row's wanted cells, nearest first, for as long as those before hold fewer points than its budget."""
     rows, cells = np.nonzero(wanted)
@@ -214,7 +241,7 @@ def _search_home(index: CellIndex, seekers: DataFrame, counts: np.ndarray | None
 
 
 def _search_abroad(index: CellIndex, at_home: DataFrame, search: _Search) -> DataFrame:
-    visitors = at_home.select("id", "vector", "bound", "visits")
+    visitors = at_home.selectExpr("id", "vector", "cell AS home", "bound", "visits")
     found = index.tour(visitors, search.abroad, StructType.fromDDL(f"id bigint, found {NEIGHBOR_LIST}"))
     return found.groupBy("id").agg(_first(search.k, F.flatten(F.collect_list("found"))).alias("more"))
 
