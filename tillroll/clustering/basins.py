@@ -15,7 +15,7 @@ from tillroll.clustering.cells import block_counts, block_number, deal_out
 from tillroll.clustering.spanning import local_roots
 
 _KEPT = ["id", "vector", "cell", "offset", "core"]
-_ADDED = f"parent bigint, basin bigint, is_copy boolean, to_anchor double, links {arrays.NEIGHBOR_LIST}"
+_ADDED = f"parent bigint, basin bigint, is_copy boolean, links {arrays.NEIGHBOR_LIST}"
 
 
 def gather_basins(points: DataFrame, anchors: Anchors) -> DataFrame:
@@ -24,7 +24,6 @@ def gather_basins(points: DataFrame, anchors: Anchors) -> DataFrame:
     ``parent``     the denser point that it attaches to, or its own id at the peak
     ``basin``      the id of that peak
     ``is_copy``    whether a smaller id in its block has the same vector, and so stands for it
-    ``to_anchor``  a weight at which its basin is connected to that of the cell's anchor
     ``links``      its links that may leave the basin; together they connect all basins
     """
     anchor_parents = CellTree.span(anchors.links()).parents
@@ -55,8 +54,6 @@ def _gather_block(block: pa.Table, anchors: Anchors, anchor_parents: np.ndarray)
     targets = np.where(is_anchor, anchor_parents[cell], cell)
     weights = np.maximum(cores, arrays.paired_distances(vectors, anchors.vectors[targets]))
     envoys = _cheapest_rows(basins, np.where(is_anchor, -1.0, weights))
-    to_anchor = np.zeros(len(ids))
-    to_anchor[basins[envoys]] = np.where(is_anchor, 0.0, weights)[envoys]
 
     rows = np.append(rows[leaving], envoys)
     distances = np.append(distances[leaving], weights[envoys])
@@ -67,7 +64,6 @@ def _gather_block(block: pa.Table, anchors: Anchors, anchor_parents: np.ndarray)
         parent=ids[parents],
         basin=ids[basins],
         is_copy=is_copy,
-        to_anchor=to_anchor[basins],
         links=arrays.to_neighbor_lists(len(ids), rows[order], distances[order], others[order]),
     )
 

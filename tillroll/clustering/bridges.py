@@ -1,10 +1,13 @@
 """*Bridges*: the links between basins, of which the spanning tree needs the lightest.
 
-The links that the basins list connect them all. They also bound how heavy a better bridge could be, so the
-exact search sends a point only to the cells that lie within that bound.
+The links that the basins list connect them all, and give a draft of the tree. Another link improves on it only if it
+is lighter than the heaviest edge on the draft's path between its ends. No link is lighter than the cores of its
+ends, so inside a dense group few points have anything left to look for.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,69 +17,79 @@ from pyspark.sql.types import StructType
 
 from tillroll import arrays
 from tillroll.clustering.anchors import Anchors, CellTree
-from tillroll.clustering.cells import CellIndex, Cells, Stops
-from tillroll.clustering.spanning import EDGE, forest_edges
-from tillroll.operators.ordering import top_rows
-from tillroll.operators.skew import lookup_join
-from tillroll.sources.scratch import checkpoint
+from tillroll.clustering.cells import CellIndex, Cells, Stops, per_cell
+from tillroll.clustering.spanning import EDGE, forest_edges, spanning_tree
+from tillroll.operators.skew import hot_keys, lookup_join
+from tillroll.sources.scratch import as_parquet, checkpoint
 
 BRIDGE = "a bigint, b bigint, weight double, low_id bigint, high_id bigint"
-# How many of each cell's detours to other cells tighten the search bound. Any number gives a valid bound.
-_DETOURS_PER_CELL = 64
 
 
 def listed_bridges(basins: DataFrame) -> DataFrame:
-    """The lightest listed link from basin ``a`` to basin ``b``, with the cells of both.
-
-    ``detour`` is the weight at which that link connects the anchors of the two cells.
-    """
-    links = basins.select("id", "core", "basin", "cell", "to_anchor", F.inline("links").alias("distance", "other"))
-    ends = basins.selectExpr(
-        "id AS other", "core AS other_core", "basin AS b", "cell AS other_cell", "to_anchor AS other_to_anchor"
-    )
-    edge = F.struct(
+    """The listed links between different basins ``a`` and ``b``."""
+    links = basins.select("id", "core", "basin", F.inline("links").alias("distance", "other"))
+    ends = basins.selectExpr("id AS other", "core AS other_core", "basin AS b")
+    return lookup_join(links, ends, "other").where("basin != b").select(
+        F.col("basin").alias("a"),
+        "b",
         F.greatest("distance", "core", "other_core").alias("weight"),
         F.least("id", "other").alias("low_id"),
         F.greatest("id", "other").alias("high_id"),
     )
-    return (
-        lookup_join(links, ends, "other")
-        .groupBy(F.col("basin").alias("a"), "b", "cell", "other_cell")
-        .agg(F.min(edge).alias("edge"), F.min(F.greatest("to_anchor", "other_to_anchor")).alias("approach"))
-        .select("a", "b", "edge.*", "cell", "other_cell", F.greatest("edge.weight", "approach").alias("detour"))
-    )
 
 
 def exact_bridges(basins: DataFrame, cells: Cells, anchors: Anchors) -> DataFrame:
-    """Bridges that hold a minimum spanning tree of the basins: the listed ones, and all that could be lighter."""
-    listed = checkpoint(listed_bridges(basins))
-    cell_tree = _bounding_tree(anchors, listed)
-    originals = basins.where("NOT is_copy").select("id", "vector", "core", "basin", "cell", "offset", "to_anchor")
+    """Bridges that hold a minimum spanning tree of the basins: those of the draft, and all that improve on it."""
+    draft = spanning_tree(listed_bridges(basins))
+    peaks = basins.where("id = basin").select("basin", "cell")
+    chains = as_parquet(peaks.join(draft.chains.withColumnRenamed("vertex", "basin"), "basin"))
+    # An anchor is the peak of its basin, so this has one row per cell.
+    anchored = chains.where(F.col("basin") == per_cell(anchors.ids)).selectExpr("cell", "chain AS anchor_chain")
+    cell_tree = _bounding_tree(anchors, anchored)
+
+    # Two basins are connected once both have left all the branches that they do not share.
+    unshared = F.concat(F.array_except("chain", "anchor_chain"), F.array_except("anchor_chain", "chain"))
+    to_anchor = F.coalesce(F.array_max(unshared["exit"]), F.lit(0.0)).alias("to_anchor")
+    levels = chains.join(F.broadcast(anchored), "cell").select("basin", to_anchor)
+    originals = basins.where("NOT is_copy").select("id", "vector", "core", "basin", "cell", "offset")
+    seekers = originals.join(levels, "basin").withColumnRenamed("cell", "home").sortWithinPartitions("home")
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            homes = batch["cell"].to_numpy()
-            for home in np.unique(homes):
-                yield _plan_visits(batch.filter(homes == home), home, cells, cell_tree)
+            for home, points in arrays.runs(batch, "home"):
+                yield _plan_visits(points, home, cells, anchors.cores, cell_tree)
+
+    planned = seekers.mapInArrow(plan, arrays.schema_with(seekers, "visits array<bigint>"))
+    index, search = CellIndex(cells, originals).select("core", "basin"), partial(_district_bridges, cell_tree=cell_tree)
+    found = index.tour(checkpoint(planned.drop("offset")), search, StructType.fromDDL(BRIDGE))
+    return _with_basins(draft.edges, basins).unionByName(found)
 
-    planned = originals.mapInArrow(plan, arrays.schema_with(originals, "bound double, visits array<bigint>"))
-    visitors = checkpoint(planned.where(F.array_size("visits") > 0).drop("cell", "offset", "to_anchor"))
-    index = CellIndex(cells, originals).select("core", "basin")
-    return listed.select("a", "b", *EDGE).union(index.tour(visitors, _district_bridges, StructType.fromDDL(BRIDGE)))
 
+def _with_basins(edges: DataFrame, basins: DataFrame) -> DataFrame:
+    """Add the basins ``a`` and ``b`` of each edge's ends."""
+    located = edges
+    for end, basin in (("low_id", "a"), ("high_id", "b")):
+        located = lookup_join(located, basins.select("id", "basin").toDF(end, basin), end, hot=hot_keys(edges, end))
+    return located
 
-def _bounding_tree(anchors: Anchors, listed: DataFrame) -> CellTree:
-    """Span the cells by the direct links between their anchors, or by detours where those are lighter."""
-    detours = listed.where("cell != other_cell").groupBy("cell", "other_cell").agg(F.min("detour").alias("detour"))
-    lightest = top_rows(detours, ["cell"], ["detour", "other_cell"], _DETOURS_PER_CELL, "rank").toArrow()
-    one, other, detour = arrays.numbers(lightest, "cell", "other_cell", "detour")
-    links = anchors.links()
-    links[one, other] = np.minimum(links[one, other], detour)
-    return CellTree.span(np.minimum(links, links.T))
 
+def _bounding_tree(anchors: Anchors, anchored: DataFrame) -> CellTree:
+    """Span the cells by the weights at which the draft connects their anchors: once both are in a common branch."""
+    entries = defaultdict(dict)
+    for cell, chain in anchored.collect():
+        for step, level in zip(chain, [0.0, *(step.exit for step in chain)]):
+            entries[step.tier, step.branch][cell] = level
+    links = np.full((len(anchors.ids),) * 2, np.inf)
+    for members in entries.values():
+        among, levels = np.ix_(list(members), list(members)), list(members.values())
+        links[among] = np.minimum(links[among], np.maximum.outer(levels, levels))
+    return CellTree.span(links)
 
-def _plan_visits(points: pa.RecordBatch, home: int, cells: Cells, cell_tree: CellTree) -> pa.RecordBatch:
-    """Add the cells that each point of cell ``home`` must visit, and the heaviest link worth finding there.
+
+def _plan_visits(
+    points: pa.RecordBatch, home: int, cells: Cells, least_cores: np.ndarray, cell_tree: CellTree
+) -> pa.RecordBatch:
+    """Those points of cell ``home`` that could improve on the draft, with the cells that they must visit.
 
     The basins of two points are already connected at the largest of their two ``to_anchor`` weights and the
     bottleneck between their cells, so only lighter links matter. A link within a point's ``to_anchor`` is
@@ -85,28 +98,49 @@ def _plan_visits(points: pa.RecordBatch, home: int, cells: Cells, cell_tree: Cel
     """
     cores, offsets, to_anchor = (part[:, None] for part in arrays.numbers(points, "core", "offset", "to_anchor"))
     bottlenecks = cell_tree.bottlenecks(home)
-    bounds, visits = [], []
+    visits = []
     for rows, to_pivots, to_walls in cells.separations(arrays.to_matrix(points["vector"]), home):
-        at_least = np.maximum(to_walls, cores[rows])
+        at_least = np.maximum(to_walls, np.maximum(cores[rows], least_cores))
         to_any = np.maximum(at_least, to_pivots - cells.radii)
         to_more_central = np.maximum(at_least, to_pivots - np.minimum(cells.radii, offsets[rows]))
         has_more_central = cells.inner_radii <= offsets[rows]
-        wanted = (to_any <= to_anchor[rows]) | (has_more_central & (to_more_central <= bottlenecks))
+        wanted = (to_any < to_anchor[rows]) | (has_more_central & (to_more_central < bottlenecks))
         wanted &= cells.sizes > 0
-        bounds.append(np.where(wanted, np.maximum(bottlenecks, to_anchor[rows]), 0).max(axis=1))
         visits.append(arrays.to_lists(len(wanted), *np.nonzero(wanted)))
-    return arrays.with_columns(points, bound=np.concatenate(bounds), visits=pa.concat_arrays(visits))
+    visits = pa.concat_arrays(visits)
+    return arrays.with_columns(points, visits=visits).filter(visits.value_lengths().to_numpy() > 0)
 
 
-def _district_bridges(visitors: pa.Table, stops: Stops) -> pa.Table:
+def _district_bridges(visitors: pa.Table, stops: Stops, cell_tree: CellTree) -> pa.Table:
     """A minimum spanning forest of the bridges found at all stops: at most one bridge per basin leaves the task."""
-    found = [tile for guests, residents in stops if len(tile := _tile_bridges(visitors.take(guests), residents))]
+    homes, to_anchor = arrays.numbers(visitors, "home", "to_anchor")
+    found = []
+    for guests, residents in stops:
+        bounds = np.maximum(to_anchor[guests], cell_tree.bottlenecks(residents["stop"][0].as_py())[homes[guests]])
+        ours, theirs = _bridgeheads(arrays.with_columns(visitors.take(guests), bound=bounds), residents)
+        if len(ours) and len(tile := _tile_bridges(ours, theirs)):
+            found.append(tile)
     if not found:
         return pa.table({})
     bridges = pa.concat_tables(found).sort_by([(name, "ascending") for name in EDGE])
     return bridges.take(forest_edges(*arrays.numbers(bridges, "a", "b", "weight")))
 
 
+def _bridgeheads(visitors: pa.Table, residents: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Both sides, cut down to the ends of links between basins that may be lighter than the visitor's ``bound``."""
+    cores, basins, bounds, homes = arrays.numbers(visitors, "core", "basin", "bound", "home")
+    other_cores, other_basins = arrays.numbers(residents, "core", "basin")
+    vectors, others = arrays.to_matrix(visitors["vector"]), arrays.to_matrix(residents["vector"])
+    ours, theirs = np.zeros(len(visitors), bool), np.zeros(len(residents), bool)
+    for rows, columns, squares, error in arrays.near_squares(vectors, others, bounds, homes):
+        near = squares <= (np.square(bounds[rows]) + error).astype(np.float32)[:, None]
+        own, other = np.divmod(np.flatnonzero(near), len(columns))
+        own, other = rows[own], columns[other]
+        useful = (np.maximum(cores[own], other_cores[other]) < bounds[own]) & (basins[own] != other_basins[other])
+        ours[own[useful]] = theirs[other[useful]] = True
+    return visitors.filter(ours), residents.filter(theirs)
+
+
 def _tile_bridges(visitors: pa.Table, residents: pa.Table) -> pa.Table:
     """A minimum spanning forest of the basins in one tile."""
     visitors, residents = visitors.sort_by("id"), residents.sort_by([("basin", "ascending"), ("id", "ascending")])
