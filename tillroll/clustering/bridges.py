@@ -96,17 +96,19 @@ def _plan_visits(
     found from that point. A link within the bottleneck is found from whichever end is farther from its own
     pivot, which spares central points from visiting a cell for the sake of its outliers.
     """
-    cores, offsets, to_anchor = (part[:, None] for part in arrays.numbers(points, "core", "offset", "to_anchor"))
-    bottlenecks = cell_tree.bottlenecks(home)
-    visits = []
-    for rows, to_pivots, to_walls in cells.separations(arrays.to_matrix(points["vector"]), home):
-        at_least = np.maximum(to_walls, np.maximum(cores[rows], least_cores))
-        to_any = np.maximum(at_least, to_pivots - cells.radii)
-        to_more_central = np.maximum(at_least, to_pivots - np.minimum(cells.radii, offsets[rows]))
-        has_more_central = cells.inner_radii <= offsets[rows]
-        wanted = (to_any < to_anchor[rows]) | (has_more_central & (to_more_central < bottlenecks))
-        wanted &= cells.sizes > 0
-        visits.append(arrays.to_lists(len(wanted), *np.nonzero(wanted)))
+    columns = arrays.numbers(points, "core", "offset", "to_anchor")
+    bottlenecks, visits = cell_tree.bottlenecks(home), []
+    for chunk, to_walls, to_pivots in cells.walls(arrays.to_matrix(points["vector"]), home):
+        cores, offsets, to_anchor = (column[chunk] for column in columns)
+        is_open = np.maximum(to_walls, cores[:, None]) < np.maximum(to_anchor[:, None], bottlenecks)
+        rows, near = np.divmod(np.flatnonzero(is_open), len(bottlenecks))
+        at_least, apart = np.max([to_walls[rows, near], cores[rows], least_cores[near]], axis=0), to_pivots(rows, near)
+        to_any = np.maximum(at_least, apart - cells.radii[near])
+        to_more_central = np.maximum(at_least, apart - np.minimum(cells.radii[near], offsets[rows]))
+        has_more_central = cells.inner_radii[near] <= offsets[rows]
+        wanted = (to_any < to_anchor[rows]) | (has_more_central & (to_more_central < bottlenecks[near]))
+        wanted &= cells.sizes[near] > 0
+        visits.append(arrays.to_lists(len(to_walls), rows[wanted], near[wanted]))
     visits = pa.concat_arrays(visits)
     return arrays.with_columns(points, visits=visits).filter(visits.value_lengths().to_numpy() > 0)
 

@@ -9,6 +9,7 @@ form a *district*, and a point travels to a district once, however many of its c
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 from typing import Self
 
@@ -38,6 +39,7 @@ _SAMPLE_PER_CELL = 32
 _MARGIN = 1e-6
 
 Stops = Iterator[tuple[np.ndarray, pa.Table]]
+ToPivots = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -79,18 +81,29 @@ class Cells:
             waiting += [members[sides == 0], members[sides == 1]] if np.ptp(sides) else np.array_split(members, 2)
         return numbers
 
-    def separations(self, vectors: np.ndarray, home: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For vectors of cell ``home``, a few rows at a time: their distance to every pivot and every wall.
+    def walls(self, vectors: np.ndarray, home: int) -> Iterator[tuple[slice, np.ndarray, ToPivots]]:
+        """For vectors of cell ``home``, a few rows at a time: a lower bound on their distance to every wall.
 
         A cell's wall is the plane halfway between its pivot and the home pivot. All of the cell lies behind
-        it, and within its radius of its pivot.
+        it, and within its radius of its pivot. Few walls are near, so distances to pivots come as a function
+        of the rows and cells that they are needed for.
         """
         spans = 2 * arrays.paired_distances(self.pivots, self.pivots[home])
         spans[home] = np.inf
         margin = _MARGIN * (np.abs(vectors).max() + np.abs(self.pivots).max())
-        for rows, squares, error in arrays.squared_distances(vectors, self.pivots):
-            to_walls = (squares - squares[:, [home]] - 4 * error) / spans
-            yield rows, np.sqrt(np.maximum(squares - error, 0)) - margin, to_walls - margin
+        pivots, vectors = self.pivots - self.pivots[home], vectors - self.pivots[home]
+        norms, own_norms = np.square(pivots).sum(axis=1), np.square(vectors).sum(axis=1)
+        error = 8 * (pivots.shape[1] + 8) * np.finfo(np.float64).eps * (norms.max() + own_norms.max())
+        planes = np.ascontiguousarray(np.vstack([-2 * pivots.T / spans, (norms - error) / spans - margin]))
+        vectors, spans[home] = np.column_stack([vectors, np.ones(len(vectors))]), 0
+
+        def to_pivots(to_home: np.ndarray, to_walls: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+            squares = to_home[rows] + (to_walls[rows, cells] + margin) * spans[cells]
+            return np.sqrt(np.maximum(squares - error, 0)) - margin
+
+        for chunk in arrays.row_chunks(len(vectors), len(pivots)):
+            to_walls = vectors[chunk] @ planes
+            yield chunk, to_walls, partial(to_pivots, own_norms[chunk], to_walls)
 
 
 @dataclass(frozen=True)

@@ -171,10 +171,14 @@ class _Search:
 
         # A seeker that still lacks neighbours always searches exactly, so that it gets its full number.
         wall_bounds, visits = np.where(complete, self.reach * bounds, bounds), []
-        for chunk, to_pivots, to_walls in cells.separations(arrays.to_matrix(seekers["vector"]), home):
-            within = (to_walls <= wall_bounds[chunk, None]) & (to_pivots - cells.radii <= bounds[chunk, None])
-            budgets = np.where(complete[chunk], self.budget - cells.sizes[home] * (not unseen[home]), np.inf)
-            visits.append(_nearest_cells(within & unseen, to_walls, cells.sizes, budgets))
+        budgets = np.where(complete, self.budget - cells.sizes[home] * (not unseen[home]), np.inf)
+        for chunk, to_walls, to_pivots in cells.walls(arrays.to_matrix(seekers["vector"]), home):
+            ours, near = np.divmod(np.flatnonzero(to_walls <= wall_bounds[chunk, None]), len(unseen))
+            wanted = unseen[near] & (to_pivots(ours, near) - cells.radii[near] <= bounds[chunk][ours])
+            ours, near = ours[wanted], near[wanted]
+            if self.budget < math.inf:
+                ours, near = _nearest_cells(ours, near, to_walls[ours, near], cells.sizes, budgets[chunk])
+            visits.append(arrays.to_lists(len(to_walls), ours, near))
         neighbors = arrays.to_neighbor_lists(count, rows, distances, ids)
         return arrays.with_columns(seekers, neighbors=neighbors, bound=bounds, visits=pa.concat_arrays(visits))
 
@@ -212,13 +216,15 @@ def _nearest_entries(found: list[list[np.ndarray]], bounds: np.ndarray, k: int)
     return [rows[order], distances[order], ids[order]]
 
 
-def _nearest_cells(wanted: np.ndarray, to_walls: np.ndarray, sizes: np.ndarray, budgets: np.ndarray) -> pa.Array:
-    """Each row's wanted cells, nearest first, for as long as those before hold fewer points than its budget."""
-    rows, cells = np.nonzero(wanted)
-    cells = cells[np.lexsort((to_walls[wanted], rows))]
+def _nearest_cells(
+    rows: np.ndarray, cells: np.ndarray, to_walls: np.ndarray, sizes: np.ndarray, budgets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's cells, nearest first, for as long as those before hold fewer points than its budget."""
+    ranks = np.unique(to_walls, return_inverse=True)[1]
+    cells = np.sort((rows * len(rows) + ranks) * len(sizes) + cells) % len(sizes)
     before = np.cumsum(sizes[cells]) - sizes[cells]
-    affordable = before - before[np.searchsorted(rows, rows)] < budgets[rows]
-    return arrays.to_lists(len(wanted), rows[affordable], cells[affordable])
+    affordable = before - before[np.arange(len(rows)) - arrays.places_in_runs(rows)] < budgets[rows]
+    return rows[affordable], cells[affordable]
 
 
 def _kth_at_most(matrix: np.ndarray, k: int) -> np.ndarray:
