@@ -42,6 +42,8 @@ MAX_REACH = 0.5
 SEARCHED_ROWS = 4_096
 # A task cuts its findings down to the nearest whenever it has gathered this many more.
 _HELD_ENTRIES = 1 << 21
+# Candidates are measured exactly about this many at a time; fewer do not repay the calls.
+_BATCHED_PAIRS = 2_048
 # Keeps a sum of distances an upper bound despite floating-point error.
 _ROUNDED_UP = 1 + 1e-9
 
@@ -124,7 +126,8 @@ class _Search:
         found, held = [[np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)]], 0
         for guests, residents in stops:
             other_ids, others = residents["id"].to_numpy(), arrays.to_matrix(residents["vector"])
-            for rows, columns in self._candidates(vectors.take(guests, axis=0), others, bounds[guests], homes[guests]):
+            candidates = self._candidates(vectors.take(guests, axis=0), others, bounds[guests], homes[guests])
+            for rows, columns in _batched(candidates):
                 rows = guests[rows]
                 if self.skip_self:
                     distinct = ids[rows] != other_ids[columns]
@@ -140,7 +143,7 @@ class _Search:
         self, vectors: np.ndarray, others: np.ndarray, bounds: np.ndarray, homes: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a vector and another that may be among its k nearest within its bound, vector by vector."""
-        for rows, columns, squares, error in arrays.near_squares(vectors, others, bounds, homes):
+        for rows, columns, squares, error in arrays.promising_squares(vectors, others, bounds, homes):
             limits = np.square(bounds[rows])
             near = squares <= (limits + error).astype(np.float32)[:, None]
             if np.count_nonzero(near) > self.k * len(near):
@@ -190,6 +193,19 @@ class _Search:
         return pa.table({"id": visitors["id"].take(finders), "found": found})
 
 
+def _batched(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Small lots of rows and columns, joined up to ``_BATCHED_PAIRS``. Larger lots stay as they are."""
+    lots, held = [], 0
+    for lot in pairs:
+        if lots and held + len(lot[0]) > _BATCHED_PAIRS:
+            yield np.concatenate(lots, axis=1)
+            lots, held = [], 0
+        lots.append(lot)
+        held += len(lot[0])
+    if lots:
+        yield np.concatenate(lots, axis=1)
+
+
 def _tighten(smallest: np.ndarray, bounds: np.ndarray, rows: np.ndarray, distances: np.ndarray) -> None:
     """Merge distances, which come row by row, into each row's ``smallest``; the last of those is its new bound."""
     places, k = arrays.places_in_runs(rows), smallest.shape[1]
