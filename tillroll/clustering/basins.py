@@ -46,7 +46,8 @@ def _gather_block(block: pa.Table, anchors: Anchors, anchor_parents: np.ndarray)
     is_copy = originals != np.arange(len(ids))
     parents = np.where(is_copy, originals, _densest_neighbors(cores, rows[in_block], places[in_block]))
     basins = local_roots(parents)
-    leaving = ~is_copy[rows] & ~(in_block & (basins[places] == basins[rows]))
+    leaving = np.flatnonzero(~is_copy[rows] & ~(in_block & (basins[places] == basins[rows])))
+    leaving = leaving[_unbeaten_links(cores, basins, rows[leaving], others[leaving])]
 
     # Each basin also links to the cell's anchor, from its best-placed point. The anchor's own basin is there
     # already, so the anchor links to that of another cell instead.
@@ -84,6 +85,18 @@ def _densest_neighbors(cores: np.ndarray, rows: np.ndarray, neighbors: np.ndarra
     return by_density[best]
 
 
+def _unbeaten_links(cores: np.ndarray, basins: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Of links that are sorted by their row, the positions of those that could be a basin's best to their other end.
+
+    Links rank by weight and then by id, so one is beaten by that of any earlier row which is at least as dense.
+    """
+    order = np.lexsort((others, basins[rows]))
+    groups = np.cumsum((np.diff(others[order], prepend=0) != 0) | (np.diff(basins[rows[order]], prepend=0) != 0))
+    # Every group lies below the one before, so one running minimum serves them all.
+    standings = np.unique(cores, return_inverse=True)[1][rows[order]] - groups * len(cores)
+    return order[arrays.run_starts(np.minimum.accumulate(standings))]
+
+
 def _cheapest_rows(groups: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The row with the lowest cost in each group."""
     order = np.lexsort((costs, groups))
