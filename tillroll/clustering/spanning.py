@@ -6,6 +6,7 @@ original vertex thus has a short *chain* of ever larger branches. Two vertices a
 weight at most ``w`` exactly if their chains agree on the first branch whose exit is above ``w``.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -43,11 +44,12 @@ class SpanningTree:
 def spanning_tree(edges: DataFrame) -> SpanningTree:
     """The minimum spanning tree of a connected graph, whose edges have ``a``, ``b`` and the ``EDGE`` columns."""
     steps = []
-    edges = checkpoint(_lightest_per_pair(edges))
-    while (edge_count := edges.count()) > LOCAL_EDGES:
+    edges, edge_count = _thinned(checkpoint(_lightest_per_pair(edges)))
+    while edge_count > LOCAL_EDGES:
         steps.append(_contract(edges))
         # A checkpoint would hand on a size estimate that every self-join squares, until planning stalls.
         edges = as_parquet(_lightest_per_pair(_relabel(edges, steps[-1])))
+        edge_count = edges.count()
     summit = checkpoint(_finish(edges, len(steps)))
 
     chains = summit.select("vertex", "chain")
@@ -99,6 +101,25 @@ def _local_steps(ends: np.ndarray, vertex_count: int) -> Iterator[tuple[np.ndarr
     yield branches, np.full(vertex_count, -1)
 
 
+def _thinned(edges: DataFrame) -> tuple[DataFrame, int]:
+    """A graph with the same minimum spanning tree that is small or sparse, and its number of edges.
+
+    Each task reduces a share of the edges to a forest, after Lattanzi, Moseley, Suri and Vassilvitskii (2011).
+    That takes one shuffle, where a Borůvka step takes many, and goes on for as long as it halves the edges.
+    """
+
+    def forest(share: pa.Table) -> pa.Table:
+        share = share.drop_columns("share").sort_by([(name, "ascending") for name in EDGE])
+        return share.take(forest_edges(*arrays.numbers(share, "a", "b", "weight")))
+
+    before, count = math.inf, edges.count()
+    while LOCAL_EDGES < count <= before / 2:
+        shares = edges.withColumn("share", F.pmod(F.xxhash64("a", "b"), F.lit(math.ceil(count / LOCAL_EDGES))))
+        edges = checkpoint(shares.groupBy("share").applyInArrow(forest, edges.schema))
+        before, count = count, edges.count()
+    return edges, count
+
+
 def _finish(edges: DataFrame, first_tier: int) -> DataFrame:
     """Each vertex of a graph of at most ``LOCAL_EDGES`` edges, with its chain and its share of the tree."""
 
