@@ -134,12 +134,12 @@ def _bridgeheads(visitors: pa.Table, residents: pa.Table) -> tuple[pa.Table, pa.
     other_cores, other_basins = arrays.numbers(residents, "core", "basin")
     vectors, others = arrays.to_matrix(visitors["vector"]), arrays.to_matrix(residents["vector"])
     ours, theirs = np.zeros(len(visitors), bool), np.zeros(len(residents), bool)
-    for rows, columns, squares, error in arrays.near_squares(vectors, others, bounds, homes):
-        near = squares <= (np.square(bounds[rows]) + error).astype(np.float32)[:, None]
-        own, other = np.divmod(np.flatnonzero(near), len(columns))
-        own, other = rows[own], columns[other]
-        useful = (np.maximum(cores[own], other_cores[other]) < bounds[own]) & (basins[own] != other_basins[other])
-        ours[own[useful]] = theirs[other[useful]] = True
+    for rows, columns, squares, error in arrays.promising_squares(vectors, others, bounds, homes):
+        # Between two islands most pairs are within the bound, so they are masked and never listed.
+        useful = squares <= (np.square(bounds[rows]) + error).astype(np.float32)[:, None]
+        useful &= other_cores[columns] < np.where(cores[rows] < bounds[rows], bounds[rows], -np.inf)[:, None]
+        useful &= other_basins[columns] != basins[rows, None]
+        ours[rows[useful.any(axis=1)]] = theirs[columns[useful.any(axis=0)]] = True
     return visitors.filter(ours), residents.filter(theirs)
 
 
