@@ -10,7 +10,7 @@ that came there are then improved in rounds (:mod:`~tillroll.clustering.refining
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tillroll import arrays
 from tillroll.arrays import NEIGHBOR_LIST
 from tillroll.clustering.cells import CellIndex, Cells, Stops, block_counts, choose_pivots
-from tillroll.clustering.centres import assign_cells
+from tillroll.clustering.centres import assign_cells, sample_points
 from tillroll.clustering.refining import refine_neighbors
 from tillroll.functions.vectors import fingerprint
 from tillroll.operators.ordering import long_array, top_rows
@@ -40,6 +40,10 @@ FIXED_BUDGET_POINTS = 32_768
 MAX_REACH = 0.5
 # Of a cell that is larger than both this and half the budget, it searches a sample of that size.
 SEARCHED_ROWS = 4_096
+# The own cell says little about a point that is far from everything. If the exact search would take it to more than
+# this share of all points, a sample of about so many bounds its search first.
+REMOTE_SHARE = 0.25
+LANDMARKS = 16_384
 # A task cuts its findings down to the nearest whenever it has gathered this many more.
 _HELD_ENTRIES = 1 << 21
 # Candidates are measured exactly about this many at a time; fewer do not repay the calls.
@@ -64,12 +68,13 @@ class Neighborhoods:
 
 
 def nearest_neighbors(
-    points: DataFrame, k: int, among: DataFrame | None = None, exact: bool = True
+    points: DataFrame, k: int, among: DataFrame | None = None, exact: bool = True, near_enough: float = 0.0
 ) -> Neighborhoods:
     """Find each point's ``k`` nearest other points, or its ``k`` nearest points of ``among``.
 
     Every point gets ``k`` neighbours, or all there are. Without ``exact`` a few of them may not be the very
-    nearest, but their distances are still true.
+    nearest, but their distances are still true. A point that has found ``k`` at less than ``near_enough`` may
+    keep those instead of looking for nearer ones.
     """
     candidates = points if among is None else among.select("id", "vector")
     total = candidates.count()
@@ -86,7 +91,10 @@ def nearest_neighbors(
     else:
         seekers, seeker_counts = checkpoint(assign_cells(use_all_cores(points), index.cells.pivots)), None
 
-    search = _Search(k, among is None, *(() if exact else _approximate_limits(k, total)))
+    search = _Search(k, among is None, *(() if exact else _approximate_limits(k, total)), near_enough=near_enough)
+    if exact and REMOTE_SHARE * total > LANDMARKS:
+        sample = sample_points(index.residents.select("id", "vector"), total, LANDMARKS)
+        search = replace(search, landmarks=sample if len(sample) else None)
     searched_rows = max(SEARCHED_ROWS, search.budget / 2)
     crowded = np.flatnonzero(index.cells.sizes > searched_rows) if among is None else []
     searched = index.sampled(int(searched_rows)) if len(crowded) else index
@@ -117,6 +125,8 @@ class _Search:
     skip_self: bool
     reach: float = 1.0
     budget: float = math.inf
+    near_enough: float = 0.0
+    landmarks: pa.Table | None = None
 
     def nearest(self, seekers: pa.Table, homes: np.ndarray, bounds: np.ndarray, stops: Stops) -> list[np.ndarray]:
         """Seeker rows, distances and resident ids: each seeker's k nearest within its bound, in order."""
@@ -164,16 +174,18 @@ class _Search:
         found = np.bincount(rows, minlength=count)
         complete = found == self.k
         bounds[complete] = distances[np.cumsum(found)[complete] - 1]
+        content = complete & (bounds < self.near_enough)
 
         unseen = cells.sizes > 0
         if block_counts(cells.sizes)[home] == 1:
             unseen[home] = False
         else:
             # The block was only a sample. The whole cell will be visited, and these neighbours found again.
-            rows, distances, ids = rows[:0], distances[:0], ids[:0]
+            rows, distances, ids = (part[content[rows]] for part in (rows, distances, ids))
 
         # A seeker that still lacks neighbours always searches exactly, so that it gets its full number.
         wall_bounds, visits = np.where(complete, self.reach * bounds, bounds), []
+        wall_bounds[content] = -np.inf
         budgets = np.where(complete, self.budget - cells.sizes[home] * (not unseen[home]), np.inf)
         for chunk, to_walls, to_pivots in cells.walls(arrays.to_matrix(seekers["vector"]), home):
             ours, near = np.divmod(np.flatnonzero(to_walls <= wall_bounds[chunk, None]), len(unseen))
@@ -182,8 +194,21 @@ class _Search:
             if self.budget < math.inf:
                 ours, near = _nearest_cells(ours, near, to_walls[ours, near], cells.sizes, budgets[chunk])
             visits.append(arrays.to_lists(len(to_walls), ours, near))
-        neighbors = arrays.to_neighbor_lists(count, rows, distances, ids)
-        return arrays.with_columns(seekers, neighbors=neighbors, bound=bounds, visits=pa.concat_arrays(visits))
+        neighbors, visits = arrays.to_neighbor_lists(count, rows, distances, ids), pa.concat_arrays(visits)
+        if self.landmarks is not None:
+            ahead = np.bincount(arrays.to_entries(visits)[0], cells.sizes[visits.flatten().to_numpy()], count)
+            if len(remote := np.flatnonzero(ahead > REMOTE_SHARE * cells.sizes.sum())):
+                bounds[remote] = np.minimum(bounds[remote], self._landmark_bounds(seekers.take(remote)))
+        return arrays.with_columns(seekers, neighbors=neighbors, bound=bounds, visits=visits)
+
+    def _landmark_bounds(self, seekers: pa.Table) -> np.ndarray:
+        """For each seeker, a distance within which k landmarks other than itself lie."""
+        vectors, others = arrays.to_matrix(seekers["vector"]), arrays.to_matrix(self.landmarks["vector"])
+        limits = [
+            _kth_at_most(squares, self.k + self.skip_self).astype(np.float64) + error
+            for _, squares, error in arrays.squared_distances(vectors, others, np.float32)
+        ]
+        return np.sqrt(np.concatenate(limits)) * _ROUNDED_UP
 
     def abroad(self, visitors: pa.Table, stops: Stops) -> pa.Table:
         """The neighbours that a district offers within each visitor's bound, for the visitors that find any."""
