@@ -26,9 +26,10 @@ class Anchors:
 
     @classmethod
     def find(cls, points: DataFrame, cells: Cells) -> Self:
-        """The anchors of points that have a ``cell`` and a ``core``."""
+        """The anchors of points that have a ``cell``, a ``core`` and ``neighbors``."""
+        farthest = F.array_max("neighbors.distance").alias("farthest")
         densest = points.groupBy("cell").agg(
-            F.min(F.struct("core", "id", "vector")).alias("anchor"), F.count("*").alias("size")
+            F.min(F.struct("core", farthest, "id", "vector")).alias("anchor"), F.count("*").alias("size")
         )
         found = densest.select("cell", "size", "anchor.*").toArrow()
         ids, sizes = np.zeros_like(cells.sizes), np.zeros_like(cells.sizes)

@@ -42,16 +42,19 @@ def _gather_block(block: pa.Table, anchors: Anchors, anchor_parents: np.ndarray)
     rows, distances, others = arrays.to_entries(block["neighbors"], "distance", "id")
     places, in_block = arrays.locate(ids, others)
 
-    originals = _first_equal_rows(vectors)
+    is_anchor = ids == anchors.ids[cell]
+    originals = np.where(is_anchor, np.arange(len(ids)), _first_equal_rows(vectors))
     is_copy = originals != np.arange(len(ids))
-    parents = np.where(is_copy, originals, _densest_neighbors(cores, rows[in_block], places[in_block]))
+    # These rank like the cores, but also tell apart the cores that were raised to a floor.
+    farthest = np.zeros(len(ids))
+    np.maximum.at(farthest, rows, distances)
+    parents = np.where(is_copy, originals, _densest_neighbors(farthest[originals], rows[in_block], places[in_block]))
     basins = local_roots(parents)
     leaving = np.flatnonzero(~is_copy[rows] & ~(in_block & (basins[places] == basins[rows])))
     leaving = leaving[_unbeaten_links(cores, basins, rows[leaving], others[leaving])]
 
     # Each basin also links to the cell's anchor, from its best-placed point. The anchor's own basin is there
     # already, so the anchor links to that of another cell instead.
-    is_anchor = ids == anchors.ids[cell]
     targets = np.where(is_anchor, anchor_parents[cell], cell)
     weights = np.maximum(cores, arrays.paired_distances(vectors, anchors.vectors[targets]))
     envoys = _cheapest_rows(basins, np.where(is_anchor, -1.0, weights))

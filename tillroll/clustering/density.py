@@ -82,6 +82,8 @@ def clusters_at(
 
     Points whose core exceeds the radius are noise, and so are groups of fewer than ``min_cluster_size``.
     """
+    if tree.floor and min(radii.values()) < tree.floor:
+        raise ValueError(f"the tree cannot be cut below its floor of {tree.floor}")
     cuts = F.array(*(F.lit(float(radius)) for radius in set(radii.values())))
     dense = tree.chains().withColumn("radius", F.explode(cuts)).where("core <= radius")
     branch = _branch_at(F.col("radius"))

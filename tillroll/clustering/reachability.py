@@ -27,10 +27,14 @@ MIN_SAMPLES = 30
 
 @dataclass(frozen=True)
 class ReachabilityTree:
-    """``points`` gives each ``id`` its ``core``, its ``basin`` and its ``parent``; ``bridges`` span the basins."""
+    """``points`` gives each ``id`` its ``core``, its ``basin`` and its ``parent``; ``bridges`` span the basins.
+
+    No core, and so no edge, is below ``floor``.
+    """
 
     points: DataFrame
     bridges: SpanningTree
+    floor: float = 0.0
 
     def edges(self) -> DataFrame:
         """All ``n - 1`` edges of the tree, as ``weight``, ``low_id`` and ``high_id``."""
@@ -59,22 +63,29 @@ def core_distances(points: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFra
     return found.points.select("id", core_distance(min_samples).alias("core_distance"))
 
 
-def reachability_tree(points: DataFrame, min_samples: int = MIN_SAMPLES, exact: bool = True) -> ReachabilityTree:
-    """The spanning tree of all points. Without ``exact`` it spans them too, but may be slightly heavier."""
-    found = nearest_neighbors(points.select("id", "vector"), min_samples, exact=exact)
-    return tree_from_neighbors(replace(found, points=checkpoint(found.points)), min_samples, exact)
+def reachability_tree(
+    points: DataFrame, min_samples: int = MIN_SAMPLES, exact: bool = True, floor: float = 0.0
+) -> ReachabilityTree:
+    """The spanning tree of all points. Without ``exact`` it spans them too, but may be slightly heavier.
+
+    Weights below ``floor`` are raised to it. Cuts from there upwards stay the same, and a point that is dense at
+    the floor within its own cell searches no other. The more points there are, the more of them that spares.
+    """
+    found = nearest_neighbors(points.select("id", "vector"), min_samples, exact=exact, near_enough=floor)
+    return tree_from_neighbors(replace(found, points=checkpoint(found.points)), min_samples, exact, floor)
 
 
-def tree_from_neighbors(found: Neighborhoods, min_samples: int, exact: bool = True) -> ReachabilityTree:
+def tree_from_neighbors(
+    found: Neighborhoods, min_samples: int, exact: bool = True, floor: float = 0.0
+) -> ReachabilityTree:
     """Like :func:`reachability_tree`, from stored lists of at least ``min_samples`` neighbours."""
-    points = found.points.withColumns(
-        {"core": core_distance(min_samples), "neighbors": F.slice("neighbors", 1, min_samples)}
-    )
+    core = F.greatest(core_distance(min_samples), F.lit(float(floor)))
+    points = found.points.withColumns({"core": core, "neighbors": F.slice("neighbors", 1, min_samples)})
     if not len(found.cells.sizes):
         no_bridges = spanning_tree(points.sparkSession.createDataFrame([], BRIDGE))
-        return ReachabilityTree(points.selectExpr("id", "core", "id AS parent", "id AS basin"), no_bridges)
+        return ReachabilityTree(points.selectExpr("id", "core", "id AS parent", "id AS basin"), no_bridges, floor)
 
     anchors = Anchors.find(points, found.cells)
     basins = checkpoint(gather_basins(points, anchors))
     bridges = exact_bridges(basins, found.cells, anchors) if exact else listed_bridges(basins)
-    return ReachabilityTree(basins.select("id", "core", "parent", "basin"), spanning_tree(bridges))
+    return ReachabilityTree(basins.select("id", "core", "parent", "basin"), spanning_tree(bridges), floor)

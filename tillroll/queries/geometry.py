@@ -70,7 +70,8 @@ def density_clusters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_clusters_at_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the density hierarchy at three distances, giving nested groups from tight to loose."""
-    return by_name_id(density.clusters_at(reachability.reachability_tree(name_points(spark, data_dir)), RADII))
+    tree = reachability.reachability_tree(name_points(spark, data_dir), floor=min(RADII.values()))
+    return by_name_id(density.clusters_at(tree, RADII))
 
 
 def cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
