@@ -2,13 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, given_rows, odd_rows, prose, smallest_reachable, words_of
 from tests.support.compare import assert_rows
-from tillroll.llm import line_dedup, steps
+from tillroll.llm import line_dedup, minhash, steps
 from tillroll.llm.minhash import SIGNATURE_SIZE, code_units, with_bands, with_signatures
 from tillroll.llm.queries import deduplicated_lines
 from tillroll.operators import skew
@@ -84,5 +84,37 @@ def test_bands_find_pairs_at_the_threshold(spark):
     assert sum(not set(bands[at]).isdisjoint(bands[at + 1]) for at in range(0, 3000, 2)) / 1500 >= 0.99
 
 
+def test_bands_that_no_other_line_shares_get_no_rows_of_their_own(spark, monkeypatch):
+    tables, store = [], steps.as_parquet
+    monkeypatch.setattr(steps, "as_parquet", lambda frame: tables.append(store(frame)) or tables[-1])
+    rows = [(number, prose(number, 25)) for number in range(200)] + [(200, prose(0, 25) + "!")]
+    settings = spark.conf.getAll
+    assert_rows(line_dedup.dedup_lines(documents(spark, rows)), deduplicated(rows))
+    assert max(table.count() for table in tables) == len(rows)
+    assert spark.conf.getAll == settings
+
+
+def test_buckets_are_exact_where_keys_and_ids_agree_in_one_half(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LIST_BANDS", 512)
+    monkeypatch.setattr(line_dedup, "TASK_BANDS", 512)
+    chance = random.Random(3)
+    numbers = [(high << 32) + low for high in range(-60, 60) for low in (0, 1, 5, 2**31, 2**32 - 1)]
+    lines = [(line, 1, at, chance.sample(numbers, 3)) for at, line in enumerate(chance.sample(numbers, 150))]
+    sizes = Counter(key for *_, keys in lines for key in keys)
+    expected = [(key, line, sizes[key]) for line, *_, keys in lines for key in keys if sizes[key] > 1]
+    table = spark.createDataFrame(lines, "id long, copies long, first int, bands array<long>")
+    assert_rows(line_dedup._bucket_members(line_dedup._candidates(table)).select("key", "id", "size"), expected)
+
+
+def test_verdicts_are_exact_at_the_threshold_and_count_a_repeated_shingle_once(spark):
+    line = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyzé ", k=108))
+    lines = [line, line[20:], line[21:], line * 3, line[:40] * 5, line[:40] * 2, line[:72], "short", "other"]
+    sets, pairs = [shingles(line) for line in lines], list(permutations(range(len(lines)), 2))
+    assert len(sets[1]) / len(sets[0]) == 0.8
+    texts = spark.createDataFrame(enumerate(lines), "id long, text string").withColumn("units", code_units("text"))
+    verdicts = minhash.with_verdicts(spark.createDataFrame(pairs, "a long, b long"), texts, 0.8, 9)
+    assert_rows(verdicts, [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8) for a, b in pairs])
+
+
 def test_an_empty_table(spark):
     assert line_dedup.dedup_lines(documents(spark, [])).isEmpty()
